@@ -1,0 +1,14 @@
+"""Reference SQL (DuckDB dialect) stating what some operators compute.
+
+The statements run over views named after the tables and serve as independent
+checks of the Spark plans.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).resolve().parent
+
+PARSE_ACCESS_LOG_SQL = (_HERE / "parse_access_log.sql").read_text()
+IP_FEATURES_SQL = (_HERE / "ip_features.sql").read_text()
