@@ -29,6 +29,22 @@ from logwarden.functions.grammar import (
 REQUEST_COLUMNS = ["line_id", "ip", "timestamp", "method", "path", "protocol", "status", "size"]
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Hash-partition ``lines`` by ``line_id`` when the scan gives too few tasks.
+
+    A log stored in few large row groups would otherwise be parsed by a handful
+    of tasks. Partitioning by ``line_id`` also satisfies the de-duplication
+    below, so in that case the raw lines are shuffled once and the parsed rows
+    not at all. A well-split log keeps its scan partitions and shuffles only the
+    narrow parsed rows.
+    """
+    spark = lines.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if lines.rdd.getNumPartitions() >= wanted:
+        return lines
+    return lines.repartition(wanted, "line_id")
+
+
 def _with_fields(lines: DataFrame, *keep: str) -> DataFrame:
     """Add the seven captured texts to ``lines``, keeping the named columns.
 
@@ -36,7 +52,7 @@ def _with_fields(lines: DataFrame, *keep: str) -> DataFrame:
     the fields cannot be pushed below it and make the optimizer evaluate the regex
     a second time.
     """
-    rewritten = lines.select(
+    rewritten = spread_lines(lines).select(
         *keep,
         F.col("raw"),
         F.explode(F.array(rewrite_line(F.col("raw")))).alias("_rewritten"),
