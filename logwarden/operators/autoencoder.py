@@ -210,10 +210,18 @@ class Network:
         )
 
     def forward(self, x: np.ndarray) -> np.ndarray:
-        """Reconstruction with dropout off: ``activation(x W + b)`` layer by layer."""
+        """Reconstruction with dropout off: ``activation(x W + b)`` layer by layer.
+
+        Each output sums its inputs in input order, one row at a time in effect,
+        so a client's reconstruction is bit-identical whatever batch it is scored
+        in (a matrix product may change its summation order with the batch shape).
+        """
         out = x
         for w, b, a in zip(self.weights, self.biases, self.activations):
-            out = out @ w + b
+            acc = np.zeros((out.shape[0], w.shape[1]))
+            for i in range(w.shape[0]):
+                acc += out[:, i : i + 1] * w[i]
+            out = acc + b
             if a == "relu":
                 out = np.maximum(out, 0.0)
         return out

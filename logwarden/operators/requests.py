@@ -38,6 +38,8 @@ def spread_lines(lines: DataFrame) -> DataFrame:
     not at all. A well-split log keeps its scan partitions and shuffles only the
     narrow parsed rows.
     """
+    if lines.isStreaming:
+        return lines
     spark = lines.sparkSession
     wanted = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     if lines.rdd.getNumPartitions() >= wanted:
