@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logwarden.operators import profiles, requests
-from logwarden.operators.sql import IP_FEATURES_SQL, PARSE_ACCESS_LOG_SQL
+from logwarden.plans.reference_sql import statement
 from logwarden.plans import ingest
 
 from compare import assert_same_rows, duck_rows, duckdb_over, spark_rows
@@ -21,17 +21,17 @@ def test_parse_matches_reference_sql(spark, request, which):
     tables = request.getfixturevalue(which)
     con = duckdb_over(tables)
     got = spark_rows(ingest.parse_access_log(spark, tables), REQ)
-    want = duck_rows(con, PARSE_ACCESS_LOG_SQL, REQ)
+    want = duck_rows(con, statement("parse_access_log"), REQ)
     assert_same_rows(got, want)
 
 
 @pytest.mark.parametrize("which", ["medium_dir", "odd_dir"])
 def test_ip_features_match_reference_sql(spark, request, which):
     tables = request.getfixturevalue(which)
-    con = duckdb_over(tables, {"parse_access_log": PARSE_ACCESS_LOG_SQL})
+    con = duckdb_over(tables)
     cols = profiles.PROFILE_COLUMNS
     got = spark_rows(ingest.ip_features(spark, tables), cols)
-    want = duck_rows(con, IP_FEATURES_SQL, cols)
+    want = duck_rows(con, statement("ip_features"), cols)
     assert_same_rows(got, want)
 
 
