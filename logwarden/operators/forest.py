@@ -305,17 +305,62 @@ def grow_trees(
     return samples.groupBy("tree_id").applyInPandas(grow, schema=NODE_SCHEMA)
 
 
+def hash_cutoff(psi: int, n_rows: int) -> int | None:
+    """A hash bound below which, with overwhelming probability, at least ``psi`` of
+    ``n_rows`` uniformly hashed rows fall; None when every row should be kept.
+
+    The bound keeps twice ``psi + 10 sqrt(psi) + 16`` rows in expectation, so a
+    shortfall is a many-standard-deviation event; :func:`sample_per_tree` checks
+    for it anyway and falls back to the unfiltered ranking for such a tree.
+    """
+    keep = 2.0 * (psi + 10.0 * math.sqrt(psi) + 16.0)
+    if keep >= n_rows:
+        return None
+    return int(-(2**63) + (keep / n_rows) * 2.0**64)
+
+
+def _tree_hashes(features: DataFrame, tree_ids: Column, seed: int, key_col: str) -> DataFrame:
+    return features.select(key_col, "features", F.explode(tree_ids).alias("tree_id")).withColumn(
+        "_h", F.xxhash64(F.lit(seed), F.col("tree_id"), F.col(key_col))
+    )
+
+
 def sample_per_tree(
-    features: DataFrame, n_estimators: int, psi: int, seed: int, key_col: str = "ip"
+    features: DataFrame,
+    n_estimators: int,
+    psi: int,
+    seed: int,
+    key_col: str = "ip",
+    n_rows: int | None = None,
 ) -> DataFrame:
-    """For each tree, the ``psi`` rows with the lowest hash of (seed, tree, key)."""
+    """For each tree, the ``psi`` rows with the lowest hash of (seed, tree, key).
+
+    Every row is hashed once per tree inside generated code, but only rows below
+    :func:`hash_cutoff` survive the map side, so the per-tree ranking sorts a few
+    hundred rows per tree instead of ``n_rows`` of them.
+    """
     from pyspark.sql.window import Window
 
-    exploded = features.select(
-        key_col, "features", F.explode(F.sequence(F.lit(0), F.lit(n_estimators - 1))).alias("tree_id")
-    ).withColumn("_h", F.xxhash64(F.lit(seed), F.col("tree_id"), F.col(key_col)))
+    from logwarden.operators.materialize import materialize
+
+    all_trees = F.sequence(F.lit(0), F.lit(n_estimators - 1))
+    cutoff = hash_cutoff(psi, n_rows) if n_rows else None
+    if cutoff is None:
+        candidates = _tree_hashes(features, all_trees, seed, key_col)
+    else:
+        candidates = materialize(
+            _tree_hashes(features, all_trees, seed, key_col).where(F.col("_h") < F.lit(cutoff)),
+            "forest-candidates",
+        )
+        counts = dict(candidates.groupBy("tree_id").count().collect())
+        short = [t for t in range(n_estimators) if counts.get(t, 0) < psi]
+        if short:
+            retry = F.array(*[F.lit(t) for t in short])
+            candidates = candidates.where(~F.col("tree_id").isin(short)).unionByName(
+                _tree_hashes(features, retry, seed, key_col)
+            )
     rank = F.row_number().over(Window.partitionBy("tree_id").orderBy("_h", key_col))
-    return exploded.withColumn("_rank", rank).where(F.col("_rank") <= psi).drop("_rank", "_h")
+    return candidates.withColumn("_rank", rank).where(F.col("_rank") <= psi).drop("_rank", "_h")
 
 
 def fit(
@@ -338,7 +383,7 @@ def fit(
     if n_rows <= 0:
         raise ValueError("cannot fit a forest on an empty feature matrix")
     psi = int(min(sample_size, n_rows))
-    samples = sample_per_tree(features, n_estimators, psi, seed, key_col)
+    samples = sample_per_tree(features, n_estimators, psi, seed, key_col, n_rows)
     nodes = grow_trees(samples, seed, _tree_depth_limit(psi), key_col).toPandas()
     return ForestModel.from_node_rows(
         nodes,

@@ -1,11 +1,12 @@
 """End-to-end detection runs: parse a log, profile its clients, score them, report.
 
-A run reads the log once: the de-duplicated valid requests and the client
-profiles are written as intermediate tables below ``spark.checkpoint.dir``, so
-the profile aggregation, the scoring and both reports share one parse and the
-lineage stays short. The request report joins the valid requests with the
-flagged clients; that side is broadcast only after its row count is checked,
-otherwise the join shuffles and adaptive execution splits the heavy clients.
+A run reads the log once: the client profiles (and, for runs that report
+requests, the de-duplicated valid requests) are written as intermediate tables
+below ``spark.checkpoint.dir``, so the profile aggregation, the scoring and both
+reports share one parse and the lineage stays short. The request report joins
+the valid requests with the flagged clients; that side is broadcast only after
+its row count is checked, otherwise the join shuffles and adaptive execution
+splits the heavy clients.
 """
 
 from __future__ import annotations
@@ -34,16 +35,23 @@ class EmptyLogError(ValueError):
 
 @dataclass
 class PreparedLog:
-    """A parsed log: its valid requests and client profiles as written tables."""
+    """A parsed log: its valid requests (a written table or a plan) and its client profiles."""
 
     valid: DataFrame
     profiles: DataFrame
     n_ips: int
 
 
-def prepare_log(lines: DataFrame, name: str = "log") -> PreparedLog:
-    """Parse, de-duplicate and profile a log; fail when it has no valid request."""
-    valid = materialize(requests.valid_requests(requests.parse_access_log(lines)), f"{name}-valid")
+def prepare_log(lines: DataFrame, name: str = "log", keep_requests: bool = True) -> PreparedLog:
+    """Parse, de-duplicate and profile a log; fail when it has no valid request.
+
+    With ``keep_requests`` the valid requests are written once, for jobs that
+    also report requests; otherwise they stay a plan that only the profile
+    aggregation reads, and nothing request-sized is written.
+    """
+    valid = requests.valid_requests(requests.parse_access_log(lines))
+    if keep_requests:
+        valid = materialize(valid, f"{name}-valid")
     client_profiles = materialize(profiles.ip_features(valid), f"{name}-profiles")
     n_ips = client_profiles.count()
     if n_ips == 0:

@@ -60,17 +60,17 @@ def saved_autoencoder(spark: SparkSession, tables_dir: str) -> tuple[ae.Network,
     return ae.Network.from_table(layers), ae.Scaler.from_table(scaler)
 
 
-def prepared_access_log(spark: SparkSession, tables_dir: str) -> detection.PreparedLog:
-    return detection.prepare_log(read_table(spark, tables_dir, ACCESS_LINES), "access-log")
+def prepared_access_log(spark: SparkSession, tables_dir: str, keep_requests: bool = True) -> detection.PreparedLog:
+    return detection.prepare_log(read_table(spark, tables_dir, ACCESS_LINES), "access-log", keep_requests)
 
 
 # ---------------------------------------------------------------------------
 # Stored forest
 
 
-def stored_forest_run(spark: SparkSession, tables_dir: str):
+def stored_forest_run(spark: SparkSession, tables_dir: str, keep_requests: bool = True):
     model = saved_forest(spark, tables_dir)  # fails before any work when missing
-    prepared = prepared_access_log(spark, tables_dir)
+    prepared = prepared_access_log(spark, tables_dir, keep_requests)
     scored = materialize(detection.forest_scores(prepared.profiles, model), "forest-scores")
     return model, prepared, scored
 
@@ -97,20 +97,20 @@ def labelled_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clients scored and requests reported, for a run with the stored forest."""
-    _, _, scored = stored_forest_run(spark, tables_dir)
+    _, _, scored = stored_forest_run(spark, tables_dir, keep_requests=False)
     return detection.run_summary(scored)
 
 
 def forest_contamination_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The threshold the stored trees would set on this log at the model's contamination."""
-    model, prepared, scored = stored_forest_run(spark, tables_dir)
+    model, prepared, scored = stored_forest_run(spark, tables_dir, keep_requests=False)
     threshold = thresholds.quantile(scored, "anomaly_score", model.contamination, n=prepared.n_ips)
     return _threshold_row(spark, model.contamination, prepared.n_ips, threshold, scored)
 
 
 def forest_threshold_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As :func:`forest_contamination_threshold` with a sketched quantile."""
-    model, prepared, scored = stored_forest_run(spark, tables_dir)
+    model, prepared, scored = stored_forest_run(spark, tables_dir, keep_requests=False)
     threshold = thresholds.approx_quantile(scored, "anomaly_score", model.contamination)
     return _threshold_row(spark, model.contamination, prepared.n_ips, threshold, scored)
 
@@ -125,7 +125,7 @@ def _threshold_row(spark, contamination, n_ips, threshold, scored) -> DataFrame:
 
 def most_anomalous_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty lowest-scoring clients, ranked (a bounded top-k, not a global sort)."""
-    _, _, scored = stored_forest_run(spark, tables_dir)
+    _, _, scored = stored_forest_run(spark, tables_dir, keep_requests=False)
     top = scored.orderBy(F.col("anomaly_score").asc(), F.col("ip").asc()).limit(TOP_CLIENTS)
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("anomaly_score").asc(), F.col("ip").asc()))
@@ -152,9 +152,9 @@ def autoencoder_reconstruction(spark: SparkSession, tables_dir: str) -> DataFram
     return scaled.select("ip", "scaled", network.reconstruct_column(F.col("scaled")).alias("reconstruction"))
 
 
-def stored_autoencoder_run(spark: SparkSession, tables_dir: str):
+def stored_autoencoder_run(spark: SparkSession, tables_dir: str, keep_requests: bool = True):
     network, scaler = saved_autoencoder(spark, tables_dir)  # fails before any work when missing
-    prepared = prepared_access_log(spark, tables_dir)
+    prepared = prepared_access_log(spark, tables_dir, keep_requests)
     scores = materialize(
         detection.autoencoder_scores(prepared.profiles, network, scaler), "autoencoder-scores"
     )
@@ -179,7 +179,7 @@ def saved_autoencoder_anomalous_requests(spark: SparkSession, tables_dir: str) -
 
 def sigma_threshold_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row describing the three-sigma cut on this log."""
-    _, scores, cut = stored_autoencoder_run(spark, tables_dir)
+    _, scores, cut = stored_autoencoder_run(spark, tables_dir, keep_requests=False)
     flagged = detection.flag_sigma(scores, cut).where(F.col("is_anomaly")).count()
     return spark.createDataFrame(
         [(cut.n, cut.sensitivity, cut.mean, cut.std, cut.threshold, int(flagged))],
@@ -198,28 +198,28 @@ def _percentile_flags(scores: DataFrame, threshold: float) -> DataFrame:
 
 def percentile_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flag clients above the exact 90th percentile of this log's autoencoder errors."""
-    prepared, scores, _ = stored_autoencoder_run(spark, tables_dir)
+    prepared, scores, _ = stored_autoencoder_run(spark, tables_dir, keep_requests=False)
     threshold = thresholds.quantile(scores, "anomaly_score", PERCENTILE, n=prepared.n_ips)
     return _percentile_flags(scores, threshold)
 
 
 def percentile_flag_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flag clients above a sketched 90th percentile of this log's autoencoder errors."""
-    _, scores, _ = stored_autoencoder_run(spark, tables_dir)
+    _, scores, _ = stored_autoencoder_run(spark, tables_dir, keep_requests=False)
     threshold = thresholds.approx_quantile(scores, "anomaly_score", PERCENTILE)
     return _percentile_flags(scores, threshold)
 
 
 def score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Autoencoder errors of all clients in 100 equal-width bins, with the sigma threshold."""
-    _, scores, cut = stored_autoencoder_run(spark, tables_dir)
+    _, scores, cut = stored_autoencoder_run(spark, tables_dir, keep_requests=False)
     bins = thresholds.histogram(scores, HISTOGRAM_BINS)
     return bins.withColumn("threshold", F.lit(cut.threshold).cast("double"))
 
 
 def score_tail_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Errors strictly above their mean in 50 equal-width bins over the tail's own range."""
-    _, scores, cut = stored_autoencoder_run(spark, tables_dir)
+    _, scores, cut = stored_autoencoder_run(spark, tables_dir, keep_requests=False)
     tail = scores.where(F.col("anomaly_score") > F.lit(cut.mean))
     bins = thresholds.histogram(tail, TAIL_HISTOGRAM_BINS)
     return bins.withColumn("threshold", F.lit(cut.threshold).cast("double"))
@@ -229,7 +229,7 @@ def detector_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored forest and stored autoencoder verdicts side by side, per client."""
     model = saved_forest(spark, tables_dir)
     network, scaler = saved_autoencoder(spark, tables_dir)
-    prepared = prepared_access_log(spark, tables_dir)
+    prepared = prepared_access_log(spark, tables_dir, keep_requests=False)
     forest_scored = detection.forest_scores(prepared.profiles, model)
     ae_scores = materialize(detection.autoencoder_scores(prepared.profiles, network, scaler), "autoencoder-scores")
     ae_scored = detection.flag_sigma(ae_scores, detection.sigma_cut(ae_scores, SENSITIVITY))

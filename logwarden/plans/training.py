@@ -33,8 +33,10 @@ SEED = 42
 SENSITIVITY = 3.0
 
 
-def _prepared(spark: SparkSession, tables_dir: str, table: str) -> detection.PreparedLog:
-    return detection.prepare_log(read_table(spark, tables_dir, table), table.replace("_", "-"))
+def _prepared(
+    spark: SparkSession, tables_dir: str, table: str, keep_requests: bool = True
+) -> detection.PreparedLog:
+    return detection.prepare_log(read_table(spark, tables_dir, table), table.replace("_", "-"), keep_requests)
 
 
 # ---------------------------------------------------------------------------
@@ -52,7 +54,7 @@ def train_and_store_forest(
 
 def forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train a forest on the access log's profiles, store it, and return its node table."""
-    prepared = _prepared(spark, tables_dir, ACCESS_LINES)
+    prepared = _prepared(spark, tables_dir, ACCESS_LINES, keep_requests=False)
     model_dir = new_work_dir(spark, "forest-model")
     train_and_store_forest(spark, prepared, model_dir)
     nodes, _ = models.load_forest_tables(spark, model_dir)
@@ -75,7 +77,7 @@ def detect_with_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_forest_on_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the forest on the earlier baseline log and score the access log with it."""
-    baseline = _prepared(spark, tables_dir, BASELINE_LINES)
+    baseline = _prepared(spark, tables_dir, BASELINE_LINES, keep_requests=False)
     current = _prepared(spark, tables_dir, ACCESS_LINES)
     model = train_and_store_forest(spark, baseline, new_work_dir(spark, "baseline-forest-model"))
     return _score_and_report(spark, model, current, "baseline-forest")
@@ -101,7 +103,7 @@ def train_and_store_autoencoder(spark: SparkSession, prepared: detection.Prepare
 
 def autoencoder_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train scaler and network on the access log, store them, return the layer table."""
-    prepared = _prepared(spark, tables_dir, ACCESS_LINES)
+    prepared = _prepared(spark, tables_dir, ACCESS_LINES, keep_requests=False)
     model_dir = new_work_dir(spark, "autoencoder-model")
     train_and_store_autoencoder(spark, prepared, model_dir)
     layers, _ = models.load_autoencoder_tables(spark, model_dir)
@@ -110,7 +112,7 @@ def autoencoder_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training and validation loss per epoch of the autoencoder trained on the access log."""
-    prepared = _prepared(spark, tables_dir, ACCESS_LINES)
+    prepared = _prepared(spark, tables_dir, ACCESS_LINES, keep_requests=False)
     _, result = detection.fit_autoencoder(prepared, seed=SEED)
     return spark.createDataFrame(result.history, ae.HISTORY_SCHEMA)
 
@@ -134,7 +136,7 @@ def detect_with_autoencoder(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_autoencoder_on_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train scaler and network on the baseline log and score the access log with them."""
-    baseline = _prepared(spark, tables_dir, BASELINE_LINES)
+    baseline = _prepared(spark, tables_dir, BASELINE_LINES, keep_requests=False)
     current = _prepared(spark, tables_dir, ACCESS_LINES)
     scaler, result = train_and_store_autoencoder(
         spark, baseline, new_work_dir(spark, "baseline-autoencoder-model")
@@ -181,7 +183,7 @@ def autoencoder_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_ip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the stored forest's client report as CSV and read it back."""
 
-    _, _, scored = stored_forest_run(spark, tables_dir)
+    _, _, scored = stored_forest_run(spark, tables_dir, keep_requests=False)
     path = f"{new_work_dir(spark, 'ip-report')}/clients"
     reports.write_report(scored.select(*detection.SCORED_COLUMNS), path)
     return reports.read_report(spark, path, scored.select(*detection.SCORED_COLUMNS).schema)

@@ -131,3 +131,29 @@ def test_stored_forest_ranks_the_crawler_first(spark, medium_dir):
     assert [r.rank for r in top] == list(range(1, 21))
     assert top[0].ip == "100.64.23.7"
     assert all(a.anomaly_score <= b.anomaly_score for a, b in zip(top, top[1:]))
+
+
+def _synthetic_features(spark, n):
+    rows = [(f"c{i}", [float(i % 13), float(i % 7), 1.0, 2.0, 3.0, float(i % 5), 0.5]) for i in range(n)]
+    return spark.createDataFrame(rows, "ip string, features array<float>")
+
+
+def _samples(df):
+    return sorted((r.tree_id, r.ip) for r in df.select("tree_id", "ip").collect())
+
+
+def test_prefiltered_sample_equals_full_ranking(spark):
+    features = _synthetic_features(spark, 3000)
+    assert iforest.hash_cutoff(16, 3000) is not None
+    full = iforest.sample_per_tree(features, 12, 16, seed=5)
+    filtered = iforest.sample_per_tree(features, 12, 16, seed=5, n_rows=3000)
+    assert _samples(full) == _samples(filtered)
+    assert len(_samples(full)) == 12 * 16
+
+
+def test_prefilter_shortfall_falls_back_to_full_ranking(spark, monkeypatch):
+    features = _synthetic_features(spark, 3000)
+    monkeypatch.setattr(iforest, "hash_cutoff", lambda psi, n: -(2**63) + 2**55)  # keeps too few rows
+    full = iforest.sample_per_tree(features, 6, 16, seed=9)
+    filtered = iforest.sample_per_tree(features, 6, 16, seed=9, n_rows=3000)
+    assert _samples(full) == _samples(filtered)
