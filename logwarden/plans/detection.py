@@ -87,14 +87,31 @@ def fit_forest(
 ) -> iforest.ForestModel:
     """Grow a forest on a log's profiles; its offset is the contamination quantile of
     the training scores."""
+    model, _ = fit_and_score_forest(spark, prepared, n_estimators, sample_size, contamination, seed)
+    return model
+
+
+def fit_and_score_forest(
+    spark: SparkSession,
+    prepared: PreparedLog,
+    n_estimators: int = 200,
+    sample_size: int = 256,
+    contamination: float = 0.1,
+    seed: int = 42,
+) -> tuple[iforest.ForestModel, DataFrame]:
+    """Grow a forest on a log's profiles and score those same clients in one pass.
+
+    The training scores are written once; the offset (their contamination
+    quantile) and the flags are both derived from that table.
+    """
     iforest.validate_contamination(contamination)
     features = with_features(prepared.profiles).select("ip", "features")
-    model = iforest.fit(
-        spark, features, prepared.n_ips, n_estimators, sample_size, contamination, seed
-    )
-    training = iforest.score(features, model).select("anomaly_score")
-    offset = thresholds.quantile(training, "anomaly_score", contamination, n=prepared.n_ips)
-    return model.with_offset(offset)
+    model = iforest.fit(spark, features, prepared.n_ips, n_estimators, sample_size, contamination, seed)
+    unflagged = materialize(forest_scores(prepared.profiles, model), "forest-training-scores")
+    offset = thresholds.quantile(unflagged, "anomaly_score", contamination, n=prepared.n_ips)
+    model = model.with_offset(offset)
+    scored = unflagged.withColumn("is_anomaly", F.col("anomaly_score") < F.lit(offset))
+    return model, scored
 
 
 # ---------------------------------------------------------------------------

@@ -71,8 +71,13 @@ def _score_and_report(spark, model, prepared, purpose) -> DataFrame:
 def detect_with_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train a forest on the access log, store it, score the same clients and report."""
     prepared = _prepared(spark, tables_dir, ACCESS_LINES)
-    model = train_and_store_forest(spark, prepared, new_work_dir(spark, "forest-model"))
-    return _score_and_report(spark, model, prepared, "forest")
+    model, scored = detection.fit_and_score_forest(
+        spark, prepared, N_ESTIMATORS, SAMPLE_SIZE, CONTAMINATION, SEED
+    )
+    models.save_forest(spark, model, new_work_dir(spark, "forest-model"))
+    out = new_work_dir(spark, "forest-reports")
+    detection.report(scored, prepared.valid, f"{out}/clients", f"{out}/anomalous_requests")
+    return scored
 
 
 def train_forest_on_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
