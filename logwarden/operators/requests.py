@@ -87,6 +87,20 @@ def valid_requests(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("timestamp").isNotNull())
 
 
+class EmptyLogError(ValueError):
+    """Raised when a log holds no valid request, before anything is written."""
+
+
+def ensure_valid_requests(lines: DataFrame, name: str = "log") -> None:
+    """Fail when no line of ``lines`` parses to a request with a usable timestamp.
+
+    Checked on the parsed deliveries before de-duplication, so the check is
+    map-only and stops at the first valid line it finds.
+    """
+    if valid_requests(parse_lines(lines)).isEmpty():
+        raise EmptyLogError(f"{name}: no valid request was parsed")
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines that yield no usable request, with ``reason`` ``no_match`` or ``bad_timestamp``."""
     fields = _with_fields(lines, "line_id", "host", "raw")
@@ -127,6 +141,8 @@ __all__ = [
     "parse_lines",
     "parse_access_log",
     "valid_requests",
+    "EmptyLogError",
+    "ensure_valid_requests",
     "rejected_lines",
     "ingest_counts",
 ]

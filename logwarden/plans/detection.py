@@ -29,8 +29,7 @@ SCORED_COLUMNS = profiles.PROFILE_COLUMNS + ["anomaly_score", "is_anomaly"]
 REQUEST_REPORT_COLUMNS = requests.REQUEST_COLUMNS + ["anomaly_score", "is_anomaly"]
 
 
-class EmptyLogError(ValueError):
-    """Raised when a log holds no valid request, before anything is written."""
+EmptyLogError = requests.EmptyLogError
 
 
 @dataclass
@@ -49,14 +48,12 @@ def prepare_log(lines: DataFrame, name: str = "log", keep_requests: bool = True)
     also report requests; otherwise they stay a plan that only the profile
     aggregation reads, and nothing request-sized is written.
     """
+    requests.ensure_valid_requests(lines, name)
     valid = requests.valid_requests(requests.parse_access_log(lines))
     if keep_requests:
         valid = materialize(valid, f"{name}-valid")
     client_profiles = materialize(profiles.ip_features(valid), f"{name}-profiles")
-    n_ips = client_profiles.count()
-    if n_ips == 0:
-        raise EmptyLogError(f"{name}: no valid request was parsed")
-    return PreparedLog(valid, client_profiles, n_ips)
+    return PreparedLog(valid, client_profiles, client_profiles.count())
 
 
 def with_features(client_profiles: DataFrame) -> DataFrame:

@@ -42,7 +42,9 @@ def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ip_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Behaviour profile of every client IP of the access log."""
+    """Behaviour profile of every client IP of the access log; fails on a log without
+    a single valid request."""
+    requests.ensure_valid_requests(access_lines(spark, tables_dir), ACCESS_LINES)
     return profiles.ip_features(valid_requests(spark, tables_dir))
 
 

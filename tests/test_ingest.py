@@ -197,3 +197,21 @@ def test_feature_matrix_is_float_vector(spark, small_dir):
     fm = ingest.feature_matrix(spark, small_dir)
     assert fm.schema["features"].dataType.simpleString() == "array<float>"
     assert fm.where(F.size("features") != 7).count() == 0
+
+
+def test_log_without_valid_requests_fails_before_writing(spark, scratch_dir):
+    from pathlib import Path
+
+    from logwarden.plans import detection
+
+    # made-up junk lines: nothing here parses to a request with a usable time
+    junk = _lines(spark, ["not a log line", "", f"192.0.2.1 - - [-] {R} 200 5", "2001:db8::1 - - x"])
+    folder = Path(scratch_dir) / "tables"
+    junk.write.parquet(str(folder / "access_lines.parquet"))
+    before = set(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("*"))
+    with pytest.raises(requests.EmptyLogError):
+        ingest.ip_features(spark, str(folder))
+    with pytest.raises(detection.EmptyLogError):
+        detection.prepare_log(junk)
+    after = set(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("*"))
+    assert after == before
