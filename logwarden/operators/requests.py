@@ -29,22 +29,27 @@ from logwarden.functions.grammar import (
 REQUEST_COLUMNS = ["line_id", "ip", "timestamp", "method", "path", "protocol", "status", "size"]
 
 
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """Hash-partition ``lines`` by ``line_id`` when the scan gives too few tasks.
-
-    A log stored in few large row groups would otherwise be parsed by a handful
-    of tasks. Partitioning by ``line_id`` also satisfies the de-duplication
-    below, so in that case the raw lines are shuffled once and the parsed rows
-    not at all. A well-split log keeps its scan partitions and shuffles only the
-    narrow parsed rows.
-    """
-    if lines.isStreaming:
-        return lines
+def _too_few_partitions(lines: DataFrame) -> bool:
     spark = lines.sparkSession
     wanted = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    if lines.rdd.getNumPartitions() >= wanted:
-        return lines
-    return lines.repartition(wanted, "line_id")
+    return lines.rdd.getNumPartitions() < wanted
+
+
+def by_line(lines: DataFrame, parse) -> DataFrame:
+    """Apply ``parse`` to batch ``lines`` so that its output is hash-partitioned by ``line_id``.
+
+    A log stored in few large row groups is hash-partitioned before parsing, so
+    the regex runs in many tasks and the raw text is shuffled once. A well-split
+    log is parsed where it lies and only the narrow parsed rows are shuffled.
+    Either way the de-duplication that follows finds its input partitioned by
+    ``line_id`` and needs no further exchange, and it runs only after the
+    shuffle, with no map-side hash table over nearly unique keys.
+    """
+    if lines.isStreaming:
+        return parse(lines)
+    if _too_few_partitions(lines):
+        return parse(lines.repartition("line_id"))
+    return parse(lines).repartition("line_id")
 
 
 def _with_fields(lines: DataFrame, *keep: str) -> DataFrame:
@@ -54,7 +59,7 @@ def _with_fields(lines: DataFrame, *keep: str) -> DataFrame:
     the fields cannot be pushed below it and make the optimizer evaluate the regex
     a second time.
     """
-    rewritten = spread_lines(lines).select(
+    rewritten = lines.select(
         *keep,
         F.col("raw"),
         F.explode(F.array(rewrite_line(F.col("raw")))).alias("_rewritten"),
@@ -64,7 +69,7 @@ def _with_fields(lines: DataFrame, *keep: str) -> DataFrame:
 
 def extract_log_fields(lines: DataFrame) -> DataFrame:
     """One row per line with the seven untyped texts the grammar captures."""
-    return _with_fields(lines, "line_id").distinct()
+    return by_line(lines, lambda df: _with_fields(df, "line_id")).distinct()
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -79,7 +84,7 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
     row-level ``distinct`` (a hash aggregate keyed by ``line_id`` and the fields)
     removes them.
     """
-    return parse_lines(lines).distinct()
+    return by_line(lines, parse_lines).distinct()
 
 
 def valid_requests(requests: DataFrame) -> DataFrame:
@@ -103,7 +108,7 @@ def ensure_valid_requests(lines: DataFrame, name: str = "log") -> None:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines that yield no usable request, with ``reason`` ``no_match`` or ``bad_timestamp``."""
-    fields = _with_fields(lines, "line_id", "host", "raw")
+    fields = by_line(lines, lambda df: _with_fields(df, "line_id", "host", "raw"))
     reasons = fields.select(
         "line_id",
         "host",
