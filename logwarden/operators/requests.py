@@ -29,17 +29,18 @@ from logwarden.functions.grammar import (
 REQUEST_COLUMNS = ["line_id", "ip", "timestamp", "method", "path", "protocol", "status", "size"]
 
 
-def _too_few_partitions(lines: DataFrame) -> bool:
+def _parallelism(lines: DataFrame) -> int:
     spark = lines.sparkSession
-    wanted = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return lines.rdd.getNumPartitions() < wanted
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def by_line(lines: DataFrame, parse) -> DataFrame:
     """Apply ``parse`` to batch ``lines`` so that its output is hash-partitioned by ``line_id``.
 
-    A log stored in few large row groups is hash-partitioned before parsing, so
-    the regex runs in many tasks and the raw text is shuffled once. A well-split
+    A log stored in few large row groups is hash-partitioned before parsing into
+    a fixed number of partitions (which adaptive execution keeps, rather than
+    coalescing them back into few tasks), so the regex runs in many tasks and
+    the raw text is shuffled once. A well-split
     log is parsed where it lies and only the narrow parsed rows are shuffled.
     Either way the de-duplication that follows finds its input partitioned by
     ``line_id`` and needs no further exchange, and it runs only after the
@@ -47,8 +48,9 @@ def by_line(lines: DataFrame, parse) -> DataFrame:
     """
     if lines.isStreaming:
         return parse(lines)
-    if _too_few_partitions(lines):
-        return parse(lines.repartition("line_id"))
+    wanted = _parallelism(lines)
+    if lines.rdd.getNumPartitions() < wanted:
+        return parse(lines.repartition(wanted, "line_id"))
     return parse(lines).repartition("line_id")
 
 
