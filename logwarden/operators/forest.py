@@ -37,6 +37,7 @@ from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -165,18 +166,17 @@ class ForestModel:
     def tables(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         """The forest as its node and metadata DataFrames."""
         nodes = self.nodes[[f.name for f in NODE_SCHEMA.fields]].sort_values(["tree_id", "node_id"])
-        records = [
-            (
-                int(t),
-                int(n),
-                int(d),
-                None if pd.isna(f) else int(f),
-                None if pd.isna(s) else float(s),
-                int(c),
-            )
-            for t, n, d, f, s, c in nodes.itertuples(index=False, name=None)
-        ]
-        node_df = spark.createDataFrame(records, NODE_SCHEMA)
+        typed = nodes.astype(
+            {
+                "tree_id": "int32",
+                "node_id": "int32",
+                "depth": "int32",
+                "feature_idx": "Int32",
+                "split_value": "Float64",
+                "n_samples": "int32",
+            }
+        ).reset_index(drop=True)
+        node_df = spark.createDataFrame(pa.Table.from_pandas(typed, preserve_index=False), NODE_SCHEMA)
         meta = self.meta_row()
         meta_df = spark.createDataFrame([tuple(meta[f.name] for f in META_SCHEMA.fields)], META_SCHEMA)
         return node_df, meta_df
