@@ -124,3 +124,27 @@ def feature_vector(*columns: str) -> Column:
 def feature_matrix(profiles: DataFrame, key: str = "ip") -> DataFrame:
     """Model input per client: the seven features in fixed order as 32-bit floats."""
     return profiles.select(key, feature_vector(*MODEL_FEATURES).alias("features"))
+
+
+def path_concentration(valid: DataFrame) -> DataFrame:
+    """Per client: its most requested path (smallest text on ties), that path's request
+    count and its share of the client's requests.
+
+    A flood hammers one path (share near 1), a crawler or scanner spreads over
+    many (share near 0). Requests are first counted per (client, path) with
+    map-side partial aggregation; the top path is then picked with ``min_by``
+    over (-count, path), which also aggregates partially, so a scanner with
+    millions of paths reaches the final step as one row per task.
+    """
+    per_path = valid.groupBy("ip", "path").agg(F.count(F.lit(1)).alias("n"))
+    top = per_path.groupBy("ip").agg(
+        F.sum("n").alias("total_requests"),
+        F.min_by(F.struct(F.col("path"), F.col("n")), F.struct(-F.col("n"), F.col("path"))).alias("top"),
+    )
+    return top.select(
+        "ip",
+        F.col("total_requests").cast("bigint").alias("total_requests"),
+        F.col("top.path").alias("top_path"),
+        F.col("top.n").cast("bigint").alias("top_path_requests"),
+        (F.col("top.n") / F.col("total_requests")).alias("top_path_share"),
+    )

@@ -111,15 +111,39 @@ def ensure_valid_requests(lines: DataFrame, name: str = "log") -> None:
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines that yield no usable request, with ``reason`` ``no_match`` or ``bad_timestamp``."""
     fields = by_line(lines, lambda df: _with_fields(df, "line_id", "host", "raw"))
-    reasons = fields.select(
-        "line_id",
-        "host",
-        "raw",
+    reasons = fields.select("line_id", "host", "raw", _reason(fields).alias("reason"))
+    return reasons.where(F.col("reason").isNotNull()).distinct()
+
+
+def _reason(fields: DataFrame) -> F.Column:
+    return (
         F.when(F.col("ip").isNull(), F.lit("no_match"))
         .when(parse_log_timestamp(F.col("timestamp_text")).isNull(), F.lit("bad_timestamp"))
-        .alias("reason"),
     )
-    return reasons.where(F.col("reason").isNotNull()).distinct()
+
+
+def rejected_by_host(lines: DataFrame) -> DataFrame:
+    """Per server (``host``, null when the shipper lost it): lines, rejections by reason
+    and the rejected share, to find the server or shipper that writes unparseable lines.
+
+    One row per line is kept after de-duplication (narrow: id, host, reason);
+    the per-host counts are partial aggregates, so a busy server costs one row
+    per task in the final aggregation.
+    """
+    fields = by_line(lines, lambda df: _with_fields(df, "line_id", "host"))
+    per_line = fields.select("line_id", "host", _reason(fields).alias("reason")).distinct()
+    counts = per_line.groupBy("host").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count(F.when(F.col("reason") == "no_match", True)).alias("n_no_match"),
+        F.count(F.when(F.col("reason") == "bad_timestamp", True)).alias("n_bad_timestamp"),
+    )
+    return counts.select(
+        "host",
+        F.col("n_lines").cast("bigint").alias("n_lines"),
+        F.col("n_no_match").cast("bigint").alias("n_no_match"),
+        F.col("n_bad_timestamp").cast("bigint").alias("n_bad_timestamp"),
+        ((F.col("n_no_match") + F.col("n_bad_timestamp")) / F.col("n_lines")).alias("rejected_share"),
+    )
 
 
 def ingest_counts(lines: DataFrame) -> DataFrame:
@@ -151,5 +175,6 @@ __all__ = [
     "EmptyLogError",
     "ensure_valid_requests",
     "rejected_lines",
+    "rejected_by_host",
     "ingest_counts",
 ]

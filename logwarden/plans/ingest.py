@@ -61,3 +61,13 @@ def hourly_ip_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model input per client IP."""
     return profiles.feature_matrix(ip_features(spark, tables_dir))
+
+
+def rejected_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and rejections per server of the access log."""
+    return requests.rejected_by_host(access_lines(spark, tables_dir))
+
+
+def path_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's most requested path and its share of the client's requests."""
+    return profiles.path_concentration(valid_requests(spark, tables_dir))

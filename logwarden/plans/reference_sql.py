@@ -21,6 +21,8 @@ USES = {
     "valid_requests": ["parse_access_log"],
     "rejected_lines": ["parse_access_log"],
     "ingest_counts": ["parse_access_log"],
+    "rejected_by_host": ["parse_access_log"],
+    "path_concentration": ["valid_requests", "parse_access_log"],
     "ip_features": ["parse_access_log"],
     "hourly_ip_features": ["parse_access_log"],
     "feature_matrix": ["ip_features"],
