@@ -39,6 +39,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logwarden.operators.materialize import materialize
 from logwarden.operators.profiles import MODEL_FEATURES
 
 SCALER_SCHEMA = T.StructType(
@@ -433,29 +434,55 @@ def train(
         history = []
         for round_no in range(rounds):
             fn = _round_function(net, adam, per_round, attempt_seed, round_no, key_col)
-            shards = rows.groupBy("shard").applyInPandas(fn, schema=ROUND_SCHEMA).collect()
-            weights = np.array([float(s["n_train"]) for s in shards])
-            if weights.sum() == 0:
-                raise ValueError("no training rows outside the holdout")
-            w = weights / weights.sum()
-            params = sum(wi * np.array(s["params"]) for wi, s in zip(w, shards))
-            adam = AdamState(
-                sum(wi * np.array(s["m"]) for wi, s in zip(w, shards)),
-                sum(wi * np.array(s["v"]) for wi, s in zip(w, shards)),
-                int(max(s["t"] for s in shards)),
-            )
+            shards = materialize(rows.groupBy("shard").applyInPandas(fn, schema=ROUND_SCHEMA), "autoencoder-round")
+            params, adam, losses = _average_shards(shards, per_round)
             net = net.with_flat(params)
-            for e in range(per_round):
-                loss = sum(s["loss_sums"][e] for s in shards) / max(1.0, weights.sum())
-                cells = sum(s["val_cells"][e] for s in shards)
-                val = sum(s["val_sse"][e] for s in shards) / cells if cells else None
-                history.append((round_no * per_round + e + 1, float(loss), val))
+            for e, (loss, val) in enumerate(losses):
+                history.append((round_no * per_round + e + 1, loss, val))
         last = TrainingResult(net, history, attempt + 1)
         if _beats_zero_prediction(rows, net):
             return last
     return last
 
 
+def _average_shards(shards: DataFrame, per_round: int):
+    """Row-count weighted mean of the shards' parameters and Adam moments, and the
+    round's per-epoch losses, aggregated on executors.
+
+    The driver receives one row per parameter (the model's size), never one
+    vector per shard.
+    """
+    totals = shards.select(
+        F.sum("n_train").alias("n"),
+        F.max("t").alias("t"),
+        *[F.sum(F.col("loss_sums")[e]).alias(f"loss{e}") for e in range(per_round)],
+        *[F.sum(F.col("val_sse")[e]).alias(f"sse{e}") for e in range(per_round)],
+        *[F.sum(F.col("val_cells")[e]).alias(f"cells{e}") for e in range(per_round)],
+    ).collect()[0]
+    if not totals["n"]:
+        raise ValueError("no training rows outside the holdout")
+    weight = F.col("n_train").cast("double") / F.lit(float(totals["n"]))
+    per_position = (
+        shards.select(weight.alias("w"), F.posexplode(F.arrays_zip("params", "m", "v")).alias("pos", "z"))
+        .groupBy("pos")
+        .agg(
+            F.sum(F.col("w") * F.col("z.params")).alias("p"),
+            F.sum(F.col("w") * F.col("z.m")).alias("m"),
+            F.sum(F.col("w") * F.col("z.v")).alias("v"),
+        )
+        .orderBy("pos")
+        .collect()
+    )
+    params = np.array([r["p"] for r in per_position])
+    adam = AdamState(np.array([r["m"] for r in per_position]), np.array([r["v"] for r in per_position]), int(totals["t"]))
+    losses = []
+    for e in range(per_round):
+        cells = totals[f"cells{e}"]
+        val = float(totals[f"sse{e}"]) / cells if cells else None
+        losses.append((float(totals[f"loss{e}"]) / float(totals["n"]), val))
+    return params, adam, losses
+
+
 def _beats_zero_prediction(rows: DataFrame, net: Network) -> bool:
     """True when the mean reconstruction error on training rows is below that of all zeros."""
     recon = net.reconstruct_column(F.col("scaled"))

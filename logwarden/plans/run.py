@@ -1,6 +1,6 @@
 """Command-line detection run: a log in, a client report and a request report out.
 
-    spark-submit -m logwarden --log access.log --ip-report out/clients \
+    python -m logwarden --log access.log --ip-report out/clients \
         --request-report out/anomalous_requests --model-dir models/forest [--train access.log]
 
 Without ``--train`` the detector stored in ``--model-dir`` scores the log; with

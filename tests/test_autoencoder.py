@@ -107,3 +107,12 @@ def test_autoencoder_round_trip(spark, medium_dir, scratch_dir):
     assert np.array_equal(scaler.mean, scaler2.mean) and np.array_equal(scaler.scale, scaler2.scale)
     with pytest.raises(models.ModelNotFoundError):
         models.load_autoencoder(spark, f"{scratch_dir}/missing")
+
+
+def test_several_shards_train_by_averaging(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(ae, "SHARD_ROWS", 60)
+    prepared = saved_models.prepared_access_log(spark, medium_dir, keep_requests=False)
+    scaler, result = detection.fit_autoencoder(prepared, seed=42, epochs=4)
+    assert [h[0] for h in result.history] == [1, 2, 3, 4]
+    assert all(np.isfinite(result.network.flat()))
+    assert all(np.isfinite(h[1]) for h in result.history)
