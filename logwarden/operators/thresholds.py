@@ -29,24 +29,25 @@ def order_statistics(values: DataFrame, column: str, ranks: list[int], n_partiti
     """Values at the given 0-based ranks of ``column`` in ascending order, selected
     without gathering the column in one task.
 
-    The column is range-partitioned and sorted; per-partition counts (one small
-    row per partition) locate the partition holding each rank, and a window over
+    Values are first counted per distinct value (a partial aggregate, so a value
+    shared by a third of all rows becomes one row per task), then the distinct
+    values are range-partitioned. Per-partition totals (one small row per
+    partition) locate the partition holding each rank, and a running count over
     that partition alone picks the value.
     """
     spark = values.sparkSession
     n_partitions = n_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counted = values.groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("n"))
     ordered = materialize(
-        values.select(F.col(column).alias("v"))
-        .repartitionByRange(n_partitions, "v")
-        .withColumn("part", F.spark_partition_id()),
+        counted.repartitionByRange(n_partitions, "v").withColumn("part", F.spark_partition_id()),
         "order-statistics",
     )
-    counts = sorted(
-        (r["part"], r["n"]) for r in ordered.groupBy("part").agg(F.count(F.lit(1)).alias("n")).collect()
+    totals = sorted(
+        (r["part"], r["n"]) for r in ordered.groupBy("part").agg(F.sum("n").alias("n")).collect()
     )
     # Range partitions are in value order, so partition offsets are prefix sums.
     offsets, start = {}, 0
-    for part, n in counts:
+    for part, n in totals:
         offsets[part] = (start, n)
         start += n
     wanted = {}
@@ -55,14 +56,21 @@ def order_statistics(values: DataFrame, column: str, ranks: list[int], n_partiti
             if first <= rank < first + n:
                 wanted.setdefault(part, []).append(rank - first)
     result = {}
+    running = Window.partitionBy("part").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for part, local_ranks in wanted.items():
-        in_part = ordered.where(F.col("part") == part).withColumn(
-            "r", F.row_number().over(Window.partitionBy("part").orderBy("v")) - 1
+        cumulative = (
+            ordered.where(F.col("part") == part)
+            .withColumn("upto", F.sum("n").over(running))
+            .select("v", (F.col("upto") - F.col("n")).alias("from"), "upto")
         )
-        rows = in_part.where(F.col("r").isin(local_ranks)).select("r", "v").collect()
+        hits = cumulative.where(
+            F.exists(F.array(*[F.lit(r) for r in local_ranks]), lambda r: (r >= F.col("from")) & (r < F.col("upto")))
+        ).collect()
         first = offsets[part][0]
-        for r in rows:
-            result[first + r["r"]] = r["v"]
+        for r in local_ranks:
+            for h in hits:
+                if h["from"] <= r < h["upto"]:
+                    result[first + r] = h["v"]
     return result
 
 

@@ -95,3 +95,15 @@ def test_histogram_counts_sum_to_input(spark):
     values = [((i * 37) % 101) ** 1.5 for i in range(500)]
     rows = thresholds.histogram(_scores(spark, values), 100).collect()
     assert len(rows) == 100 and sum(r.n for r in rows) == 500
+
+
+def test_order_statistics_with_a_value_shared_by_a_third_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(thresholds, "SINGLE_TASK_QUANTILE_LIMIT", 0)
+    values = [5.0] * 400 + [float(i) / 100 for i in range(800)]
+    df = _scores(spark, values).repartition(4)
+    ordered = sorted(values)
+    for q in [0.05, 0.33, 0.5, 0.61, 0.95]:
+        pos = q * (len(values) - 1)
+        lo, hi = math.floor(pos), math.ceil(pos)
+        want = ordered[lo] + (pos - lo) * (ordered[hi] - ordered[lo])
+        assert thresholds.quantile(df, "anomaly_score", q) == pytest.approx(want)
