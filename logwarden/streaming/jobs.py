@@ -17,9 +17,10 @@ it left off and every line is counted exactly once.
   the distinct path and method counts from two more ``dropDuplicates`` on
   (client, path) and (client, method) whose first occurrences are counted. No
   client's path set is ever held as one value.
-* Changed profiles are upserted into a table keyed by ``ip``: each micro-batch
-  writes its changed rows to its own ``batch_id`` partition (overwritten if the
-  batch is replayed after a failure), and readers take the latest row per key.
+* Changed profiles are upserted into a table keyed by ``ip``
+  (:mod:`logwarden.streaming.upsert`): each micro-batch writes its changed rows
+  to its own partition, periodic snapshots compact them, and readers take the
+  newest row per key.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from logwarden.operators import profiles, requests
+from logwarden.streaming import upsert as upsert_table
 
 LINE_SCHEMA = T.StructType(
     [
@@ -177,18 +179,6 @@ def finish_profiles(aggregates: DataFrame) -> DataFrame:
     ).select(*profiles.PROFILE_COLUMNS)
 
 
-def write_changes(changed: DataFrame, batch_id: int, table_dir: str) -> None:
-    """Store one micro-batch's changed rows; a replayed batch overwrites its own partition."""
-    changed.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch_id={int(batch_id)}")
-
-
-def read_latest(spark: SparkSession, table_dir: str, key: str, columns: list[str]) -> DataFrame:
-    """The upserted table: the newest row per key over all committed micro-batches."""
-    changes = spark.read.parquet(table_dir)
-    latest = changes.groupBy(key).agg(F.max_by(F.struct(*columns), F.col("batch_id")).alias("row"))
-    return latest.select(*[F.col(f"row.{c}").alias(c) for c in columns])
-
-
 def start_profile_upserts(
     spark: SparkSession,
     landing_dir: str,
@@ -198,12 +188,13 @@ def start_profile_upserts(
     available_now: bool = True,
     processing_time: str | None = None,
     dedup_horizon: str | None = None,
+    compact_every: int = 10,
 ) -> StreamingQuery:
     """Keep a per-client profile table current, optionally scoring each changed profile.
 
     ``score`` maps changed profile rows to the rows to store (for example adding
     a detector's score); it runs inside each micro-batch on the changed clients
-    only.
+    only. Every ``compact_every`` batches the table is compacted into a snapshot.
     """
     use_rocksdb_state(spark)
     aggregates = profile_stream(unique_lines(line_stream(spark, landing_dir), dedup_horizon))
@@ -212,7 +203,9 @@ def start_profile_upserts(
         changed = finish_profiles(batch)
         if score is not None:
             changed = score(changed)
-        write_changes(changed, batch_id, table_dir)
+        upsert_table.write_changes(changed, batch_id, table_dir)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            upsert_table.compact(spark, table_dir, "ip", changed.columns, batch_id)
 
     writer = (
         aggregates.writeStream.outputMode("update")
@@ -224,4 +217,4 @@ def start_profile_upserts(
 
 def read_profile_table(spark: SparkSession, table_dir: str, extra: list[str] | None = None) -> DataFrame:
     """Current profiles (and any stored score columns) from an upserted profile table."""
-    return read_latest(spark, table_dir, "ip", profiles.PROFILE_COLUMNS + (extra or []))
+    return upsert_table.read_latest(spark, table_dir, "ip", profiles.PROFILE_COLUMNS + (extra or []))
