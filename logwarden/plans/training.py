@@ -7,9 +7,11 @@ per run (see :mod:`logwarden.sources.models`); reports go beside them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logwarden.operators import autoencoder as ae
 from logwarden.operators import forest as iforest
+from logwarden.operators import profiles, requests, thresholds
 from logwarden.operators.materialize import materialize
 from logwarden.plans import detection
 from logwarden.plans.ingest import feature_matrix
@@ -88,6 +90,47 @@ def train_forest_on_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _score_and_report(spark, model, current, "baseline-forest")
 
 
+def _hourly_features(spark: SparkSession, tables_dir: str, table: str) -> tuple[DataFrame, int]:
+    lines = read_table(spark, tables_dir, table)
+    requests.ensure_valid_requests(lines, table)
+    hourly = profiles.hourly_ip_features(requests.valid_requests(requests.parse_access_log(lines)))
+    keyed = hourly.withColumn(
+        "window_key", F.concat_ws("|", F.col("ip"), F.date_format("window_start", "yyyy-MM-dd'T'HH"))
+    ).withColumn("features", profiles.feature_vector(*profiles.MODEL_FEATURES))
+    table_rows = materialize(keyed, f"{table.replace('_', '-')}-hourly")
+    return table_rows, table_rows.count()
+
+
+def hourly_burst_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every (client, clock hour) of the access log with a forest trained on the
+    hourly profiles of the baseline log, so bursts inside long-lived clients stand out.
+
+    Each hourly profile is one training row; the threshold is the contamination
+    quantile of the baseline windows' own scores. Lower scores are more anomalous.
+    """
+    baseline, n_baseline = _hourly_features(spark, tables_dir, BASELINE_LINES)
+    current, _ = _hourly_features(spark, tables_dir, ACCESS_LINES)
+    model = iforest.fit(
+        spark,
+        baseline.select("window_key", "features"),
+        n_baseline,
+        N_ESTIMATORS,
+        SAMPLE_SIZE,
+        CONTAMINATION,
+        SEED,
+        key_col="window_key",
+    )
+    training_scores = iforest.score(baseline.select("features"), model).select("anomaly_score")
+    model = model.with_offset(
+        thresholds.quantile(training_scores, "anomaly_score", CONTAMINATION, n=n_baseline)
+    )
+    models.save_forest(spark, model, new_work_dir(spark, "hourly-forest-model"))
+    scored = iforest.score(current, model)
+    return scored.select(
+        "ip", "window_start", "window_end", *profiles.PROFILE_COLUMNS[1:], "anomaly_score", "is_anomaly"
+    )
+
+
 # ---------------------------------------------------------------------------
 # Autoencoder
 

@@ -157,3 +157,15 @@ def test_prefilter_shortfall_falls_back_to_full_ranking(spark, monkeypatch):
     full = iforest.sample_per_tree(features, 6, 16, seed=9)
     filtered = iforest.sample_per_tree(features, 6, 16, seed=9, n_rows=3000)
     assert _samples(full) == _samples(filtered)
+
+
+def test_hourly_burst_scores_laws(spark, medium_dir):
+    scored = training.hourly_burst_scores(spark, medium_dir)
+    rows = scored.collect()
+    hourly = ingest.hourly_ip_features(spark, medium_dir)
+    assert len(rows) == hourly.count()
+    assert len({(r.ip, r.window_start) for r in rows}) == len(rows)
+    assert all(-1.0 <= r.anomaly_score <= 0.0 for r in rows)
+    flagged = [r.anomaly_score for r in rows if r.is_anomaly]
+    clean = [r.anomaly_score for r in rows if not r.is_anomaly]
+    assert flagged and clean and max(flagged) < min(clean)
