@@ -34,3 +34,12 @@ def test_empty_report_has_header(spark, scratch_dir):
     reports.write_report(df, path)
     text = "".join(p.read_text() for p in Path(path).glob("*.csv"))
     assert text.splitlines()[0] == "ip,n"
+
+
+def test_timestamps_are_written_with_numeric_offset(spark, scratch_dir):
+    path = f"{scratch_dir}/times"
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 2, 1, 2, 3),)], "ts timestamp")
+    reports.write_report(df, path)
+    text = "".join(p.read_text() for p in Path(path).glob("*.csv"))
+    assert "2026-03-02T01:02:03.000000+00:00" in text
+    assert reports.read_report(spark, path, df.schema).collect()[0].ts == dt.datetime(2026, 3, 2, 1, 2, 3)
