@@ -51,6 +51,7 @@ USES = {
 SAME_AS = {
     "detect_with_saved_forest": "forest_scores",
     "write_ip_report": "forest_scores",
+    "detect_text_log": "forest_scores",
     "write_request_report": "saved_forest_anomalous_requests",
     "detect_with_saved_autoencoder": "autoencoder_scores",
     "stream_ingest_requests": "parse_access_log",
