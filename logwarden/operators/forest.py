@@ -129,7 +129,7 @@ class ForestModel:
         is_leaf = nodes["feature_idx"].isna().to_numpy()
         inner = ~is_leaf
         feature[t[inner], node[inner]] = nodes["feature_idx"].to_numpy()[inner].astype(np.int32)
-        split[t[inner], node[inner]] = nodes["split_value"].to_numpy()[inner].astype(np.float64)
+        split[t[inner], node[inner]] = nodes["split_value"].to_numpy(dtype=np.float64, na_value=np.nan)[inner]
         depth = nodes["depth"].to_numpy().astype(np.float64)
         n_samples = nodes["n_samples"].to_numpy()
         leaf_length[t[is_leaf], node[is_leaf]] = depth[is_leaf] + average_path_length(n_samples[is_leaf])
@@ -232,7 +232,7 @@ def mean_path_lengths(x: np.ndarray, feature: np.ndarray, split: np.ndarray, lea
         if not inner.any():
             break
         value = x[rows, np.where(inner, feat, 0)]
-        right = value > split[tree_idx, node]
+        right = ~(value <= split[tree_idx, node])  # a missing (NaN) split is never "at or below"
         node = np.where(inner, 2 * node + right, node)
     lengths = leaf_length[tree_idx, node]
     total = np.zeros(n, dtype=np.float64)

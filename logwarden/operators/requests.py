@@ -109,10 +109,19 @@ def ensure_valid_requests(lines: DataFrame, name: str = "log") -> None:
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Lines that yield no usable request, with ``reason`` ``no_match`` or ``bad_timestamp``."""
+    """Lines that yield no usable request, with ``reason`` ``no_match`` or ``bad_timestamp``.
+
+    One row per line. Copies carry the same text; when one copy lost its
+    ``host`` the line keeps the host another copy has. Only rejected lines reach
+    the per-line aggregation.
+    """
     fields = by_line(lines, lambda df: _with_fields(df, "line_id", "host", "raw"))
     reasons = fields.select("line_id", "host", "raw", _reason(fields).alias("reason"))
-    return reasons.where(F.col("reason").isNotNull()).distinct()
+    return (
+        reasons.where(F.col("reason").isNotNull())
+        .groupBy("line_id")
+        .agg(F.max("host").alias("host"), F.min("raw").alias("raw"), F.min("reason").alias("reason"))
+    )
 
 
 def _reason(fields: DataFrame) -> F.Column:
@@ -126,12 +135,17 @@ def rejected_by_host(lines: DataFrame) -> DataFrame:
     """Per server (``host``, null when the shipper lost it): lines, rejections by reason
     and the rejected share, to find the server or shipper that writes unparseable lines.
 
-    One row per line is kept after de-duplication (narrow: id, host, reason);
-    the per-host counts are partial aggregates, so a busy server costs one row
-    per task in the final aggregation.
+    One row per line is kept after de-duplication (narrow: id, host, reason; a
+    copy that lost its host takes the host of another copy); the per-host counts
+    are partial aggregates, so a busy server costs one row per task in the final
+    aggregation.
     """
     fields = by_line(lines, lambda df: _with_fields(df, "line_id", "host"))
-    per_line = fields.select("line_id", "host", _reason(fields).alias("reason")).distinct()
+    per_line = (
+        fields.select("line_id", "host", _reason(fields).alias("reason"))
+        .groupBy("line_id")
+        .agg(F.max("host").alias("host"), F.min("reason").alias("reason"))
+    )
     counts = per_line.groupBy("host").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(F.col("reason") == "no_match", True)).alias("n_no_match"),

@@ -169,3 +169,21 @@ def test_hourly_burst_scores_laws(spark, medium_dir):
     flagged = [r.anomaly_score for r in rows if r.is_anomaly]
     clean = [r.anomaly_score for r in rows if not r.is_anomaly]
     assert flagged and clean and max(flagged) < min(clean)
+
+
+def test_missing_split_goes_right_and_missing_feature_is_a_leaf():
+    # made-up damaged tree: the root lost its split value, node 3 lost its feature
+    nodes = pd.DataFrame(
+        {
+            "tree_id": [0, 0, 0, 0, 0],
+            "node_id": [1, 2, 3, 6, 7],
+            "depth": [0, 1, 1, 2, 2],
+            "feature_idx": pd.array([0, None, None, None, None], dtype="Int32"),
+            "split_value": pd.array([None, None, 1.0, None, None], dtype="Float64"),
+            "n_samples": [8, 2, 6, 3, 3],
+        }
+    )
+    model = iforest.ForestModel.from_node_rows(nodes, {"sample_size": 8, "score_offset": -0.5, "contamination": 0.1, "seed": 1})
+    c8 = iforest.average_path_length([8])[0]
+    want = -(2 ** (-(1 + iforest.average_path_length([6])[0]) / c8))
+    assert model.score_array(np.zeros((1, 7)))[0] == pytest.approx(want)
