@@ -15,7 +15,7 @@ narrow typed row crosses the network, not the raw text with its user agents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.functions.grammar import (
@@ -40,8 +40,9 @@ def by_line(lines: DataFrame, parse) -> DataFrame:
     A log stored in few large row groups is hash-partitioned before parsing into
     a fixed number of partitions (which adaptive execution keeps, rather than
     coalescing them back into few tasks), so the regex runs in many tasks and
-    the raw text is shuffled once. A well-split
-    log is parsed where it lies and only the narrow parsed rows are shuffled.
+    the raw text is shuffled once. A well-split log is parsed where it lies and
+    only the narrow parsed rows are shuffled (filters on the parsed rows are
+    applied before that shuffle).
     Either way the de-duplication that follows finds its input partitioned by
     ``line_id`` and needs no further exchange, and it runs only after the
     shuffle, with no map-side hash table over nearly unique keys.
@@ -116,7 +117,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     the per-line aggregation.
     """
     fields = by_line(lines, lambda df: _with_fields(df, "line_id", "host", "raw"))
-    reasons = fields.select("line_id", "host", "raw", _reason(fields).alias("reason"))
+    reasons = fields.select("line_id", "host", "raw", _reason().alias("reason"))
     return (
         reasons.where(F.col("reason").isNotNull())
         .groupBy("line_id")
@@ -124,7 +125,8 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _reason(fields: DataFrame) -> F.Column:
+def _reason() -> Column:
+    """Why a line gives no usable request, or null when it does."""
     return (
         F.when(F.col("ip").isNull(), F.lit("no_match"))
         .when(parse_log_timestamp(F.col("timestamp_text")).isNull(), F.lit("bad_timestamp"))
@@ -142,7 +144,7 @@ def rejected_by_host(lines: DataFrame) -> DataFrame:
     """
     fields = by_line(lines, lambda df: _with_fields(df, "line_id", "host"))
     per_line = (
-        fields.select("line_id", "host", _reason(fields).alias("reason"))
+        fields.select("line_id", "host", _reason().alias("reason"))
         .groupBy("line_id")
         .agg(F.max("host").alias("host"), F.min("reason").alias("reason"))
     )
