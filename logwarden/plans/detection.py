@@ -56,8 +56,14 @@ def prepare_log(lines: DataFrame, name: str = "log", keep_requests: bool = True)
     return PreparedLog(valid, client_profiles, client_profiles.count())
 
 
-def with_features(client_profiles: DataFrame) -> DataFrame:
-    return client_profiles.withColumn("features", profiles.feature_vector(*profiles.MODEL_FEATURES))
+def with_features(client_profiles: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """Add the model input vector, in the order of ``names`` (a model's stored feature
+    names; the standard seven by default)."""
+    names = list(names or profiles.MODEL_FEATURES)
+    unknown = [n for n in names if n not in profiles.MODEL_FEATURES]
+    if unknown:
+        raise ValueError(f"model expects features this engine does not compute: {unknown}")
+    return client_profiles.withColumn("features", profiles.feature_vector(*names))
 
 
 def maybe_broadcast(df: DataFrame, n_rows: int) -> DataFrame:
@@ -70,7 +76,7 @@ def maybe_broadcast(df: DataFrame, n_rows: int) -> DataFrame:
 
 def forest_scores(client_profiles: DataFrame, model: iforest.ForestModel) -> DataFrame:
     """Profiles with ``anomaly_score`` and ``is_anomaly`` from a forest (lower is more anomalous)."""
-    scored = iforest.score(with_features(client_profiles), model)
+    scored = iforest.score(with_features(client_profiles, model.feature_names), model)
     return scored.select(*SCORED_COLUMNS)
 
 
@@ -119,7 +125,9 @@ def autoencoder_scores(
     client_profiles: DataFrame, network: ae.Network, scaler: ae.Scaler, keep_vectors: bool = False
 ) -> DataFrame:
     """Profiles with ``anomaly_score``: mean squared reconstruction error in scaled space."""
-    scaled = with_features(client_profiles).withColumn("scaled", scaler.transform(F.col("features")))
+    scaled = with_features(client_profiles, scaler.names).withColumn(
+        "scaled", scaler.transform(F.col("features"))
+    )
     rebuilt = scaled.withColumn("reconstruction", network.reconstruct_column(F.col("scaled")))
     scored = rebuilt.withColumn(
         "anomaly_score", ae.reconstruction_error(F.col("scaled"), F.col("reconstruction"))
