@@ -1,0 +1 @@
+"""Column expressions: the access log grammar and the casts of its fields."""

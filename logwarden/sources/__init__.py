@@ -1,0 +1 @@
+"""Readers and writers: named tables, text logs, model folders and CSV reports."""

@@ -1,0 +1,2 @@
+"""Structured Streaming jobs: exactly-once request ingest and continuously upserted
+(optionally scored) client profiles."""
