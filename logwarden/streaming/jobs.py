@@ -80,23 +80,36 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
 # Typed request table
 
 
+def _source(spark: SparkSession, landing_dir: str | None, lines: DataFrame | None) -> DataFrame:
+    if lines is not None:
+        if not lines.isStreaming:
+            raise ValueError("lines must be a streaming DataFrame")
+        return lines.select(*[f.name for f in LINE_SCHEMA.fields])
+    if landing_dir is None:
+        raise ValueError("give a landing folder or a streaming DataFrame of lines")
+    return line_stream(spark, landing_dir)
+
+
 def start_request_ingest(
     spark: SparkSession,
-    landing_dir: str,
+    landing_dir: str | None,
     table_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
     processing_time: str | None = None,
     dedup_horizon: str | None = None,
+    lines: DataFrame | None = None,
 ) -> StreamingQuery:
     """Append one typed request row per new line to a Parquet table.
 
+    Lines come from ``landing_dir`` or, when given, from ``lines``: any streaming
+    DataFrame with the line columns (a Kafka topic decoded into them, say).
     The file sink commits each micro-batch in its own log, so a batch replayed
     after a restart is never appended twice; together with the ``line_id`` state
     every line is written exactly once. Unmatched lines are kept as null rows.
     """
     use_rocksdb_state(spark)
-    parsed = requests.parse_lines(unique_lines(line_stream(spark, landing_dir), dedup_horizon))
+    parsed = requests.parse_lines(unique_lines(_source(spark, landing_dir, lines), dedup_horizon))
     writer = (
         parsed.writeStream.format("parquet")
         .outputMode("append")
@@ -181,7 +194,7 @@ def finish_profiles(aggregates: DataFrame) -> DataFrame:
 
 def start_profile_upserts(
     spark: SparkSession,
-    landing_dir: str,
+    landing_dir: str | None,
     table_dir: str,
     checkpoint_dir: str,
     score: Callable[[DataFrame], DataFrame] | None = None,
@@ -189,15 +202,17 @@ def start_profile_upserts(
     processing_time: str | None = None,
     dedup_horizon: str | None = None,
     compact_every: int = 10,
+    lines: DataFrame | None = None,
 ) -> StreamingQuery:
     """Keep a per-client profile table current, optionally scoring each changed profile.
 
     ``score`` maps changed profile rows to the rows to store (for example adding
     a detector's score); it runs inside each micro-batch on the changed clients
     only. Every ``compact_every`` batches the table is compacted into a snapshot.
+    Lines come from ``landing_dir`` or from the streaming DataFrame ``lines``.
     """
     use_rocksdb_state(spark)
-    aggregates = profile_stream(unique_lines(line_stream(spark, landing_dir), dedup_horizon))
+    aggregates = profile_stream(unique_lines(_source(spark, landing_dir, lines), dedup_horizon))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         changed = finish_profiles(batch)
