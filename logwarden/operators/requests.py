@@ -30,8 +30,8 @@ REQUEST_COLUMNS = ["line_id", "ip", "timestamp", "method", "path", "protocol", "
 
 
 def _parallelism(lines: DataFrame) -> int:
-    spark = lines.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Tasks the cluster runs at once: the number of scan partitions worth having."""
+    return max(1, lines.sparkSession.sparkContext.defaultParallelism)
 
 
 def by_line(lines: DataFrame, parse) -> DataFrame:
