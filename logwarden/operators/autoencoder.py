@@ -434,8 +434,11 @@ def train(
         history = []
         for round_no in range(rounds):
             fn = _round_function(net, adam, per_round, attempt_seed, round_no, key_col)
-            shards = materialize(rows.groupBy("shard").applyInPandas(fn, schema=ROUND_SCHEMA), "autoencoder-round")
-            params, adam, losses = _average_shards(shards, per_round)
+            trained = rows.groupBy("shard").applyInPandas(fn, schema=ROUND_SCHEMA)
+            if n_shards == 1:
+                params, adam, losses = _single_shard(trained.collect(), per_round)
+            else:
+                params, adam, losses = _average_shards(materialize(trained, "autoencoder-round"), per_round)
             net = net.with_flat(params)
             for e, (loss, val) in enumerate(losses):
                 history.append((round_no * per_round + e + 1, loss, val))
@@ -445,6 +448,19 @@ def train(
     return last
 
 
+def _single_shard(rows, per_round: int):
+    """Parameters, moments and losses of a round trained as one shard (one model-sized row)."""
+    if len(rows) != 1 or not rows[0]["n_train"]:
+        raise ValueError("no training rows outside the holdout")
+    r = rows[0]
+    adam = AdamState(np.array(r["m"]), np.array(r["v"]), int(r["t"]))
+    losses = []
+    for e in range(per_round):
+        cells = r["val_cells"][e]
+        losses.append((float(r["loss_sums"][e]) / r["n_train"], float(r["val_sse"][e]) / cells if cells else None))
+    return np.array(r["params"]), adam, losses
+
+
 def _average_shards(shards: DataFrame, per_round: int):
     """Row-count weighted mean of the shards' parameters and Adam moments, and the
     round's per-epoch losses, aggregated on executors.
