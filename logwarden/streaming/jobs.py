@@ -203,6 +203,7 @@ def start_profile_upserts(
     dedup_horizon: str | None = None,
     compact_every: int = 10,
     lines: DataFrame | None = None,
+    after_batch: Callable[[SparkSession, str, int], None] | None = None,
 ) -> StreamingQuery:
     """Keep a per-client profile table current, optionally scoring each changed profile.
 
@@ -210,6 +211,8 @@ def start_profile_upserts(
     a detector's score); it runs inside each micro-batch on the changed clients
     only. Every ``compact_every`` batches the table is compacted into a snapshot.
     Lines come from ``landing_dir`` or from the streaming DataFrame ``lines``.
+    ``after_batch(spark, table_dir, batch_id)`` runs once a batch's rows are
+    stored, for state derived from the whole table (such as a threshold).
     """
     use_rocksdb_state(spark)
     aggregates = profile_stream(unique_lines(_source(spark, landing_dir, lines), dedup_horizon))
@@ -221,6 +224,8 @@ def start_profile_upserts(
         upsert_table.write_changes(changed, batch_id, table_dir)
         if compact_every and (batch_id + 1) % compact_every == 0:
             upsert_table.compact(spark, table_dir, "ip", changed.columns, batch_id)
+        if after_batch is not None:
+            after_batch(spark, table_dir, batch_id)
 
     writer = (
         aggregates.writeStream.outputMode("update")
