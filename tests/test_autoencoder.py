@@ -87,13 +87,25 @@ def test_training_lowers_loss_and_beats_zero_prediction(spark, medium_dir):
     assert all(np.isfinite(result.network.flat()))
 
 
-def test_detect_with_autoencoder_laws(spark, medium_dir):
-    rows = training.detect_with_autoencoder(spark, medium_dir).collect()
+@pytest.mark.parametrize("job", [training.detect_with_autoencoder, training.train_autoencoder_on_baseline])
+def test_trained_autoencoder_detection_laws(spark, medium_dir, job):
+    rows = job(spark, medium_dir).collect()
     flagged = [r.anomaly_score for r in rows if r.is_anomaly]
     clean = [r.anomaly_score for r in rows if not r.is_anomaly]
     assert len(flagged) <= 0.1 * len(rows)
     assert not flagged or min(flagged) > max(clean)
     assert all(r.anomaly_score >= 0 for r in rows)
+    # the log's documented crawler sends about a tenth of all lines
+    assert next(r for r in rows if r.ip == "100.64.23.7").is_anomaly
+
+
+def test_approximate_percentile_against_exact_scores(spark, medium_dir):
+    rows = saved_models.percentile_flag_approx(spark, medium_dir).collect()
+    scores = sorted(r.anomaly_score for r in rows)
+    threshold = rows[0].threshold
+    assert all(r.threshold == threshold for r in rows) and threshold in scores
+    assert abs(sum(s <= threshold for s in scores) - 0.9 * len(scores)) <= 0.01 * len(scores) + 1e-9
+    assert all(r.is_anomaly == (r.anomaly_score > threshold) for r in rows)
 
 
 def test_autoencoder_round_trip(spark, medium_dir, scratch_dir):

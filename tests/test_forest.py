@@ -106,6 +106,28 @@ def test_detect_with_forest_laws(spark, medium_dir):
     assert all(-1.0 <= r.anomaly_score <= 0.0 for r in rows)
     profiles = {r.ip: r for r in ingest.ip_features(spark, medium_dir).collect()}
     assert {r.ip for r in rows} == set(profiles)
+    # the log's documented crawler sends about a tenth of all lines
+    assert next(r for r in rows if r.ip == "100.64.23.7").is_anomaly
+
+
+def test_forest_trained_on_baseline_laws(spark, medium_dir):
+    rows = training.train_forest_on_baseline(spark, medium_dir).collect()
+    assert len(rows) == ingest.ip_features(spark, medium_dir).count()
+    assert all(-1.0 <= r.anomaly_score <= 0.0 for r in rows)
+    flagged = [r.anomaly_score for r in rows if r.is_anomaly]
+    clean = [r.anomaly_score for r in rows if not r.is_anomaly]
+    assert flagged and max(flagged) < min(clean)
+    assert next(r for r in rows if r.ip == "100.64.23.7").is_anomaly
+
+
+def test_approximate_contamination_threshold_against_exact_scores(spark, medium_dir):
+    scores = sorted(r.anomaly_score for r in saved_models.detect_with_saved_forest(spark, medium_dir).collect())
+    row = saved_models.forest_threshold_approx(spark, medium_dir).collect()[0]
+    n = len(scores)
+    assert row.n_ips == n and row.contamination == 0.1
+    assert row.threshold in scores
+    assert abs(sum(s <= row.threshold for s in scores) - 0.1 * n) <= 0.01 * n + 1e-9
+    assert row.n_flagged == sum(s < row.threshold for s in scores)
 
 
 def test_saved_forest_round_trip_scores_equal(spark, medium_dir, scratch_dir):
