@@ -156,6 +156,7 @@ def test_stored_forest_ranks_the_crawler_first(spark, medium_dir):
 
 
 def _synthetic_features(spark, n):
+    # made-up clients with repeating feature patterns
     rows = [(f"c{i}", [float(i % 13), float(i % 7), 1.0, 2.0, 3.0, float(i % 5), 0.5]) for i in range(n)]
     return spark.createDataFrame(rows, "ip string, features array<float>")
 

@@ -40,6 +40,7 @@ def _lines(spark, texts):
     return spark.createDataFrame(rows, "line_id bigint, host string, received_at timestamp, raw string")
 
 
+# Made-up log lines for the grammar, timestamp and profile cases below.
 T = "[10/Mar/2024:12:00:00 +0000]"
 R = '"GET /x HTTP/1.1"'
 
