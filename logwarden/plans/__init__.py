@@ -2,7 +2,7 @@
 
 ``ingest``: parsing, rejection and profile jobs. ``saved_models``: scoring with
 the detectors stored beside the log. ``training``: fitting, storing and scoring
-with new detectors, model round trips and reports. ``detection``: the shared
+with new detectors. ``storage``: model round trips and reports. ``detection``: the shared
 steps of a detection run. ``run``: the command-line entry point.
 ``reference_sql``: DuckDB statements of what the jobs return.
 """
