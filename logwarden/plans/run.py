@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.operators import thresholds
+from logwarden.operators.materialize import materialize
 from logwarden.plans import detection
 from logwarden.session import configure
 from logwarden.sources import logs, models
@@ -49,10 +50,10 @@ def run(spark: SparkSession, args: argparse.Namespace) -> detection.DetectionRes
             stored = (result.network, scaler)
             models.save_autoencoder(spark, result.network, scaler, args.model_dir)
     if args.detector == "forest":
-        scored = detection.forest_scores(prepared.profiles, stored)
+        scored = materialize(detection.forest_scores(prepared.profiles, stored), "forest-scores")
     else:
         network, scaler = stored
-        scores = detection.autoencoder_scores(prepared.profiles, network, scaler)
+        scores = materialize(detection.autoencoder_scores(prepared.profiles, network, scaler), "autoencoder-scores")
         if args.percentile is not None:
             threshold = thresholds.quantile(scores, "anomaly_score", args.percentile / 100.0, n=prepared.n_ips)
             scored = scores.withColumn("is_anomaly", F.col("anomaly_score") > F.lit(threshold))
