@@ -22,10 +22,12 @@ Mean squared error, Adam (learning rate 0.001, betas 0.9 and 0.999, epsilon
 1e-7), 30 epochs, batches of 16, shuffled, with about 10% of clients held out
 for validation by a hash of the key. Rows are split into shards of bounded size
 by key hash; each round, every shard runs local Adam epochs from the same
-starting weights in one ``applyInPandas`` group, and the driver averages
-weights and optimizer moments by row count (federated averaging, McMahan et
-al., AISTATS 2017). A single shard is ordinary minibatch training, all epochs
-in one task. Randomness comes from the seed, the round and the shard only.
+starting weights, and the shards' weights and optimizer moments are averaged
+by row count on executors (federated averaging, McMahan et al., AISTATS
+2017). Each shard is packed once into one bounded row, so rounds run as a
+``mapInPandas`` over the packed shards with no shuffle. A single shard is
+ordinary minibatch training, all epochs in one task. Randomness comes from the
+seed, the round and the shard only.
 """
 
 from __future__ import annotations
@@ -363,30 +365,34 @@ ROUND_SCHEMA = T.StructType(
 )
 
 
-def _round_function(net: Network, adam: AdamState, epochs: int, seed: int, round_no: int, key_col: str):
-    def run_shard(pdf: pd.DataFrame) -> pd.DataFrame:
-        shard = int(pdf["shard"].iloc[0])
-        pdf = pdf.sort_values(["_order", key_col], kind="mergesort")
-        holdout = pdf["holdout"].to_numpy()
-        x = np.stack(pdf["scaled"].to_numpy()).astype(np.float64)
-        rng = np.random.default_rng([seed & 0xFFFFFFFF, round_no, shard])
-        local_adam = AdamState(adam.m.copy(), adam.v.copy(), adam.t)
-        trained, local_adam, report = train_local(net, local_adam, x[~holdout], x[holdout], epochs, rng)
-        return pd.DataFrame(
-            {
-                "shard": [shard],
-                "n_train": [int((~holdout).sum())],
-                "params": [trained.flat()],
-                "m": [local_adam.m],
-                "v": [local_adam.v],
-                "t": [local_adam.t],
-                "loss_sums": [np.array([r[0] for r in report])],
-                "val_sse": [np.array([r[2] for r in report])],
-                "val_cells": [np.array([r[3] for r in report], dtype=np.int64)],
-            }
-        )
-
-    return run_shard
+def _round_function(net: Network, adam: AdamState, epochs: int, seed: int, round_no: int):
+    """A ``mapInPandas`` function training every packed shard it is given for one round."""
+
+    def run_shards(batches):
+        for pdf in batches:
+            out = []
+            for shard, holdout, flat in zip(pdf["shard"], pdf["holdout"], pdf["scaled"]):
+                holdout = np.asarray(holdout, dtype=bool)
+                x = np.asarray(flat, dtype=np.float64).reshape(len(holdout), -1)
+                rng = np.random.default_rng([seed & 0xFFFFFFFF, round_no, int(shard)])
+                local_adam = AdamState(adam.m.copy(), adam.v.copy(), adam.t)
+                trained, local_adam, report = train_local(net, local_adam, x[~holdout], x[holdout], epochs, rng)
+                out.append(
+                    {
+                        "shard": int(shard),
+                        "n_train": int((~holdout).sum()),
+                        "params": trained.flat(),
+                        "m": local_adam.m,
+                        "v": local_adam.v,
+                        "t": local_adam.t,
+                        "loss_sums": np.array([r[0] for r in report]),
+                        "val_sse": np.array([r[2] for r in report]),
+                        "val_cells": np.array([r[3] for r in report], dtype=np.int64),
+                    }
+                )
+            yield pd.DataFrame(out, columns=[f.name for f in ROUND_SCHEMA.fields])
+
+    return run_shards
 
 
 @dataclass
@@ -409,6 +415,18 @@ def prepare_training_rows(scaled: DataFrame, n_rows: int, seed: int, key_col: st
     )
 
 
+def pack_shards(rows: DataFrame, key_col: str = "ip") -> DataFrame:
+    """One row per shard: its holdout flags and scaled vectors (flattened) in a fixed
+    order. A shard holds about ``SHARD_ROWS`` rows, so each packed row is bounded;
+    training rounds then read the packed shards without any shuffle."""
+    ordered = F.array_sort(F.collect_list(F.struct("_order", key_col, "holdout", "scaled")))
+    return rows.groupBy("shard").agg(ordered.alias("r")).select(
+        "shard",
+        F.transform("r", lambda x: x["holdout"]).alias("holdout"),
+        F.flatten(F.transform("r", lambda x: x["scaled"])).alias("scaled"),
+    )
+
+
 def train(
     rows: DataFrame,
     d: int,
@@ -426,6 +444,7 @@ def train(
     """
     n_shards = max(1, math.ceil(n_rows / SHARD_ROWS))
     rounds, per_round = (1, epochs) if n_shards == 1 else (epochs, 1)
+    packed = materialize(pack_shards(rows, key_col), "autoencoder-shards")
     last = None
     for attempt in range(max_attempts):
         attempt_seed = seed + 7919 * attempt
@@ -433,8 +452,8 @@ def train(
         adam = AdamState.zeros(net.flat().size)
         history = []
         for round_no in range(rounds):
-            fn = _round_function(net, adam, per_round, attempt_seed, round_no, key_col)
-            trained = rows.groupBy("shard").applyInPandas(fn, schema=ROUND_SCHEMA)
+            fn = _round_function(net, adam, per_round, attempt_seed, round_no)
+            trained = packed.mapInPandas(fn, schema=ROUND_SCHEMA)
             if n_shards == 1:
                 params, adam, losses = _single_shard(trained.collect(), per_round)
             else:
