@@ -80,14 +80,16 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
 # Typed request table
 
 
-def _source(spark: SparkSession, landing_dir: str | None, lines: DataFrame | None) -> DataFrame:
+def _source(
+    spark: SparkSession, landing_dir: str | None, lines: DataFrame | None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     if lines is not None:
         if not lines.isStreaming:
             raise ValueError("lines must be a streaming DataFrame")
         return lines.select(*[f.name for f in LINE_SCHEMA.fields])
     if landing_dir is None:
         raise ValueError("give a landing folder or a streaming DataFrame of lines")
-    return line_stream(spark, landing_dir)
+    return line_stream(spark, landing_dir, max_files_per_trigger)
 
 
 def start_request_ingest(
@@ -99,6 +101,7 @@ def start_request_ingest(
     processing_time: str | None = None,
     dedup_horizon: str | None = None,
     lines: DataFrame | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append one typed request row per new line to a Parquet table.
 
@@ -109,7 +112,8 @@ def start_request_ingest(
     every line is written exactly once. Unmatched lines are kept as null rows.
     """
     use_rocksdb_state(spark)
-    parsed = requests.parse_lines(unique_lines(_source(spark, landing_dir, lines), dedup_horizon))
+    source = _source(spark, landing_dir, lines, max_files_per_trigger)
+    parsed = requests.parse_lines(unique_lines(source, dedup_horizon))
     writer = (
         parsed.writeStream.format("parquet")
         .outputMode("append")
@@ -204,6 +208,7 @@ def start_profile_upserts(
     compact_every: int = 10,
     lines: DataFrame | None = None,
     after_batch: Callable[[SparkSession, str, int], None] | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep a per-client profile table current, optionally scoring each changed profile.
 
@@ -215,7 +220,8 @@ def start_profile_upserts(
     stored, for state derived from the whole table (such as a threshold).
     """
     use_rocksdb_state(spark)
-    aggregates = profile_stream(unique_lines(_source(spark, landing_dir, lines), dedup_horizon))
+    source = _source(spark, landing_dir, lines, max_files_per_trigger)
+    aggregates = profile_stream(unique_lines(source, dedup_horizon))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         changed = finish_profiles(batch)

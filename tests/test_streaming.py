@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 
@@ -55,3 +56,32 @@ def test_streams_equal_batch_after_restarts(spark, scratch_dir):
 def test_stream_source_must_be_streaming(spark, scratch_dir):
     with pytest.raises(ValueError):
         jobs.start_request_ingest(spark, None, f"{scratch_dir}/t", f"{scratch_dir}/c", lines=spark.range(1))
+
+
+def test_stop_between_micro_batches_then_resume(spark, scratch_dir):
+    t0 = dt.datetime(2024, 3, 10, 13, 0, 0)
+    landing, work = f"{scratch_dir}/landing", f"{scratch_dir}/work"
+    # made-up arrivals: the tiny log in three files, the last one repeating line 1
+    parts = [TINY_LOG[:4], TINY_LOG[4:8], TINY_LOG[8:] + [TINY_LOG[0]]]
+    ids = [[1, 2, 3, 4], [5, 6, 7, 8], [9, 10, 1]]
+    rows = []
+    for n, (texts, keys) in enumerate(zip(parts, ids)):
+        part = [(k, "w1", t0 + dt.timedelta(hours=n), text) for k, text in zip(keys, texts)]
+        rows += part
+        _arrivals(spark, part).write.parquet(f"{landing}/a={n}")
+
+    query = jobs.start_profile_upserts(
+        spark, landing, f"{work}/profiles", f"{work}/ck", available_now=False,
+        processing_time="1 second", max_files_per_trigger=1,
+    )
+    deadline = time.time() + 120
+    while time.time() < deadline and not any(p["numInputRows"] > 0 for p in query.recentProgress):
+        time.sleep(0.5)
+    query.stop()
+    assert query.recentProgress, "the first run made no progress"
+    resumed = jobs.start_profile_upserts(spark, landing, f"{work}/profiles", f"{work}/ck")
+    resumed.awaitTermination()
+
+    batch = profiles.ip_features(requests.valid_requests(requests.parse_access_log(_arrivals(spark, rows))))
+    streamed = jobs.read_profile_table(spark, f"{work}/profiles")
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
