@@ -1,7 +1,7 @@
 """Toxicity scores from boosted trees over a few dense features of a text.
 
-The lexicon is learned: words that mark the toxic ones among the labelled training
-documents. Features are the density of its words, plain and disguised (``1d10t``), how
+The lexicon is learned: words and word stems that mark the toxic ones among the labelled
+training documents, in whatever language. Features are the density of its words, plain and disguised (``1d10t``), how
 often they stand near a second-person pronoun, and rates of capitals, punctuation and
 words that mix letters with digits or signs. Spark ML fits gradient-boosted trees to
 them, and isotonic regression on documents kept apart turns tree scores into
@@ -30,6 +30,7 @@ FEATURES = [
     "log_words",
     "lexicon_density",
     "lexicon_hits",
+    "stem_density",
     "disguised_density",
     "second_person_density",
     "capital_rate",
@@ -50,6 +51,15 @@ _TO_SPACE = bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION))
 _UNDISGUISE = bytes.maketrans(b"013457@$!|", b"oieastasil")
 
 
+#: Bytes of a word's stem; languages that inflect or compound share stems rather than words.
+_STEM = 6
+
+
+def _stem(word: bytes) -> bytes:
+    """The start of a longer word, marked so that it cannot be taken for a whole word."""
+    return word[:_STEM] + b"*" if len(word) > _STEM else word
+
+
 def _plain_words(text: str) -> list[bytes]:
     return text.lower().encode("utf-8", "replace").translate(_TO_SPACE).split()
 
@@ -75,6 +85,7 @@ def text_features(text: str | None, lexicon: frozenset[bytes]) -> tuple[float, .
         math.log1p(n),
         len(hits) / n,
         float(len(hits)),
+        sum(s in lexicon for s in map(_stem, words)) / n,
         disguised / n,
         addressed / n,
         (size - len(raw.translate(None, _CAPITALS))) / size,
@@ -85,9 +96,9 @@ def text_features(text: str | None, lexicon: frozenset[bytes]) -> tuple[float, .
 
 
 def learn_lexicon(
-    labelled: DataFrame, max_words: int = 500, min_share: float = 0.02, min_odds: float = 20.0
-) -> list[str]:
-    """Words typical of toxic documents, most typical first.
+    labelled: DataFrame, max_words: int = 1000, min_share: float = 0.02, min_odds: float = 5.0
+) -> list[bytes]:
+    """Words and stems typical of toxic documents, most typical first.
 
     ``labelled`` holds ``text`` and ``toxic``. A word qualifies if at least ``min_share``
     of the toxic documents hold it and its odds there are ``min_odds`` times those in the
@@ -96,14 +107,13 @@ def learn_lexicon(
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words = [set(_plain_words(t)) for t in batch["text"]]
+            words = [{x for w in _plain_words(t) for x in (w, _stem(w))} for t in batch["text"]]
             pairs = pd.DataFrame({"word": words, "toxic": batch["toxic"].to_numpy()}).explode("word").dropna()
-            pairs["word"] = [w.decode("utf-8", "replace") for w in pairs["word"]]
             yield pairs.groupby(["word", "toxic"], as_index=False).size().rename(columns={"size": "n"})
 
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
-    counted = labelled.select("text", "toxic").mapInPandas(count, "word string, toxic int, n long")
+    counted = labelled.select("text", "toxic").mapInPandas(count, "word binary, toxic int, n long")
     words = counted.groupBy("word").agg(
         F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("in_toxic"),
         F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("in_clean"),
@@ -112,12 +122,12 @@ def learn_lexicon(
         (F.col("in_clean") + 0.5) / (clean - F.col("in_clean") + 0.5)
     )
     typical = words.where((F.col("in_toxic") >= max(2.0, min_share * toxic)) & (odds >= min_odds))
-    return [r["word"] for r in typical.orderBy(odds.desc(), "word").limit(max_words).select("word").collect()]
+    return [bytes(r["word"]) for r in typical.orderBy(odds.desc(), "word").limit(max_words).select("word").collect()]
 
 
-def add_features(docs: DataFrame, lexicon: list[str]) -> DataFrame:
+def add_features(docs: DataFrame, lexicon: list[bytes]) -> DataFrame:
     """``doc_id`` and ``FEATURES`` of every whole text."""
-    known = frozenset(w.encode() for w in lexicon)
+    known = frozenset(lexicon)
 
     @F.pandas_udf(", ".join(f"{name} double" for name in FEATURES))
     def features(texts: pd.Series) -> pd.DataFrame:
@@ -130,7 +140,7 @@ def add_features(docs: DataFrame, lexicon: list[str]) -> DataFrame:
 class ToxicityModel:
     """Fitted trees and their calibration; without them (no examples of both classes) ``base_rate`` applies."""
 
-    lexicon: list[str]
+    lexicon: list[bytes]
     trees: PipelineModel | None
     calibration: IsotonicRegressionModel | None
     base_rate: float
