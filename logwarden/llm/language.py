@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logwarden.llm.batches import in_small_batches
 from logwarden.llm.sampling import bounded_sample
 
 BUCKETS = 1 << 16
@@ -66,7 +67,7 @@ def train(labelled: DataFrame, max_documents: int = 20_000) -> LanguageModel:
             seen = np.flatnonzero(total)
             yield pd.DataFrame({"lang": lang, "bucket": seen, "n": total[seen]})
 
-    counted = sample.select("lang", "text").mapInPandas(count, "lang string, bucket int, n long")
+    counted = in_small_batches(sample).select("lang", "text").mapInPandas(count, "lang string, bucket int, n long")
     table = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(table["lang"].unique())
     counts = np.full((BUCKETS, len(languages)), 0.5)
@@ -167,4 +168,4 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 1.0) -> Dat
             )
 
     schema = "doc_id long, lang_pred string, score double, languages map<string,double>"
-    return docs.select("doc_id", "text").mapInPandas(predict, schema)
+    return in_small_batches(docs).select("doc_id", "text").mapInPandas(predict, schema)

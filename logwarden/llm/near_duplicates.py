@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logwarden.llm.batches import in_small_batches
 from logwarden.llm.components import connected_components
 from logwarden.operators.materialize import materialize
 
@@ -58,7 +59,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     def fingerprint(texts: pd.Series) -> pd.Series:
         return pd.Series([simhash(t, shingle_words) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", fingerprint("text").alias("fingerprint"))
+    return in_small_batches(docs).select("doc_id", fingerprint("text").alias("fingerprint"))
 
 
 def _vantage_points(levels: int) -> list[int]:

@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logwarden.llm.batches import in_small_batches
 from logwarden.llm.tokenizing import WordEncoder, ids_as_bytes
 from logwarden.operators.materialize import materialize
 
@@ -50,7 +51,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECE_SCHEMA)
+    return in_small_batches(docs).select("doc_id", "text").mapInPandas(cut, PIECE_SCHEMA)
 
 
 def _best_filling(lengths: np.ndarray, values: np.ndarray, room: np.ndarray, capacity: int) -> np.ndarray:

@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logwarden.llm.batches import in_small_batches
 from logwarden.operators.materialize import materialize
 
 _ANCHOR_WORDS = 5
@@ -85,7 +86,7 @@ def repeated_windows(docs: DataFrame, window_words: int = 20) -> DataFrame:
 
     For later copies of a whole text ``starts`` is null: all their windows do.
     """
-    docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
+    docs = in_small_batches(docs).select("doc_id", "text").where("doc_id is not null and text is not null")
     # two hashes of different seeds, as one would collide in a very large corpus
     text_key = [F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2")]
     texts = materialize(docs.select("doc_id", *text_key), "text-hashes")

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logwarden.llm.batches import in_small_batches
+
 _ROUNDS = 8
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
@@ -201,7 +203,7 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", count_col: s
             made = [(None, 0) if t is None else pseudonyms.text(t) for t in texts]
             yield pd.DataFrame(made, columns=["text", "n"])
 
-    replaced = docs.withColumn("_replaced", replace(F.col(text_col)))
+    replaced = in_small_batches(docs).withColumn("_replaced", replace(F.col(text_col)))
     if count_col:
         replaced = replaced.withColumn(count_col, F.col("_replaced.n"))
     return replaced.withColumn(text_col, F.col("_replaced.text")).drop("_replaced")

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logwarden.llm.batches import in_small_batches
 from logwarden.llm.tokenizing import WordEncoder
 
 
@@ -32,7 +33,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, token_limit: int = 2048)
         for batch in texts:
             yield pd.Series([sum(encoder.measures(t)) for t in batch], dtype="int64")
 
-    counted = docs.select(
+    counted = in_small_batches(docs).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         tokens("text").alias("n_tokens"),

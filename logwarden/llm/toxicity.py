@@ -23,6 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logwarden.llm.batches import in_small_batches
 from logwarden.llm.sampling import bounded_sample
 from logwarden.operators.materialize import materialize
 
@@ -113,7 +114,7 @@ def learn_lexicon(
 
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
-    counted = labelled.select("text", "toxic").mapInPandas(count, "word binary, toxic int, n long")
+    counted = in_small_batches(labelled).select("text", "toxic").mapInPandas(count, "word binary, toxic int, n long")
     words = counted.groupBy("word").agg(
         F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("in_toxic"),
         F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("in_clean"),
@@ -133,7 +134,7 @@ def add_features(docs: DataFrame, lexicon: list[bytes]) -> DataFrame:
     def features(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([text_features(t, known) for t in texts], columns=FEATURES)
 
-    return docs.select("doc_id", features("text").alias("f")).select("doc_id", "f.*")
+    return in_small_batches(docs).select("doc_id", features("text").alias("f")).select("doc_id", "f.*")
 
 
 @dataclass(frozen=True)
