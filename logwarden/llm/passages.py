@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from logwarden.llm.batches import in_small_batches
 from logwarden.operators.materialize import materialize
 
-_ANCHOR_WORDS = 5
+_ANCHOR_WORDS = 8
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -54,14 +54,23 @@ def _anchor_positions(runs: np.ndarray, window_words: int) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(runs, spread).argmin(axis=1) + np.arange(len(runs) - spread + 1)
 
 
+def _table(doc_ids: list, columns: dict[str, list[np.ndarray]]) -> pd.DataFrame:
+    """One row per array element, with the id of the document that the element came from."""
+    arrays = {name: np.concatenate(parts) if parts else np.zeros(0, np.int64) for name, parts in columns.items()}
+    lengths = [len(part) for part in next(iter(columns.values()))]
+    return pd.DataFrame({"doc_id": np.repeat(np.array(doc_ids, dtype=np.int64), lengths), **arrays})
+
+
 def _anchors(docs: DataFrame, window_words: int) -> DataFrame:
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            found: dict[str, list] = {"anchor": [], "position": []}
+            for text in batch["text"]:
                 runs = _run_hashes(_word_hashes(split_words(text)), _ANCHOR_WORDS)
                 at = np.unique(_anchor_positions(runs, window_words))
-                if len(at):
-                    yield pd.DataFrame({"anchor": runs[at].view(np.int64), "doc_id": doc_id, "position": at})
+                found["anchor"].append(runs[at].view(np.int64))
+                found["position"].append(at)
+            yield _table(batch["doc_id"], found)
 
     return docs.mapInPandas(anchors, "anchor long, doc_id long, position int")
 
@@ -71,12 +80,16 @@ def _windows(docs: DataFrame, window_words: int) -> DataFrame:
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text, positions in zip(batch["doc_id"], batch["text"], batch["positions"]):
+            found: dict[str, list] = {"window": [], "start": []}
+            for text, positions in zip(batch["text"], batch["positions"]):
                 hashes = _word_hashes(split_words(text))
                 at = _anchor_positions(_run_hashes(hashes, _ANCHOR_WORDS), window_words)
-                start = np.flatnonzero(np.isin(at, positions))
-                whole = _run_hashes(hashes, window_words)[start].view(np.int64)
-                yield pd.DataFrame({"window": whole, "doc_id": doc_id, "start": start})
+                repeated = np.zeros(len(hashes) + 1, dtype=bool)
+                repeated[[p for p in positions if p < len(hashes)]] = True
+                start = np.flatnonzero(repeated[at])
+                found["window"].append(_run_hashes(hashes, window_words)[start].view(np.int64))
+                found["start"].append(start)
+            yield _table(batch["doc_id"], found)
 
     return docs.mapInPandas(windows, "window long, doc_id long, start int")
 
