@@ -12,17 +12,25 @@ import re
 
 import numpy as np
 
-#: Words remembered by one Python worker before its table is emptied; about 200 MB.
-REMEMBERED_WORDS = 1_000_000
+#: Words that one Python worker remembers in each of two generations, about 60 MB in all.
+REMEMBERED_WORDS = 250_000
 #: Separators for ``str.split`` that tokenizers see as ordinary characters.
 _NOT_WHITE_SPACE = re.compile("[\x1c-\x1f]")
+#: Latin words, perhaps followed by a comma or full stop, whose case folds the same way everywhere.
+_PLAIN_WORD = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f]+)([,.]*)")
+_WORD_END = "</w>"
 
 
 class WordEncoder:
     """Token ids of texts for one tokenizer file, with a bounded table of known words.
 
     ``measure`` turns the ids of a word into what the caller keeps of it, for example
-    ``len`` for counting or bytes for joining.
+    ``len`` for counting or bytes for joining. The measure of joined id lists must be
+    the sum of their measures.
+
+    If the tokenizer folds case, parts letters from punctuation and marks the last token
+    of a word, new plain words are encoded many at a time as one text. Words used lately
+    are remembered; when the newer generation of the table is full, the older one goes.
     """
 
     def __init__(self, tokenizer_file: str, measure):
@@ -33,11 +41,39 @@ class WordEncoder:
         self._tokenizer.no_padding()
         self._measure = measure
         self._known: dict[str, object] = {}
-        self._by_word = self._ids(["ab  cd\n,e"])[0] == [i for ids in self._ids(["ab", "cd", ",e"]) for i in ids]
+        self._older: dict[str, object] = {}
+        self._by_word = self._joins("ab  cd\n,e", ["ab", "cd", ",e"])
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith(_WORD_END)]] = True
+        parted = self._joins("Ab,", ["ab", ","]) and self._joins("\u00c0b..", ["\u00e0b", ".."])
+        self._by_letters = self._by_word and parted and self._ends_word.any()
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _joins(self, text: str, parts: list[str]) -> bool:
+        return self._ids([text])[0] == [i for ids in self._ids(parts) for i in ids]
+
+    def _encode_letters(self, words: list[str]) -> dict[str, object]:
+        """Measures of words that hold only letters, encoded as one text."""
+        ids = self._ids([" ".join(words)])[0]
+        ends = (np.flatnonzero(self._ends_word[ids]) + 1).tolist()
+        return {w: self._measure(ids[a:b]) for w, a, b in zip(words, [0, *ends], ends, strict=False)}
+
+    def _learn(self, words: set[str]) -> dict[str, object]:
+        """Measures of words that are not in the newer generation."""
+        learned = {w: self._older[w] for w in words if w in self._older}
+        new = [w for w in words if w not in learned]
+        plain = {w: m for w in new if (m := _PLAIN_WORD.fullmatch(w))} if self._by_letters else {}
+        others = [w for w in new if w not in plain]
+        learned.update(zip(others, map(self._measure, self._ids(others))))
+        if plain:
+            letters = self._encode_letters(list({m[1].lower() for m in plain.values()}))
+            tails = {t: self._measure(self._ids([t])[0]) for t in {m[2] for m in plain.values()}}
+            learned.update({w: letters[m[1].lower()] + tails[m[2]] for w, m in plain.items()})
+        return learned
+
     def measures(self, text: str | None) -> list:
         """The measure of every word of ``text`` in order; none for a null text."""
         if not text:
@@ -45,14 +81,12 @@ class WordEncoder:
         if not self._by_word or _NOT_WHITE_SPACE.search(text):
             return [self._measure(self._ids([text])[0])]
         words = text.split()
-        known = self._known
-        found = list(map(known.get, words))
+        found = list(map(self._known.get, words))
         if None in found:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-            missing = list({w for w, m in zip(words, found) if m is None})
-            learned = dict(zip(missing, map(self._measure, self._ids(missing))))
-            known.update(learned)
+            learned = self._learn({w for w, m in zip(words, found) if m is None})
+            if len(self._known) > REMEMBERED_WORDS:
+                self._known, self._older = {}, self._known
+            self._known.update(learned)
             found = [learned[w] if m is None else m for w, m in zip(words, found)]
         return found
 
