@@ -8,7 +8,10 @@ running text. Tokenizers without the property encode whole texts.
 
 from __future__ import annotations
 
+import os
 import re
+import struct
+from functools import lru_cache
 
 import numpy as np
 
@@ -34,6 +37,8 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_file: str, measure):
+        # Spark already runs a task on every core; threads of the library would only compete
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -42,6 +47,7 @@ class WordEncoder:
         self._measure = measure
         self._known: dict[str, object] = {}
         self._older: dict[str, object] = {}
+        self._marks = lru_cache(maxsize=1000)(lambda marks: measure(self._ids([marks])[0]))
         self._by_word = self._joins("ab  cd\n,e", ["ab", "cd", ",e"])
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
@@ -70,8 +76,7 @@ class WordEncoder:
         learned.update(zip(others, map(self._measure, self._ids(others))))
         if plain:
             letters = self._encode_letters(list({m[1].lower() for m in plain.values()}))
-            tails = {t: self._measure(self._ids([t])[0]) for t in {m[2] for m in plain.values()}}
-            learned.update({w: letters[m[1].lower()] + tails[m[2]] for w, m in plain.items()})
+            learned.update({w: letters[m[1].lower()] + self._marks(m[2]) for w, m in plain.items()})
         return learned
 
     def measures(self, text: str | None) -> list:
@@ -93,4 +98,4 @@ class WordEncoder:
 
 def ids_as_bytes(ids: list[int]) -> bytes:
     """Ids as consecutive little-endian unsigned 32-bit integers."""
-    return np.asarray(ids, dtype="<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
