@@ -26,12 +26,18 @@ from pyspark.sql import functions as F
 _WS = r"[ \t\n\x0B\f\r]"
 _NON_WS = r"[^ \t\n\x0B\f\r]"
 
-# The line grammar with seven capture groups, in this order:
-# ip, timestamp text, method, path, protocol, status text, size text.
-ACCESS_LOG_PATTERN = (
-    r"([0-9]+\.[0-9]+\.[0-9]+\.[0-9]+) .* \[([^\]]+)\] "
+# The end of the grammar, searched from the end of the line: what stands before it,
+# timestamp text, method, path, protocol, status text, size text. A line without such
+# an end matches the second alternative, with all groups empty.
+_LINE_END = (
+    r"(?s)\A(?:(.*) \[([^\]]++)\] "
     rf'"({_NON_WS}+){_WS}+({_NON_WS}+){_WS}+({_NON_WS}+)" '
-    r"([0-9]+) ([0-9]+|-)"
+    r"([0-9]+) ([0-9]+|-).*|.*)\z"
+)
+# The fields found so far, then the leftmost ip in the text before them. An ip may start
+# only where its first run of digits does, so long digit runs are read once.
+_CLIENT = (
+    r"(?s)\A(?:((?:[^\n]*+\n){5}[^\]]*+)\].*?(?<![0-9])([0-9]++\.[0-9]++\.[0-9]++\.[0-9]++) .*|.*)\z"
 )
 
 FIELD_NAMES = (
@@ -53,38 +59,33 @@ TIMESTAMP_SHAPE = (
 TIMESTAMP_FORMAT = "d/MMM/yyyy:HH:mm:ss Z"
 TIMESTAMP_FORMAT_COLON_OFFSET = "d/MMM/yyyy:HH:mm:ss XXX"
 
-# One pass of the regex engine per line: the whole line is rewritten into the
-# captured fields joined by newlines. The timestamp goes last because it is the
-# only field that may itself hold a newline; a split limited to seven parts then
-# leaves it whole.
+# A line is rewritten into its fields joined by newlines. The timestamp goes last
+# because it is the only field that may itself hold a newline; a split limited to seven
+# parts then leaves it whole. It never holds a closing bracket, which therefore parts it
+# from the text before it until the client is found.
 _SEPARATOR = "\n"
-_WHOLE_LINE = rf"(?s)^.*?{ACCESS_LOG_PATTERN}.*$"
-_REPLACEMENT = _SEPARATOR.join(["$1", "$3", "$4", "$5", "$6", "$7", "$2"])
 
 
 def rewrite_line(raw: Column) -> Column:
     """Rewrite a whole line into its captured fields joined by newlines.
 
-    This is the only regex evaluation of the grammar. A line that does not match
-    comes back unchanged. Use :func:`fields_from_rewrite` on the result in a later
+    These two steps are the only regex evaluations of the grammar; each reads a line in
+    time that does not explode with its length, whatever a client wrote into it. A line
+    that does not match becomes a lone newline. Bytes that are not valid UTF-8 count as
+    replacement characters. Use :func:`fields_from_rewrite` on the result in a later
     projection, so the optimizer does not copy the regex into every field.
     """
-    return F.regexp_replace(raw, _WHOLE_LINE, _REPLACEMENT)
+    ended = F.regexp_replace(F.make_valid_utf8(raw), _LINE_END, "$3\n$4\n$5\n$6\n$7\n$2]$1")
+    return F.regexp_replace(ended, _CLIENT, "$2\n$1")
 
 
-def fields_from_rewrite(rewritten: Column, raw: Column) -> list[Column]:
+def fields_from_rewrite(rewritten: Column) -> list[Column]:
     """The seven grammar fields, in ``FIELD_NAMES`` order, from a rewritten line.
 
     Every field is null when the grammar did not match; when it matched none is
     null or empty. Nothing is trimmed, decoded or case-folded.
-
-    A matching line always shrinks when rewritten (the grammar consumes at least
-    eleven characters of punctuation that the six separators do not give back),
-    and a line that does not match comes back unchanged, so comparing byte
-    lengths tells the two apart without evaluating the regex again.
     """
-    matched = F.octet_length(rewritten) != F.octet_length(raw)
-    parts = F.when(matched, F.split(rewritten, _SEPARATOR, 7))
+    parts = F.when(~rewritten.startswith(_SEPARATOR), F.split(rewritten, _SEPARATOR, 7))
     order = [0, 6, 1, 2, 3, 4, 5]  # positions of the FIELD_NAMES in the rewrite
     return [parts.getItem(i).alias(name) for name, i in zip(FIELD_NAMES, order)]
 

@@ -62,12 +62,8 @@ def _with_fields(lines: DataFrame, *keep: str) -> DataFrame:
     the fields cannot be pushed below it and make the optimizer evaluate the regex
     a second time.
     """
-    rewritten = lines.select(
-        *keep,
-        F.col("raw"),
-        F.explode(F.array(rewrite_line(F.col("raw")))).alias("_rewritten"),
-    )
-    return rewritten.select(*keep, *fields_from_rewrite(F.col("_rewritten"), F.col("raw")))
+    rewritten = lines.select(*keep, F.explode(F.array(rewrite_line(F.col("raw")))).alias("_rewritten"))
+    return rewritten.select(*keep, *fields_from_rewrite(F.col("_rewritten")))
 
 
 def extract_log_fields(lines: DataFrame) -> DataFrame:

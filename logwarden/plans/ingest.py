@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.operators import profiles, requests
+from logwarden.operators.materialize import materialize
 from logwarden.sources.tables import ACCESS_LINES, read_table
 
 
@@ -32,8 +33,8 @@ def valid_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine of lines that give no usable request, with the reason."""
-    return requests.rejected_lines(access_lines(spark, tables_dir))
+    """Write lines that give no usable request to a quarantine table, with the reason, and return it."""
+    return materialize(requests.rejected_lines(access_lines(spark, tables_dir)), "rejected-lines")
 
 
 def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,6 +49,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> detection.DetectionRes
             scaler, result = detection.fit_autoencoder(training, seed=args.seed)
             stored = (result.network, scaler)
             models.save_autoencoder(spark, result.network, scaler, args.model_dir)
+            models.save_training_history(spark, result.history, args.model_dir)
     if args.detector == "forest":
         scored = materialize(detection.forest_scores(prepared.profiles, stored), "forest-scores")
     else:

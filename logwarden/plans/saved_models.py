@@ -141,7 +141,7 @@ def most_anomalous_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scaled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every client's model features standardised with the stored scaler."""
-    _, scaler = saved_autoencoder(spark, tables_dir)
+    scaler = ae.Scaler.from_table(read_model_table(spark, tables_dir, SAVED_SCALER))
     return feature_matrix(spark, tables_dir).select("ip", scaler.transform(F.col("features")).alias("scaled"))
 
 
@@ -218,9 +218,12 @@ def score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_tail_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Errors strictly above their mean in 50 equal-width bins over the tail's own range."""
+    """Errors strictly above their mean in 50 equal-width bins over the tail's own range.
+
+    Equal errors have no tail, even where rounding puts their mean below them.
+    """
     _, scores, cut = stored_autoencoder_run(spark, tables_dir, keep_requests=False)
-    tail = scores.where(F.col("anomaly_score") > F.lit(cut.mean))
+    tail = scores.where(F.lit(cut.varied) & (F.col("anomaly_score") > F.lit(cut.mean)))
     bins = thresholds.histogram(tail, TAIL_HISTOGRAM_BINS)
     return bins.withColumn("threshold", F.lit(cut.threshold).cast("double"))
 

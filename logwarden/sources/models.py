@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from logwarden.operators.autoencoder import LAYER_SCHEMA, SCALER_SCHEMA, Network, Scaler
+from logwarden.operators.autoencoder import HISTORY_SCHEMA, LAYER_SCHEMA, SCALER_SCHEMA, Network, Scaler
 from logwarden.operators.forest import META_SCHEMA, NODE_SCHEMA, ForestModel
 
 FOREST_NODES = "forest_nodes"
 FOREST_META = "forest_meta"
 SCALER = "scaler"
 LAYERS = "layers"
+HISTORY = "training_history"
 
 
 class ModelNotFoundError(FileNotFoundError):
@@ -77,6 +78,15 @@ def save_autoencoder(spark: SparkSession, network: Network, scaler: Scaler, fold
     save_autoencoder_tables(network.table(spark), scaler.table(spark), folder)
 
 
+def save_training_history(spark: SparkSession, history: list[tuple], folder: str) -> None:
+    """Store training and validation loss per epoch beside the network they belong to."""
+    _write(spark.createDataFrame(history, HISTORY_SCHEMA), folder, HISTORY)
+
+
+def load_training_history(spark: SparkSession, folder: str) -> DataFrame:
+    return _read(spark, folder, HISTORY, HISTORY_SCHEMA)
+
+
 def load_autoencoder_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return _read(spark, folder, LAYERS, LAYER_SCHEMA), load_scaler_table(spark, folder)
 

@@ -7,9 +7,7 @@ it left off and every line is counted exactly once.
 
 * Redelivered copies share a ``line_id``: a streaming ``dropDuplicates`` on
   ``line_id`` keeps the keys seen so far in the state store, so a copy arriving
-  in any later micro-batch is dropped. The state grows with the number of
-  lines; ``dedup_horizon`` bounds it with a watermark on ``received_at`` for
-  deployments that accept missing copies delivered later than the horizon.
+  in any later micro-batch is dropped. The state grows with the number of lines.
 * Request times play no part in streaming state, so lines that arrive late
   (hours after their request) still count.
 * Profiles are maintained by one streaming aggregation keyed by client: the
@@ -63,10 +61,8 @@ def line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: in
     return reader.parquet(landing_dir).select(*[f.name for f in LINE_SCHEMA.fields])
 
 
-def unique_lines(lines: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+def unique_lines(lines: DataFrame) -> DataFrame:
     """Drop redelivered copies of a ``line_id`` across micro-batches."""
-    if dedup_horizon:
-        return lines.withWatermark("received_at", dedup_horizon).dropDuplicatesWithinWatermark(["line_id"])
     return lines.dropDuplicates(["line_id"])
 
 
@@ -99,7 +95,6 @@ def start_request_ingest(
     checkpoint_dir: str,
     available_now: bool = True,
     processing_time: str | None = None,
-    dedup_horizon: str | None = None,
     lines: DataFrame | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
@@ -113,7 +108,7 @@ def start_request_ingest(
     """
     use_rocksdb_state(spark)
     source = _source(spark, landing_dir, lines, max_files_per_trigger)
-    parsed = requests.parse_lines(unique_lines(source, dedup_horizon))
+    parsed = requests.parse_lines(unique_lines(source))
     writer = (
         parsed.writeStream.format("parquet")
         .outputMode("append")
@@ -169,7 +164,7 @@ def profile_stream(lines: DataFrame) -> DataFrame:
         F.sum("n").alias("total_requests"),
         F.sum("n_err").alias("n_err"),
         F.sum("n_status").alias("n_status"),
-        F.sum("size").alias("sum_size"),
+        F.sum(F.col("size").cast("decimal(38,0)")).alias("sum_size"),
         F.count("size").alias("n_size"),
         F.min("ts").alias("first_seen"),
         F.max("ts").alias("last_seen"),
@@ -204,7 +199,6 @@ def start_profile_upserts(
     score: Callable[[DataFrame], DataFrame] | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
-    dedup_horizon: str | None = None,
     compact_every: int = 10,
     lines: DataFrame | None = None,
     after_batch: Callable[[SparkSession, str, int], None] | None = None,
@@ -221,7 +215,7 @@ def start_profile_upserts(
     """
     use_rocksdb_state(spark)
     source = _source(spark, landing_dir, lines, max_files_per_trigger)
-    aggregates = profile_stream(unique_lines(source, dedup_horizon))
+    aggregates = profile_stream(unique_lines(source))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         changed = finish_profiles(batch)
