@@ -1,13 +1,15 @@
 """Token counts of documents without their token ids.
 
-Pieces are counted once per distinct word; a document's count is the sum over its
-words' counts. The table of word counts lives in each Python worker rather than in
-a shuffled join: the word frequencies of all documents would be several times the
-size of the texts, while a worker's table is bounded and learns frequent words at once.
+Every distinct word of the corpus is encoded once, for its number of pieces. A document's
+count is the sum of its words' numbers, so word frequencies are joined to that table:
+words that make up a stated share of the corpus are few, whatever its size, and are
+broadcast; only the frequencies of rarer words are shuffled, and none of those words can
+be frequent enough to overload a task.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -16,9 +18,43 @@ from pyspark.sql import functions as F
 
 from logwarden.llm.batches import in_small_batches
 from logwarden.llm.tokenizing import WordEncoder
+from logwarden.operators.materialize import materialize
 
+#: Words at least this frequent are broadcast: a million at most, some 60,000 in natural text.
+BROADCAST_SHARE = 1e-6
+#: Longer words are encoded where they stand, so that broadcast and shuffled rows stay small.
+LONGEST_SHARED_WORD = 64
 
-def count_tokens(docs: DataFrame, tokenizer_file: str, token_limit: int = 2048) -> DataFrame:
+
+def pieces_per_word(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``word``, ``n`` (occurrences) and ``pieces`` (tokens) of every distinct word of ``text``.
+
+    Leaves out words of more than ``LONGEST_SHARED_WORD`` characters and texts that the
+    tokenizer cannot encode word by word.
+    """
+
+    def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = WordEncoder(tokenizer_file, len)
+        for batch in batches:
+            found: Counter[str] = Counter()
+            for text in batch["text"]:
+                found.update(encoder.words(text) or ())
+            kept = {w: n for w, n in found.items() if len(w) <= LONGEST_SHARED_WORD}
+            if kept:
+                yield pd.DataFrame({"word": list(kept), "n": list(kept.values())})
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = WordEncoder(tokenizer_file, len)
+        for batch in filter(len, batches):
+            yield batch.assign(pieces=batch["word"].map(encoder.learn(set(batch["word"]))))
+
+    words = docs.select("text").mapInPandas(frequencies, "word string, n long")
+    return words.groupBy("word").agg(F.sum("n").alias("n")).mapInPandas(encode, "word string, n long, pieces long")
+
+
+def count_tokens(
+    docs: DataFrame, tokenizer_file: str, token_limit: int = 2048, broadcast_share: float = BROADCAST_SHARE
+) -> DataFrame:
     """Bytes and tokens of every whole text.
 
     Returns one row per row of ``docs``: ``doc_id``, ``n_bytes`` (UTF-8), ``n_tokens``
@@ -26,16 +62,37 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, token_limit: int = 2048)
     Only the columns ``doc_id`` and ``text`` are read. Repeated rows are counted alike.
     ``tokenizer_file`` must be readable on every node.
     """
+    docs = in_small_batches(docs)
+    pieces = materialize(pieces_per_word(docs, tokenizer_file), "pieces-per-word")
+    least = (pieces.agg(F.sum("n")).first()[0] or 0) * broadcast_share
+    frequent = pieces.where(F.col("n") >= least).select("word", "pieces").toPandas()
+    shared = docs.sparkSession.sparkContext.broadcast(dict(zip(frequent["word"], frequent["pieces"].tolist())))
 
-    @F.pandas_udf("long")
-    def tokens(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("frequent long, words array<string>, times array<long>")
+    def look_up(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = WordEncoder(tokenizer_file, len)
         for batch in texts:
-            yield pd.Series([sum(encoder.measures(t)) for t in batch], dtype="int64")
+            rows = []
+            for text in batch:
+                words = encoder.words(text)
+                if words is None:
+                    rows.append((encoder.whole(text), [], []))
+                    continue
+                found = list(map(shared.value.get, words))
+                others = Counter(w for w, n in zip(words, found) if n is None) if None in found else {}
+                long = sum(encoder.whole(w) * n for w, n in others.items() if len(w) > LONGEST_SHARED_WORD)
+                rare = {w: n for w, n in others.items() if len(w) <= LONGEST_SHARED_WORD}
+                rows.append((sum(filter(None, found)) + long, list(rare), list(rare.values())))
+            yield pd.DataFrame(rows, columns=["frequent", "words", "times"])
 
-    counted = in_small_batches(docs).select(
-        "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        tokens("text").alias("n_tokens"),
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    looked_up = docs.select("doc_id", n_bytes, look_up("text").alias("found")).select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "n_bytes", "found.*"
+    )
+    looked_up = materialize(looked_up, "tokens-of-frequent-words")
+    rare = looked_up.select("row", F.inline(F.arrays_zip(F.col("words").alias("word"), "times"))).join(pieces.where(F.col("n") < least), "word")
+    rest = rare.groupBy("row").agg(F.sum(F.col("times") * F.col("pieces")).alias("others"))
+    n_tokens = F.col("frequent") + F.coalesce("others", F.lit(0))
+    return looked_up.join(rest, "row", "left").select(
+        "doc_id", "n_bytes", n_tokens.alias("n_tokens"), (n_tokens > token_limit).alias("over_limit")
     )
-    return counted.withColumn("over_limit", F.col("n_tokens") > token_limit)

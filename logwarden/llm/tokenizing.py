@@ -67,7 +67,7 @@ class WordEncoder:
         ends = (np.flatnonzero(self._ends_word[ids]) + 1).tolist()
         return {w: self._measure(ids[a:b]) for w, a, b in zip(words, [0, *ends], ends, strict=False)}
 
-    def _learn(self, words: set[str]) -> dict[str, object]:
+    def learn(self, words: set[str]) -> dict[str, object]:
         """Measures of words that are not in the newer generation."""
         learned = {w: self._older[w] for w in words if w in self._older}
         new = [w for w in words if w not in learned]
@@ -79,16 +79,24 @@ class WordEncoder:
             learned.update({w: letters[m[1].lower()] + self._marks(m[2]) for w, m in plain.items()})
         return learned
 
+    def words(self, text: str | None) -> list[str] | None:
+        """The words of ``text`` that can be encoded apart; None if it must be encoded whole."""
+        if text and (not self._by_word or _NOT_WHITE_SPACE.search(text)):
+            return None
+        return (text or "").split()
+
+    def whole(self, text: str) -> object:
+        """The measure of ``text``, encoded as it stands."""
+        return self._measure(self._ids([text])[0])
+
     def measures(self, text: str | None) -> list:
         """The measure of every word of ``text`` in order; none for a null text."""
-        if not text:
-            return []
-        if not self._by_word or _NOT_WHITE_SPACE.search(text):
-            return [self._measure(self._ids([text])[0])]
-        words = text.split()
+        words = self.words(text)
+        if words is None:
+            return [self.whole(text)]
         found = list(map(self._known.get, words))
         if None in found:
-            learned = self._learn({w for w, m in zip(words, found) if m is None})
+            learned = self.learn({w for w, m in zip(words, found) if m is None})
             if len(self._known) > REMEMBERED_WORDS:
                 self._known, self._older = {}, self._known
             self._known.update(learned)
