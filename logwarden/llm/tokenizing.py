@@ -18,7 +18,7 @@ import numpy as np
 #: Words that one Python worker remembers in each of two generations, about 60 MB in all.
 REMEMBERED_WORDS = 250_000
 #: Separators for ``str.split`` that tokenizers see as ordinary characters.
-_NOT_WHITE_SPACE = re.compile("[\x1c-\x1f]")
+NOT_WHITE_SPACE = "[\x1c-\x1f]"
 #: Latin words, perhaps followed by a comma or full stop, whose case folds the same way everywhere.
 _PLAIN_WORD = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f]+)([,.]*)")
 _WORD_END = "</w>"
@@ -29,7 +29,7 @@ class WordEncoder:
 
     ``measure`` turns the ids of a word into what the caller keeps of it, for example
     ``len`` for counting or bytes for joining. The measure of joined id lists must be
-    the sum of their measures.
+    the sum of their measures. ``by_word`` tells whether the tokenizer encodes words apart.
 
     If the tokenizer folds case, parts letters from punctuation and marks the last token
     of a word, new plain words are encoded many at a time as one text. Words used lately
@@ -48,12 +48,12 @@ class WordEncoder:
         self._known: dict[str, object] = {}
         self._older: dict[str, object] = {}
         self._marks = lru_cache(maxsize=1000)(lambda marks: measure(self._ids([marks])[0]))
-        self._by_word = self._joins("ab  cd\n,e", ["ab", "cd", ",e"])
+        self.by_word = self._joins("ab  cd\n,e", ["ab", "cd", ",e"])
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self._ends_word[[i for token, i in vocabulary.items() if token.endswith(_WORD_END)]] = True
         parted = self._joins("Ab,", ["ab", ","]) and self._joins("\u00c0b..", ["\u00e0b", ".."])
-        self._by_letters = self._by_word and parted and self._ends_word.any()
+        self._by_letters = self.by_word and parted and self._ends_word.any()
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -81,7 +81,7 @@ class WordEncoder:
 
     def words(self, text: str | None) -> list[str] | None:
         """The words of ``text`` that can be encoded apart; None if it must be encoded whole."""
-        if text and (not self._by_word or _NOT_WHITE_SPACE.search(text)):
+        if text and (not self.by_word or re.search(NOT_WHITE_SPACE, text)):
             return None
         return (text or "").split()
 
