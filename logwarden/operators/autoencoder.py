@@ -402,6 +402,10 @@ class TrainingResult:
     attempts: int
 
 
+class TrainingError(RuntimeError):
+    """Raised when training yields no usable network."""
+
+
 def prepare_training_rows(scaled: DataFrame, n_rows: int, seed: int, key_col: str = "ip") -> DataFrame:
     """Assign each row a shard, a holdout flag and a stable order, all from key hashes."""
     n_shards = max(1, math.ceil(n_rows / SHARD_ROWS))
@@ -440,12 +444,11 @@ def train(
 
     A two-unit ReLU bottleneck can die at initialisation; when the trained network
     does not beat predicting all zeros on the training rows it is re-initialised
-    from the next seed, up to ``max_attempts`` times.
+    from the next seed, up to ``max_attempts`` times. Fails when none of them does.
     """
     n_shards = max(1, math.ceil(n_rows / SHARD_ROWS))
     rounds, per_round = (1, epochs) if n_shards == 1 else (epochs, 1)
     packed = materialize(pack_shards(rows, key_col), "autoencoder-shards")
-    last = None
     for attempt in range(max_attempts):
         attempt_seed = seed + 7919 * attempt
         net = Network.initial(d, np.random.default_rng(attempt_seed))
@@ -461,10 +464,9 @@ def train(
             net = net.with_flat(params)
             for e, (loss, val) in enumerate(losses):
                 history.append((round_no * per_round + e + 1, loss, val))
-        last = TrainingResult(net, history, attempt + 1)
         if _beats_zero_prediction(rows, net):
-            return last
-    return last
+            return TrainingResult(net, history, attempt + 1)
+    raise TrainingError(f"no network of {max_attempts} reconstructs the training rows better than all zeros")
 
 
 def _single_shard(rows, per_round: int):
@@ -519,13 +521,14 @@ def _average_shards(shards: DataFrame, per_round: int):
 
 
 def _beats_zero_prediction(rows: DataFrame, net: Network) -> bool:
-    """True when the mean reconstruction error on training rows is below that of all zeros."""
+    """True when the mean reconstruction error on training rows is below that of all zeros.
+
+    Rows that are all zeros themselves (every feature constant) leave nothing to beat.
+    """
     recon = net.reconstruct_column(F.col("scaled"))
     scored = rows.where(~F.col("holdout")).select(
         reconstruction_error(F.col("scaled"), recon).alias("err"),
         reconstruction_error(F.col("scaled"), F.transform("scaled", lambda v: v * 0.0)).alias("zero"),
     )
     row = scored.select(F.avg("err").alias("err"), F.avg("zero").alias("zero")).collect()[0]
-    if row["err"] is None:
-        return True
-    return row["err"] < row["zero"]
+    return not row["zero"] or row["err"] < row["zero"]

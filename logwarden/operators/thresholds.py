@@ -5,10 +5,9 @@ once), never with an unpartitioned window that would pull every row into one
 task.
 
 Exact quantiles use linear interpolation between the order statistics at
-``floor(p)`` and ``ceil(p)`` with ``p = q (N - 1)``. Up to
-``SINGLE_TASK_QUANTILE_LIMIT`` values the built-in ``percentile`` aggregate is
-used; beyond it the two order statistics are selected with a distributed,
-range-partitioned sort, so no task holds more than one range partition.
+``floor(p)`` and ``ceil(p)`` with ``p = q (N - 1)``. The two order statistics are
+selected with a distributed, range-partitioned sort, so no task holds more than
+one range partition.
 """
 
 from __future__ import annotations
@@ -21,9 +20,6 @@ from pyspark.sql.window import Window
 
 from logwarden.operators.materialize import materialize
 
-# Largest number of values the exact percentile aggregate may buffer in one task.
-SINGLE_TASK_QUANTILE_LIMIT = 1_000_000
-
 
 def order_statistics(values: DataFrame, column: str, ranks: list[int], n_partitions: int | None = None) -> dict:
     """Values at the given 0-based ranks of ``column`` in ascending order, selected
@@ -83,8 +79,6 @@ def quantile(values: DataFrame, column: str, q: float, n: int | None = None) ->
     values = values.where(F.col(column).isNotNull())
     pos = q * (n - 1)
     lo, hi = math.floor(pos), math.ceil(pos)
-    if n <= SINGLE_TASK_QUANTILE_LIMIT:
-        return values.select(F.percentile(F.col(column), F.lit(q))).collect()[0][0]
     stats = order_statistics(values, column, [lo, hi])
     return stats[lo] + (pos - lo) * (stats[hi] - stats[lo])
 

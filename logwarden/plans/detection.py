@@ -4,9 +4,9 @@ A run reads the log once: the client profiles (and, for runs that report
 requests, the de-duplicated valid requests) are written as intermediate tables
 below ``spark.checkpoint.dir``, so the profile aggregation, the scoring and both
 reports share one parse and the lineage stays short. The request report joins
-the valid requests with the flagged clients; that side is broadcast only after
-its row count is checked, otherwise the join shuffles and adaptive execution
-splits the heavy clients.
+the valid requests with the flagged clients; Spark broadcasts that side if its
+bytes are below ``spark.sql.autoBroadcastJoinThreshold``, otherwise the join
+shuffles and adaptive execution splits the heavy clients.
 """
 
 from __future__ import annotations
@@ -22,9 +22,6 @@ from logwarden.operators import profiles, requests, thresholds
 from logwarden.operators.materialize import materialize
 from logwarden.sources import reports
 
-# Largest number of client rows shipped to every task as a broadcast join side.
-BROADCAST_CLIENT_ROWS = 2_000_000
-
 SCORED_COLUMNS = profiles.PROFILE_COLUMNS + ["anomaly_score", "is_anomaly"]
 REQUEST_REPORT_COLUMNS = requests.REQUEST_COLUMNS + ["anomaly_score", "is_anomaly"]
 
@@ -66,10 +63,6 @@ def with_features(client_profiles: DataFrame, names: list[str] | None = None) ->
     return client_profiles.withColumn("features", profiles.feature_vector(*names))
 
 
-def maybe_broadcast(df: DataFrame, n_rows: int) -> DataFrame:
-    return F.broadcast(df) if n_rows <= BROADCAST_CLIENT_ROWS else df
-
-
 # ---------------------------------------------------------------------------
 # Isolation forest
 
@@ -181,14 +174,13 @@ def fit_autoencoder(prepared: PreparedLog, seed: int = 42, epochs: int = ae.EPOC
 def anomalous_requests(valid: DataFrame, scored: DataFrame) -> DataFrame:
     """Every valid request of a flagged client, with the client's score and flag."""
     flagged = scored.where(F.col("is_anomaly")).select("ip", "anomaly_score", "is_anomaly")
-    n_flagged = flagged.count()
-    return valid.join(maybe_broadcast(flagged, n_flagged), "ip").select(*REQUEST_REPORT_COLUMNS)
+    return valid.join(flagged, "ip").select(*REQUEST_REPORT_COLUMNS)
 
 
-def labelled_requests(valid: DataFrame, scored: DataFrame, n_ips: int) -> DataFrame:
+def labelled_requests(valid: DataFrame, scored: DataFrame) -> DataFrame:
     """Every valid request with its client's score and flag."""
     labels = scored.select("ip", "anomaly_score", "is_anomaly")
-    return valid.join(maybe_broadcast(labels, n_ips), "ip").select(*REQUEST_REPORT_COLUMNS)
+    return valid.join(labels, "ip").select(*REQUEST_REPORT_COLUMNS)
 
 
 @dataclass

@@ -92,7 +92,7 @@ def saved_forest_anomalous_requests(spark: SparkSession, tables_dir: str) -> Dat
 def labelled_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid request with its client's forest score and flag."""
     _, prepared, scored = stored_forest_run(spark, tables_dir)
-    return detection.labelled_requests(prepared.valid, scored, prepared.n_ips)
+    return detection.labelled_requests(prepared.valid, scored)
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -128,3 +128,10 @@ def test_several_shards_train_by_averaging(spark, medium_dir, monkeypatch):
     assert [h[0] for h in result.history] == [1, 2, 3, 4]
     assert all(np.isfinite(result.network.flat()))
     assert all(np.isfinite(h[1]) for h in result.history)
+
+
+def test_training_fails_when_no_network_beats_all_zeros(spark, monkeypatch):
+    monkeypatch.setattr(ae, "_beats_zero_prediction", lambda rows, net: False)
+    scaled = spark.createDataFrame([(f"c{i}", [float(i % 3), 1.0]) for i in range(40)], "ip string, scaled array<double>")
+    with pytest.raises(ae.TrainingError):
+        ae.train(ae.prepare_training_rows(scaled, 40, seed=1), 2, 40, epochs=1, max_attempts=2)

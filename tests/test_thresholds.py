@@ -14,17 +14,14 @@ def _scores(spark, values):
     return spark.createDataFrame([(f"c{i}", float(v)) for i, v in enumerate(values)], "ip string, anomaly_score double")
 
 
-@pytest.mark.parametrize("limit", [thresholds.SINGLE_TASK_QUANTILE_LIMIT, 0])
-def test_quantile_interpolates_linearly(spark, monkeypatch, limit):
-    monkeypatch.setattr(thresholds, "SINGLE_TASK_QUANTILE_LIMIT", limit)
+def test_quantile_interpolates_linearly(spark):
     df = _scores(spark, range(1, 11))
     assert thresholds.quantile(df, "anomaly_score", 0.9) == pytest.approx(9.1)
     forest_scores = _scores(spark, [-0.9, -0.6, -0.5, -0.4])
     assert thresholds.quantile(forest_scores, "anomaly_score", 0.1) == pytest.approx(-0.81)
 
 
-def test_distributed_order_statistics_match_sorting(spark, monkeypatch):
-    monkeypatch.setattr(thresholds, "SINGLE_TASK_QUANTILE_LIMIT", 0)
+def test_distributed_order_statistics_match_sorting(spark):
     values = [((i * 7919) % 1013) / 7.0 for i in range(1013)] + [3.0] * 50
     df = _scores(spark, values).repartition(5)
     ordered = sorted(values)
@@ -97,8 +94,7 @@ def test_histogram_counts_sum_to_input(spark):
     assert len(rows) == 100 and sum(r.n for r in rows) == 500
 
 
-def test_order_statistics_with_a_value_shared_by_a_third_of_rows(spark, monkeypatch):
-    monkeypatch.setattr(thresholds, "SINGLE_TASK_QUANTILE_LIMIT", 0)
+def test_order_statistics_with_a_value_shared_by_a_third_of_rows(spark):
     values = [5.0] * 400 + [float(i) / 100 for i in range(800)]
     df = _scores(spark, values).repartition(4)
     ordered = sorted(values)
