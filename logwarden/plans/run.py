@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.operators import thresholds
+from logwarden.operators.forest import validate_contamination
 from logwarden.operators.materialize import materialize
 from logwarden.plans import detection
 from logwarden.session import configure
@@ -30,6 +31,11 @@ def read_log(spark: SparkSession, path: str, fmt: str) -> DataFrame:
 
 def run(spark: SparkSession, args: argparse.Namespace) -> detection.DetectionResult:
     configure(spark)
+    # fail on unusable settings before reading the log
+    if args.train is not None and args.detector == "forest":
+        validate_contamination(args.contamination)
+    if args.percentile is not None and not 0 <= args.percentile <= 100:
+        raise ValueError(f"percentile must be between 0 and 100, not {args.percentile}")
     if args.train is None:
         # fail on a missing model before reading the log
         stored = (

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import argparse
 import gzip
 from pathlib import Path
 
+import pytest
+
 from logwarden.plans import run
 from logwarden.sources import reports
 from logwarden.plans.detection import SCORED_COLUMNS
@@ -56,3 +59,10 @@ def test_autoencoder_run_with_percentile(spark, scratch_dir):
     scores = sorted(r.anomaly_score for r in rows)
     assert [r.ip for r in rows if r.is_anomaly] == [r.ip for r in rows if r.anomaly_score > scores[1]]
     assert reports.read_report(spark, f"{scratch_dir}/ip", result.scored.select(*SCORED_COLUMNS).schema).count() == 3
+
+
+@pytest.mark.parametrize("setting", [{"contamination": 0.9}, {"percentile": 101.0}])
+def test_bad_settings_fail_before_the_log_is_read(spark, setting):
+    given = {"train": "/no/log", "log": "/no/log", "detector": "forest", "contamination": 0.1, "percentile": None}
+    with pytest.raises(ValueError):
+        run.run(spark, argparse.Namespace(**(given | setting)))
