@@ -20,20 +20,23 @@ Training
 --------
 Mean squared error, Adam (learning rate 0.001, betas 0.9 and 0.999, epsilon
 1e-7), 30 epochs, batches of 16, shuffled, with about 10% of clients held out
-for validation by a hash of the key. Rows are split into shards of bounded size
-by key hash; each round, every shard runs local Adam epochs from the same
-starting weights, and the shards' weights and optimizer moments are averaged
-by row count on executors (federated averaging, McMahan et al., AISTATS
-2017). Each shard is packed once into one bounded row, so rounds run as a
-``mapInPandas`` over the packed shards with no shuffle. A single shard is
-ordinary minibatch training, all epochs in one task. Randomness comes from the
-seed, the round and the shard only.
+for validation by a hash of the key. Rows are dealt to a chosen number of shards
+by key hash, whatever the size of the log; each epoch is a round in which every
+shard trains from the same starting weights, and the shards' weights and
+optimizer moments are averaged by row count on executors (federated averaging,
+McMahan et al., AISTATS 2017). Shards are dealt and sorted once and kept by the
+executors, so rounds run as a ``mapInPandas`` without a shuffle of the rows. A task
+streams its shard in blocks and shuffles within each; as rows lie in hash order,
+blocks are random samples. Randomness comes from the seed, the round and the shard
+only. The number of shards shapes the network and is stored with it.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -41,7 +44,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logwarden.operators.materialize import materialize
 from logwarden.operators.profiles import MODEL_FEATURES
 
 SCALER_SCHEMA = T.StructType(
@@ -70,6 +72,13 @@ HISTORY_SCHEMA = T.StructType(
     ]
 )
 
+SETTINGS_SCHEMA = T.StructType(
+    [
+        T.StructField("n_shards", T.IntegerType(), False),
+        T.StructField("seed", T.LongType(), False),
+    ]
+)
+
 HIDDEN_WIDTHS = (64, 32)
 DROPOUT_RATE = 0.2
 LEARNING_RATE = 0.001
@@ -79,7 +88,9 @@ EPSILON = 1e-7
 EPOCHS = 30
 BATCH_SIZE = 16
 HOLDOUT_BUCKETS = 10  # one bucket in ten is held out for validation
-SHARD_ROWS = 200_000  # most training rows one task handles per round
+N_SHARDS = 4  # tasks that train side by side in each round
+BLOCK_ROWS = 1 << 16  # rows of a shard held and shuffled at a time
+PART_SIZE = 1024  # parameters averaged over all shards at a time
 
 
 # ---------------------------------------------------------------------------
@@ -317,80 +328,91 @@ class AdamState:
         return params - alpha * self.m / (np.sqrt(self.v) + EPSILON)
 
 
-def train_local(
-    net: Network,
-    adam: AdamState,
-    train_x: np.ndarray,
-    val_x: np.ndarray,
-    epochs: int,
-    rng: np.random.Generator,
-    batch_size: int = BATCH_SIZE,
-) -> tuple[Network, AdamState, list[tuple[float, int, float, int]]]:
-    """Run local epochs of minibatch Adam; per epoch report (loss sum, rows, val SSE, val cells)."""
+def train_block(
+    net: Network, adam: AdamState, x: np.ndarray, rng: np.random.Generator, batch_size: int = BATCH_SIZE
+) -> tuple[Network, float]:
+    """One pass of minibatch Adam over shuffled rows: the network and the sum of the rows' losses."""
     params = net.flat()
-    report = []
     keep = 1.0 - DROPOUT_RATE
     hidden = net.weights[0].shape[1]
-    for _ in range(epochs):
-        order = rng.permutation(train_x.shape[0])
-        loss_sum = 0.0
-        for start in range(0, len(order), batch_size):
-            batch = train_x[order[start : start + batch_size]]
-            mask = (rng.random((batch.shape[0], hidden)) < keep) / keep
-            loss, grad = loss_and_gradient(net, batch, mask)
-            loss_sum += loss * batch.shape[0]
-            params = adam.step(params, grad)
-            net = net.with_flat(params)
-        if val_x.shape[0]:
-            err = net.forward(val_x) - val_x
-            val_sse, val_cells = float(np.sum(err * err)), int(err.size)
-        else:
-            val_sse, val_cells = 0.0, 0
-        report.append((loss_sum, int(train_x.shape[0]), val_sse, val_cells))
-    return net, adam, report
+    order = rng.permutation(x.shape[0])
+    loss_sum = 0.0
+    for start in range(0, len(order), batch_size):
+        batch = x[order[start : start + batch_size]]
+        mask = (rng.random((batch.shape[0], hidden)) < keep) / keep
+        loss, grad = loss_and_gradient(net, batch, mask)
+        loss_sum += loss * batch.shape[0]
+        params = adam.step(params, grad)
+        net = net.with_flat(params)
+    return net, loss_sum
 
 
 ROUND_SCHEMA = T.StructType(
     [
+        T.StructField("part", T.IntegerType(), False),
         T.StructField("shard", T.IntegerType(), False),
         T.StructField("n_train", T.LongType(), False),
+        T.StructField("loss_sum", T.DoubleType(), False),
+        T.StructField("val_sse", T.DoubleType(), False),
+        T.StructField("val_cells", T.LongType(), False),
+        T.StructField("t", T.LongType(), False),
         T.StructField("params", T.ArrayType(T.DoubleType(), False), False),
         T.StructField("m", T.ArrayType(T.DoubleType(), False), False),
         T.StructField("v", T.ArrayType(T.DoubleType(), False), False),
-        T.StructField("t", T.LongType(), False),
-        T.StructField("loss_sums", T.ArrayType(T.DoubleType(), False), False),
-        T.StructField("val_sse", T.ArrayType(T.DoubleType(), False), False),
-        T.StructField("val_cells", T.ArrayType(T.LongType(), False), False),
     ]
 )
 
 
-def _round_function(net: Network, adam: AdamState, epochs: int, seed: int, round_no: int):
-    """A ``mapInPandas`` function training every packed shard it is given for one round."""
+def shard_blocks(batches: Iterator[pd.DataFrame], rows: int = BLOCK_ROWS) -> Iterator[tuple[int, bool, np.ndarray]]:
+    """``(shard, holdout, vectors)`` of at most ``rows`` consecutive rows with equal shard and flag.
+
+    The input is sorted by both. Where it is cut into batches does not change the blocks.
+    """
+    current, held, n = None, [], 0
+    for batch in batches:
+        for key, at in sorted(batch.groupby(["shard", "holdout"]).indices.items()):
+            if key != current and n:
+                yield int(current[0]), bool(current[1]), np.concatenate(held)
+                held, n = [], 0
+            current = key
+            part = np.stack(batch["scaled"].to_numpy()[at]).astype(np.float64)
+            while len(part):
+                held.append(part[: rows - n])
+                n += len(held[-1])
+                part = part[len(held[-1]) :]
+                if n == rows:
+                    yield int(current[0]), bool(current[1]), np.concatenate(held)
+                    held, n = [], 0
+    if n:
+        yield int(current[0]), bool(current[1]), np.concatenate(held)
+
+
+def _round_function(net: Network, adam: AdamState, seed: int, round_no: int):
+    """A ``mapInPandas`` function training every shard it is given for one epoch.
+
+    A shard's held-out rows come last and are scored with its trained network. The
+    result has one row per shard and part of the parameters.
+    """
 
     def run_shards(batches):
-        for pdf in batches:
-            out = []
-            for shard, holdout, flat in zip(pdf["shard"], pdf["holdout"], pdf["scaled"]):
-                holdout = np.asarray(holdout, dtype=bool)
-                x = np.asarray(flat, dtype=np.float64).reshape(len(holdout), -1)
-                rng = np.random.default_rng([seed & 0xFFFFFFFF, round_no, int(shard)])
-                local_adam = AdamState(adam.m.copy(), adam.v.copy(), adam.t)
-                trained, local_adam, report = train_local(net, local_adam, x[~holdout], x[holdout], epochs, rng)
-                out.append(
-                    {
-                        "shard": int(shard),
-                        "n_train": int((~holdout).sum()),
-                        "params": trained.flat(),
-                        "m": local_adam.m,
-                        "v": local_adam.v,
-                        "t": local_adam.t,
-                        "loss_sums": np.array([r[0] for r in report]),
-                        "val_sse": np.array([r[2] for r in report]),
-                        "val_cells": np.array([r[3] for r in report], dtype=np.int64),
-                    }
-                )
-            yield pd.DataFrame(out, columns=[f.name for f in ROUND_SCHEMA.fields])
+        for shard, blocks in groupby(shard_blocks(batches), key=lambda block: block[0]):
+            rng = np.random.default_rng([seed & 0xFFFFFFFF, round_no, shard])
+            local, local_adam = net, AdamState(adam.m.copy(), adam.v.copy(), adam.t)
+            n_train, loss_sum, val_sse, val_cells = 0, 0.0, 0.0, 0
+            for _, holdout, x in blocks:
+                if holdout:
+                    err = local.forward(x) - x
+                    val_sse += float(np.sum(err * err))
+                    val_cells += err.size
+                else:
+                    local, loss = train_block(local, local_adam, x, rng)
+                    loss_sum += loss
+                    n_train += len(x)
+            counts = (shard, n_train, loss_sum, val_sse, val_cells, local_adam.t)
+            vectors = (local.flat(), local_adam.m, local_adam.v)
+            parts = range(0, len(vectors[0]), PART_SIZE)
+            result = [(k, *counts, *(x[at : at + PART_SIZE] for x in vectors)) for k, at in enumerate(parts)]
+            yield pd.DataFrame(result, columns=ROUND_SCHEMA.names)
 
     return run_shards
 
@@ -400,15 +422,18 @@ class TrainingResult:
     network: Network
     history: list[tuple[int, float, float | None]]
     attempts: int
+    n_shards: int
+    seed: int
 
 
 class TrainingError(RuntimeError):
     """Raised when training yields no usable network."""
 
 
-def prepare_training_rows(scaled: DataFrame, n_rows: int, seed: int, key_col: str = "ip") -> DataFrame:
-    """Assign each row a shard, a holdout flag and a stable order, all from key hashes."""
-    n_shards = max(1, math.ceil(n_rows / SHARD_ROWS))
+def prepare_training_rows(scaled: DataFrame, n_shards: int, seed: int, key_col: str = "ip") -> DataFrame:
+    """Assign each row one of ``n_shards`` shards, a holdout flag and a stable order, all from key hashes."""
+    if n_shards < 1:
+        raise ValueError(f"training needs at least one shard, not {n_shards}")
     h = F.xxhash64(F.lit(seed), F.col(key_col))
     return scaled.select(
         key_col,
@@ -419,105 +444,68 @@ def prepare_training_rows(scaled: DataFrame, n_rows: int, seed: int, key_col: st
     )
 
 
-def pack_shards(rows: DataFrame, key_col: str = "ip") -> DataFrame:
-    """One row per shard: its holdout flags and scaled vectors (flattened) in a fixed
-    order. A shard holds about ``SHARD_ROWS`` rows, so each packed row is bounded;
-    training rounds then read the packed shards without any shuffle."""
-    ordered = F.array_sort(F.collect_list(F.struct("_order", key_col, "holdout", "scaled")))
-    return rows.groupBy("shard").agg(ordered.alias("r")).select(
-        "shard",
-        F.transform("r", lambda x: x["holdout"]).alias("holdout"),
-        F.flatten(F.transform("r", lambda x: x["scaled"])).alias("scaled"),
-    )
-
-
 def train(
     rows: DataFrame,
     d: int,
-    n_rows: int,
+    n_shards: int,
     seed: int = 42,
     epochs: int = EPOCHS,
     key_col: str = "ip",
     max_attempts: int = 3,
 ) -> TrainingResult:
-    """Train the autoencoder on prepared rows (see :func:`prepare_training_rows`).
+    """Train the autoencoder on rows prepared for ``n_shards`` (see :func:`prepare_training_rows`).
 
     A two-unit ReLU bottleneck can die at initialisation; when the trained network
     does not beat predicting all zeros on the training rows it is re-initialised
     from the next seed, up to ``max_attempts`` times. Fails when none of them does.
     """
-    n_shards = max(1, math.ceil(n_rows / SHARD_ROWS))
-    rounds, per_round = (1, epochs) if n_shards == 1 else (epochs, 1)
-    packed = materialize(pack_shards(rows, key_col), "autoencoder-shards")
-    for attempt in range(max_attempts):
-        attempt_seed = seed + 7919 * attempt
-        net = Network.initial(d, np.random.default_rng(attempt_seed))
-        adam = AdamState.zeros(net.flat().size)
-        history = []
-        for round_no in range(rounds):
-            fn = _round_function(net, adam, per_round, attempt_seed, round_no)
-            trained = packed.mapInPandas(fn, schema=ROUND_SCHEMA)
-            if n_shards == 1:
-                params, adam, losses = _single_shard(trained.collect(), per_round)
-            else:
-                params, adam, losses = _average_shards(materialize(trained, "autoencoder-round"), per_round)
-            net = net.with_flat(params)
-            for e, (loss, val) in enumerate(losses):
-                history.append((round_no * per_round + e + 1, loss, val))
-        if _beats_zero_prediction(rows, net):
-            return TrainingResult(net, history, attempt + 1)
+    dealt = rows.repartitionById(n_shards, F.col("shard")).sortWithinPartitions("shard", "holdout", "_order", key_col)
+    shards = dealt.select("shard", "holdout", "scaled").persist()
+    try:
+        for attempt in range(max_attempts):
+            attempt_seed = seed + 7919 * attempt
+            net = Network.initial(d, np.random.default_rng(attempt_seed))
+            adam = AdamState.zeros(net.flat().size)
+            history = []
+            for round_no in range(epochs):
+                fn = _round_function(net, adam, attempt_seed, round_no)
+                params, adam, loss, val_loss = _average_shards(shards.mapInPandas(fn, schema=ROUND_SCHEMA))
+                net = net.with_flat(params)
+                history.append((round_no + 1, loss, val_loss))
+            if _beats_zero_prediction(rows, net):
+                return TrainingResult(net, history, attempt + 1, n_shards, seed)
+    finally:
+        shards.unpersist()
     raise TrainingError(f"no network of {max_attempts} reconstructs the training rows better than all zeros")
 
 
-def _single_shard(rows, per_round: int):
-    """Parameters, moments and losses of a round trained as one shard (one model-sized row)."""
-    if len(rows) != 1 or not rows[0]["n_train"]:
-        raise ValueError("no training rows outside the holdout")
-    r = rows[0]
-    adam = AdamState(np.array(r["m"]), np.array(r["v"]), int(r["t"]))
-    losses = []
-    for e in range(per_round):
-        cells = r["val_cells"][e]
-        losses.append((float(r["loss_sums"][e]) / r["n_train"], float(r["val_sse"][e]) / cells if cells else None))
-    return np.array(r["params"]), adam, losses
+def _sum_shards(part: pd.DataFrame) -> pd.DataFrame:
+    """One row for a part of the parameters: counts summed, vectors summed times the shards' row counts.
+
+    Shards are summed in order, so equal input gives equal networks.
+    """
+    part = part.sort_values("shard")
+    total = part.iloc[:1].copy()
+    for name in ("n_train", "loss_sum", "val_sse", "val_cells"):
+        total[name] = part[name].sum()
+    total["t"] = part["t"].max()
+    for name in ("params", "m", "v"):
+        total[name] = [sum(n * x for n, x in zip(part["n_train"], part[name]))]
+    return total
 
 
-def _average_shards(shards: DataFrame, per_round: int):
+def _average_shards(trained: DataFrame) -> tuple[np.ndarray, AdamState, float, float | None]:
     """Row-count weighted mean of the shards' parameters and Adam moments, and the
-    round's per-epoch losses, aggregated on executors.
+    round's training and validation loss, aggregated on executors.
 
-    The driver receives one row per parameter (the model's size), never one
-    vector per shard.
+    The driver receives one set of parameters (the model's size), never one per shard.
     """
-    totals = shards.select(
-        F.sum("n_train").alias("n"),
-        F.max("t").alias("t"),
-        *[F.sum(F.col("loss_sums")[e]).alias(f"loss{e}") for e in range(per_round)],
-        *[F.sum(F.col("val_sse")[e]).alias(f"sse{e}") for e in range(per_round)],
-        *[F.sum(F.col("val_cells")[e]).alias(f"cells{e}") for e in range(per_round)],
-    ).collect()[0]
-    if not totals["n"]:
+    parts = sorted(trained.groupBy("part").applyInPandas(_sum_shards, ROUND_SCHEMA).collect(), key=lambda r: r["part"])
+    if not parts or not parts[0]["n_train"]:
         raise ValueError("no training rows outside the holdout")
-    weight = F.col("n_train").cast("double") / F.lit(float(totals["n"]))
-    per_position = (
-        shards.select(weight.alias("w"), F.posexplode(F.arrays_zip("params", "m", "v")).alias("pos", "z"))
-        .groupBy("pos")
-        .agg(
-            F.sum(F.col("w") * F.col("z.params")).alias("p"),
-            F.sum(F.col("w") * F.col("z.m")).alias("m"),
-            F.sum(F.col("w") * F.col("z.v")).alias("v"),
-        )
-        .orderBy("pos")
-        .collect()
-    )
-    params = np.array([r["p"] for r in per_position])
-    adam = AdamState(np.array([r["m"] for r in per_position]), np.array([r["v"] for r in per_position]), int(totals["t"]))
-    losses = []
-    for e in range(per_round):
-        cells = totals[f"cells{e}"]
-        val = float(totals[f"sse{e}"]) / cells if cells else None
-        losses.append((float(totals[f"loss{e}"]) / float(totals["n"]), val))
-    return params, adam, losses
+    n, cells = parts[0]["n_train"], parts[0]["val_cells"]
+    params, m, v = (np.concatenate([r[name] for r in parts]) / n for name in ("params", "m", "v"))
+    return params, AdamState(m, v, parts[0]["t"]), parts[0]["loss_sum"] / n, parts[0]["val_sse"] / cells if cells else None
 
 
 def _beats_zero_prediction(rows: DataFrame, net: Network) -> bool:

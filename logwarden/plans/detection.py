@@ -157,13 +157,13 @@ def flag_sigma(scored: DataFrame, cut: SigmaCut) -> DataFrame:
     return thresholds.flag_above(scored, cut.threshold, cut.varied).select(*SCORED_COLUMNS)
 
 
-def fit_autoencoder(prepared: PreparedLog, seed: int = 42, epochs: int = ae.EPOCHS):
-    """Fit the scaler and the network on a log's profiles."""
+def fit_autoencoder(prepared: PreparedLog, seed: int = 42, epochs: int = ae.EPOCHS, n_shards: int = ae.N_SHARDS):
+    """Fit the scaler and the network on a log's profiles, trained in ``n_shards`` tasks side by side."""
     features = with_features(prepared.profiles).select("ip", "features")
     scaler = ae.fit_scaler(features)
     scaled = features.select("ip", scaler.transform(F.col("features")).alias("scaled"))
-    rows = materialize(ae.prepare_training_rows(scaled, prepared.n_ips, seed), "autoencoder-training")
-    result = ae.train(rows, len(profiles.MODEL_FEATURES), prepared.n_ips, seed=seed, epochs=epochs)
+    rows = materialize(ae.prepare_training_rows(scaled, n_shards, seed), "autoencoder-training")
+    result = ae.train(rows, len(profiles.MODEL_FEATURES), n_shards, seed=seed, epochs=epochs)
     return scaler, result
 
 

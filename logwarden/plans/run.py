@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.operators import thresholds
+from logwarden.operators.autoencoder import N_SHARDS
 from logwarden.operators.forest import validate_contamination
 from logwarden.operators.materialize import materialize
 from logwarden.plans import detection
@@ -34,6 +35,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> detection.DetectionRes
     # fail on unusable settings before reading the log
     if args.train is not None and args.detector == "forest":
         validate_contamination(args.contamination)
+    if args.train is not None and args.detector == "autoencoder" and args.shards < 1:
+        raise ValueError(f"shards must be at least 1, not {args.shards}")
     if args.percentile is not None and not 0 <= args.percentile <= 100:
         raise ValueError(f"percentile must be between 0 and 100, not {args.percentile}")
     if args.train is None:
@@ -52,10 +55,10 @@ def run(spark: SparkSession, args: argparse.Namespace) -> detection.DetectionRes
             )
             models.save_forest(spark, stored, args.model_dir)
         else:
-            scaler, result = detection.fit_autoencoder(training, seed=args.seed)
+            scaler, result = detection.fit_autoencoder(training, seed=args.seed, n_shards=args.shards)
             stored = (result.network, scaler)
             models.save_autoencoder(spark, result.network, scaler, args.model_dir)
-            models.save_training_history(spark, result.history, args.model_dir)
+            models.save_training(spark, result, args.model_dir)
     if args.detector == "forest":
         scored = materialize(detection.forest_scores(prepared.profiles, stored), "forest-scores")
     else:
@@ -80,6 +83,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--detector", choices=["forest", "autoencoder"], default="forest")
     p.add_argument("--contamination", type=float, default=0.1)
     p.add_argument("--estimators", type=int, default=200)
+    p.add_argument("--shards", type=int, default=N_SHARDS, help="tasks that train the autoencoder side by side")
     p.add_argument("--sensitivity", type=float, default=3.0)
     p.add_argument("--percentile", type=float, default=None)
     p.add_argument("--seed", type=int, default=42)

@@ -12,7 +12,15 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from logwarden.operators.autoencoder import HISTORY_SCHEMA, LAYER_SCHEMA, SCALER_SCHEMA, Network, Scaler
+from logwarden.operators.autoencoder import (
+    HISTORY_SCHEMA,
+    LAYER_SCHEMA,
+    SCALER_SCHEMA,
+    SETTINGS_SCHEMA,
+    Network,
+    Scaler,
+    TrainingResult,
+)
 from logwarden.operators.forest import META_SCHEMA, NODE_SCHEMA, ForestModel
 
 FOREST_NODES = "forest_nodes"
@@ -20,6 +28,7 @@ FOREST_META = "forest_meta"
 SCALER = "scaler"
 LAYERS = "layers"
 HISTORY = "training_history"
+SETTINGS = "training_settings"
 
 
 class ModelNotFoundError(FileNotFoundError):
@@ -78,9 +87,14 @@ def save_autoencoder(spark: SparkSession, network: Network, scaler: Scaler, fold
     save_autoencoder_tables(network.table(spark), scaler.table(spark), folder)
 
 
-def save_training_history(spark: SparkSession, history: list[tuple], folder: str) -> None:
-    """Store training and validation loss per epoch beside the network they belong to."""
-    _write(spark.createDataFrame(history, HISTORY_SCHEMA), folder, HISTORY)
+def save_training(spark: SparkSession, result: TrainingResult, folder: str) -> None:
+    """Store the losses per epoch and the settings of a training beside the network it made."""
+    _write(spark.createDataFrame(result.history, HISTORY_SCHEMA), folder, HISTORY)
+    _write(spark.createDataFrame([(result.n_shards, result.seed)], SETTINGS_SCHEMA), folder, SETTINGS)
+
+
+def load_training_settings(spark: SparkSession, folder: str) -> DataFrame:
+    return _read(spark, folder, SETTINGS, SETTINGS_SCHEMA)
 
 
 def load_training_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -121,15 +122,33 @@ def test_autoencoder_round_trip(spark, medium_dir, scratch_dir):
         models.load_autoencoder(spark, f"{scratch_dir}/missing")
 
 
-def test_several_shards_train_by_averaging(spark, medium_dir, monkeypatch):
-    monkeypatch.setattr(ae, "SHARD_ROWS", 60)
+def test_several_shards_train_by_averaging(spark, medium_dir):
     prepared = saved_models.prepared_access_log(spark, medium_dir, keep_requests=False)
-    scaler, result = detection.fit_autoencoder(prepared, seed=42, epochs=4)
+    scaler, result = detection.fit_autoencoder(prepared, seed=42, epochs=4, n_shards=7)
     assert [h[0] for h in result.history] == [1, 2, 3, 4]
     assert all(np.isfinite(result.network.flat()))
     assert all(np.isfinite(h[1]) for h in result.history)
 
 
+def test_shards_are_a_setting_stored_with_the_model(spark, medium_dir, scratch_dir):
+    prepared = saved_models.prepared_access_log(spark, medium_dir, keep_requests=False)
+    _, result = training.train_and_store_autoencoder(spark, prepared, scratch_dir)
+    assert result.n_shards == ae.N_SHARDS > 1
+    assert [tuple(r) for r in models.load_training_settings(spark, scratch_dir).collect()] == [(ae.N_SHARDS, 42)]
+    assert models.load_training_history(spark, scratch_dir).count() == ae.EPOCHS
+
+
+def test_blocks_of_a_shard_do_not_depend_on_batches():
+    rows = pd.DataFrame({"shard": [0] * 7 + [2] * 4, "holdout": [False] * 5 + [True] * 2 + [False] * 4})
+    rows["scaled"] = [np.array([float(i)]) for i in range(11)]
+    for size in (1, 3, 11):
+        batches = (rows[at : at + size] for at in range(0, 11, size))
+        got = [(shard, holdout, x.ravel().tolist()) for shard, holdout, x in ae.shard_blocks(batches, rows=3)]
+        assert got == [
+            (0, False, [0, 1, 2]), (0, False, [3, 4]), (0, True, [5, 6]), (2, False, [7, 8, 9]), (2, False, [10])
+        ]
+
+
 def test_training_fails_when_no_network_beats_all_zeros(spark, monkeypatch):
     monkeypatch.setattr(ae, "_beats_zero_prediction", lambda rows, net: False)
     scaled = spark.createDataFrame([(f"c{i}", [float(i % 3), 1.0]) for i in range(40)], "ip string, scaled array<double>")
