@@ -3,15 +3,22 @@
 Card and account numbers, phone and social security numbers, dates, IPv4 and e-mail
 addresses and secret tokens are found by pattern and validated. Each value is then permuted within
 the set of values of its format by a keyed Feistel network: digits stay digits, a
-valid card number stays valid, a date stays a date. The permutation depends on the key
+valid card number or IBAN stays valid, a date stays a date. The permutation depends on the key
 and the format alone, so equal values get equal pseudonyms in every document and can
 still be linked, while nobody without the key can go back.
+
+Dates are found in digits, year first (1987-03-15) or last (15.03.1987, 3/15/87). Phone
+numbers are found with a country code and in the national forms of North America, Britain,
+France, Germany and Spain. Ten digits in a row that start with neither 0 nor a country
+code stay, since they cannot be told from a count.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from array import array
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from datetime import date
 from functools import lru_cache
@@ -26,16 +33,38 @@ _ROUNDS = 8
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
+#: Countries by the length of their IBANs.
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(
+    rf"(?:{countries})\d\d(?:[ ]?[A-Z0-9]{{4}}){{{length // 4 - 1}}}" + (rf"[ ]?[A-Z0-9]{{{length % 4}}}" if length % 4 else "")
+    for length, countries in _IBAN_COUNTRIES.items()
+)
+#: Year last; fields of one digit go with a short year only between slashes.
+_DATE = "|".join(
+    [rf"\d\d?{mark}\d\d?{mark}(?:19|20)\d\d|\d\d{mark}\d\d{mark}\d\d" for mark in (r"\.", "/", "-")] + [r"\d\d?/\d\d?/\d\d"]
+)
+#: National phone numbers: a trunk zero and an area; North American; Spanish.
+_NATIONAL = r"""\(?0[1-9]\d{0,4}\)?[ ]?[/.-]?[ ]?(?:\d{5,8}|\d{3,4}[ .-]\d{3,5}|\d\d(?:[ .-]\d\d){2,3})
+    |(?:\([2-9]\d\d\)[ ]?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}
+    |[67]\d{8}|[6-9]\d\d[ -]\d{3}[ -]\d{3}|[6-9]\d\d(?:[ -]\d\d){3}|[89]\d[ -]\d{3}[ -]\d\d[ -]\d\d"""
 #: Every value below has a digit or an ``@``; lines without either are not searched.
 _HINT = re.compile("[0-9@]")
 PATTERN = re.compile(
     r"""(?<![A-Za-z0-9._%+-])(?P<email>[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})
     |(?<![\d.])(?P<ip>\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})(?![\d]|\.\d)
     |(?<![\w-])(?P<secret>[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![\w-])
+    |(?<!\w)(?=[A-Z]{2}\d\d)(?P<iban>""" + _IBAN + r""")(?!\w)
     |(?<![\d-])(?P<iso_date>(?:19|20)\d\d-\d\d-\d\d)(?![\d-])
+    |(?<![\w./-])(?P<date>""" + _DATE + r""")(?![\w/-]|\.\d)
     |(?<![\d-])(?P<social>\d{3}-\d{2}-\d{4})(?![\d-])
     |(?<![\w+])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\)[ ]?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\d)
-    |(?<!\d)(?P<number>\d(?:[ -]?\d){12,18})(?!\d)""",
+    |(?<!\d)(?P<number>\d(?:[ -]?\d){12,18})(?!\d)
+    |(?:(?<![\w.,+/-])|(?<=\b1[ .-]))(?P<national>""" + _NATIONAL + r""")(?!\w|[ .,-]\d{3}(?!\d))""",
     re.VERBOSE,
 )
 
@@ -80,6 +109,27 @@ def _luhn_remainder(digits: str) -> int:
     return sum(d - 9 * (d > 9) for d in doubled) % 10
 
 
+@lru_cache(maxsize=None)
+def _days(month_first: bool, late: bool, widths: tuple[int, int, int]) -> array:
+    """Ordinals of the dates that can be written in fields of these widths.
+
+    Only those after the 12th of a month if ``late``, otherwise only the others, which are
+    dates whether the day or the month is read first.
+    """
+    first = _FIRST_DAY if widths[2] == 4 else date(2000, 1, 1).toordinal()
+    found = array("i")
+    for ordinal in range(first, _LAST_DAY + 1):
+        day = date.fromordinal(ordinal)
+        fields = (day.month, day.day) if month_first else (day.day, day.month)
+        if (day.day > 12) == late and all(value < 10**width for value, width in zip(fields, widths)):
+            found.append(ordinal)
+    return found
+
+
+def _iban_remainder(text: str) -> int:
+    return int("".join(str(int(c, 36)) for c in text[4:] + text[:4])) % 97
+
+
 def _into_digits(text: str, digits: str) -> str:
     """``text`` with its digits replaced in turn, separators kept."""
     new = iter(digits)
@@ -113,18 +163,17 @@ class Pseudonymizer:
         check = (_luhn_remainder(digits) - _luhn_remainder(body + "0")) % 10
         return _into_digits(text, body + str(check))
 
-    def _email(self, text: str) -> str:
-        """Letters and digits of the name before the ``@`` are permuted as one mixed-radix number."""
-        name, at, host = text.partition("@")
+    def _characters(self, kind: str, text: str) -> str:
+        """Letters and digits of ``text`` are permuted as one mixed-radix number."""
         value, size = 0, 1
-        for c in name:
+        for c in text:
             radix = 10 if c.isdigit() else 26 if c.isalpha() else 1
             value = value * radix + (int(c) if c.isdigit() else _LETTERS.index(c.lower()) if c.isalpha() else 0)
             size *= radix
-        shape = re.sub("[A-Za-z]", "a", re.sub("[0-9]", "0", name))
-        value = self._permute(f"email {shape}", value, size)
+        shape = re.sub("[A-Za-z]", "a", re.sub("[0-9]", "0", text))
+        value = self._permute(f"{kind} {shape}", value, size)
         made = []
-        for c in reversed(name):
+        for c in reversed(text):
             if c.isdigit():
                 value, digit = divmod(value, 10)
                 made.append(str(digit))
@@ -133,7 +182,31 @@ class Pseudonymizer:
                 made.append(_LETTERS[letter].upper() if c.isupper() else _LETTERS[letter])
             else:
                 made.append(c)
-        return "".join(reversed(made)) + at + host
+        return "".join(reversed(made))
+
+    def _email(self, text: str) -> str:
+        name, at, host = text.partition("@")
+        return self._characters("email", name) + at + host
+
+    def _iban(self, text: str) -> str | None:
+        """Keeps the country and the remainder that the check digits make: a valid IBAN stays valid."""
+        plain = text.replace(" ", "")
+        remainder, check = _iban_remainder(plain), plain[2:4]
+        if remainder != 1 and sum(c.isdigit() for c in plain) < 13:
+            return None
+        body = self._characters(f"iban {plain[:2]}", plain[4:])
+        if 2 <= int(check) <= 98:
+            check = f"{(remainder - _iban_remainder(plain[:2] + '00' + body) - 2) % 97 + 2:02d}"
+        new = iter(plain[:2] + check + body)
+        return "".join(c if c == " " else next(new) for c in text)
+
+    def _national(self, text: str) -> str | None:
+        """Keeps the digits that mark the form: a trunk zero and the digit after it, or the first digit."""
+        digits = "".join(c for c in text if c.isdigit())
+        if len(digits) < 9:
+            return None
+        kept = 2 if digits[0] == "0" else 1
+        return _into_digits(text, digits[:kept] + self._digits(f"national {digits[:kept]}", digits[kept:]))
 
     def _ip(self, text: str) -> str | None:
         parts = [int(p) for p in text.split(".")]
@@ -156,6 +229,24 @@ class Pseudonymizer:
         size = _LAST_DAY - _FIRST_DAY + 1
         return date.fromordinal(_FIRST_DAY + self._permute("date", day - _FIRST_DAY, size)).isoformat()
 
+    def _date(self, text: str) -> str | None:
+        """Day, month and year in either order of the first two; a date that allows both still does."""
+        fields = re.split("[./-]", text)
+        first, second, year = map(int, fields)
+        month_first = second > 12
+        day, month = (second, first) if month_first else (first, second)
+        widths = tuple(map(len, fields))
+        try:
+            ordinal = date(year if widths[2] == 4 else 2000 + year, month, day).toordinal()
+        except ValueError:
+            return None
+        days = _days(month_first, day > 12, widths)
+        place = self._permute(f"date {month_first} {day > 12} {widths}", bisect_left(days, ordinal), len(days))
+        made = date.fromordinal(days[place])
+        values = (made.month, made.day) if month_first else (made.day, made.month)
+        texts = [str(v).zfill(w) for v, w in zip((*values, made.year % 10 ** widths[2]), widths)]
+        return _into_digits(text, "".join(texts))
+
     def _replace(self, kind: str, text: str) -> str | None:
         """The pseudonym of a value, or None if it is not valid for its kind."""
         if kind in ("phone", "social"):
@@ -166,6 +257,9 @@ class Pseudonymizer:
             "secret": self._secret,
             "iso_date": self._iso_date,
             "number": self._number,
+            "iban": self._iban,
+            "date": self._date,
+            "national": self._national,
         }
         return make[kind](text)
 
