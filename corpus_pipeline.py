@@ -8,6 +8,7 @@ stages but the last return documents with their columns unchanged.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logwarden.llm import decontamination, language, near_duplicates, pseudonyms, queries
 from logwarden.operators.materialize import materialize
@@ -26,9 +27,13 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, tables: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    return _without(docs, groups.where("doc_id != component_id"), "near-duplicate-documents")
+    """Keep one row of each group of near duplicates, one with the smallest id.
+
+    Ids may repeat or be missing, so the rows are numbered and written before they are compared.
+    """
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    surplus = materialize(near_duplicates.surplus_rows(numbered, "_row"), "near-duplicate-documents")
+    return numbered.join(surplus, "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -52,14 +52,14 @@ def simhash(text: str | None, shingle_words: int = 3) -> int:
     return int(np.packbits(majority, bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (long) of every row of ``docs``."""
+def fingerprints(docs: DataFrame, shingle_words: int = 3, *others: str) -> DataFrame:
+    """``doc_id``, the columns ``others`` and ``fingerprint`` (long) of every row of ``docs``."""
 
     @F.pandas_udf("long")
     def fingerprint(texts: pd.Series) -> pd.Series:
         return pd.Series([simhash(t, shingle_words) for t in texts], dtype="int64")
 
-    return in_small_batches(docs).select("doc_id", fingerprint("text").alias("fingerprint"))
+    return in_small_batches(docs).select("doc_id", *others, fingerprint("text").alias("fingerprint"))
 
 
 def _vantage_points(levels: int) -> list[int]:
@@ -143,6 +143,28 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 3) -> DataFrame:
     return dealt.groupBy("leaf", "x", "y").applyInPandas(link, "a long, b long")
 
 
+def _with_components(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """``distinct``, a written table of fingerprints, with the ``component`` that each belongs to."""
+    components = connected_components(link_fingerprints(distinct.select("fingerprint"), max_distance))
+    return distinct.join(components, F.col("fingerprint") == F.col("node"), "left").select(
+        *distinct.columns, F.coalesce("component", "fingerprint").alias("component")
+    )
+
+
+def surplus_rows(docs: DataFrame, row_col: str, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+    """The rows to drop so that one of each group of near duplicates stays.
+
+    ``row_col`` tells the rows of ``docs`` apart, a written table; the result has this column
+    alone. The row with the smallest ``doc_id`` stays, and of several the one with the
+    smallest ``row_col``. Rows without a ``doc_id`` come last.
+    """
+    prints = materialize(fingerprints(docs, shingle_words, row_col), "document-fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row_col)
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(order).alias("first")), "fingerprints")
+    kept = _with_components(distinct, max_distance).groupBy("component").agg(F.min("first").alias("first"))
+    return prints.select(row_col).join(kept.select(f"first.{row_col}"), row_col, "left_anti")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Fingerprint and near-duplicate group of every document.
 
@@ -154,10 +176,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     prints = materialize(fingerprints(docs, shingle_words), "document-fingerprints")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprints")
-    components = connected_components(link_fingerprints(distinct, max_distance))
-    grouped = distinct.join(components, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
-    )
+    grouped = _with_components(distinct, max_distance)
     names = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = materialize(grouped.join(names, "component").select("fingerprint", "component_id"), "fingerprint-groups")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
