@@ -65,11 +65,18 @@ def find_leaks(
     Reads ``doc_id`` and ``text`` of ``docs``, ``item_id`` and ``text`` of ``benchmark``.
     Returns ``doc_id``, ``item_id``, ``n_shingles`` (distinct in the item), ``n_found``
     and ``containment``. Case and punctuation are ignored. Texts without words, null
-    ones included, match nothing; an item shorter than a shingle matches only documents
-    with the same few words. Rows repeating a ``doc_id`` or ``item_id`` count as one
+    ones included, match nothing. An item shorter than a shingle is one shingle of its own
+    length, so documents are also searched for runs of each such length. Rows repeating a ``doc_id`` or ``item_id`` count as one
     document or item with all their shingles. Either table may be empty.
     """
     items = benchmark.select("item_id", _words("text").alias("words"))
+    n_words = F.size("words")
+    short = items.where((n_words > 0) & (n_words < shingle_words)).select(n_words.alias("n")).distinct().collect()
+    lengths = [shingle_words, *sorted(r["n"] for r in short)]
+
+    def document_shingles(make) -> Column:
+        return F.concat(*[_each_shingle("words", n, make) for n in lengths])
+
     item_shingles = materialize(
         items.select("item_id", F.inline(_each_shingle("words", shingle_words, _text_and_hash))).distinct(),
         "benchmark-shingles",
@@ -83,13 +90,13 @@ def find_leaks(
         "benchmark-minima",
     )
     split = docs.select("doc_id", _words("text").alias("words"))
-    hashed = split.select("doc_id", F.explode(_each_shingle("words", shingle_words, _hash)).alias("hash"))
+    hashed = split.select("doc_id", F.explode(document_shingles(_hash)).alias("hash"))
     candidates = materialize(hashed.join(minima, "hash").select("doc_id", "item_id").distinct(), "leak-candidates")
 
     suspects = docs.select("doc_id", "text").join(candidates.select("doc_id").distinct(), "doc_id")
     found = (
         suspects.select("doc_id", _words("text").alias("words"))
-        .select("doc_id", F.explode(F.array_distinct(_each_shingle("words", shingle_words, _text))).alias("shingle"))
+        .select("doc_id", F.explode(F.array_distinct(document_shingles(_text))).alias("shingle"))
         .join(item_shingles, "shingle")
         .groupBy("doc_id", "item_id")
         .agg(F.count_distinct("shingle").alias("n_found"))
