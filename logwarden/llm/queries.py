@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from logwarden.llm import (
     decontamination,
+    infilling,
     language,
     near_duplicates,
     neighbours,
@@ -127,3 +128,17 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of every document without passages that start earlier in the corpus."""
     cleaned = passages.remove_repeated_passages(read_table(spark, tables, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text"), 256).alias("kept_sha256"))
+
+
+def infilling_examples(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document rearranged for fill-in-middle training, with digests of the new and the restored text."""
+    made = infilling.restore(infilling.rearrange(read_table(spark, tables, "documents")))
+    return made.select(
+        "doc_id",
+        F.col("n_lines").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("arranged", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"),
+    )
