@@ -21,6 +21,7 @@ from logwarden.llm import (
     packing,
     passages,
     pseudonyms,
+    set_similarity,
     token_counts,
     toxicity,
     warc,
@@ -142,3 +143,8 @@ def infilling_examples(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2("arranged", 256).alias("output_sha256"),
         F.sha2("restored", 256).alias("restored_sha256"),
     )
+
+
+def similar_documents_by_shingles(spark: SparkSession, tables: str) -> DataFrame:
+    """Shingles and group of similar documents of every document."""
+    return set_similarity.similar_documents(read_table(spark, tables, "documents"))
