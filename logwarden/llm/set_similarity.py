@@ -4,8 +4,8 @@ Similar sets share one of their rarest shingles, so every set is entered under t
 index, and only sets that meet in a list of the index are candidates. Most work in such a join goes into
 lists of sets that resemble each other. It is skipped in two ways:
 
-* Of each list, first only one member, its leader, is compared with the others. What is known
-  about the leader then answers for the sets similar to it: the shingles that two sets have in common with the
+* Of each list, first one member, its leader, is compared with the others, then a few more are. What is known
+  about the leader answers for the sets similar to it: the shingles that two sets have in common with the
   leader bound those that they share, from below and from above. Only pairs that these
   bounds leave open are compared themselves, and none that are linked through others already.
 * A list is kept in blocks of sets of similar size that hold the shingle at a similar position.
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwarden.llm.batches import in_small_batches
@@ -34,6 +34,8 @@ _GROUP_BITS = 18
 _LOWER_BITS = np.uint64(64 - _GROUP_BITS)
 #: Sets of a block; longer lists have more blocks.
 BLOCK_SETS = 512
+#: Members of a list that are compared with all others before the rest are compared with each other.
+LEADERS = 16
 _POSITION_STEPS = 4
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -105,6 +107,12 @@ def _common_enough(n: Column, other: Column, percent: int) -> Column:
     return F.ceil((n + other) * percent / (100 + percent) - 1e-9)
 
 
+def _may_link(one: str, other: str, percent: int) -> Column:
+    """Whether sets that meet in a list may be linked if the list's shingle is the rarest that they share."""
+    one_left, other_left = (F.col(f"{side}.n") - F.col(f"{side}.position") for side in (one, other))
+    return F.least(one_left, other_left) >= _common_enough(F.col(f"{one}.n"), F.col(f"{other}.n"), percent)
+
+
 def _index(shingled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The lists of the index that hold several sets: ``token``, ``leader``, ``id``, ``n`` and ``position``.
 
@@ -165,7 +173,7 @@ def _open_pairs(lists: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets of different groups that may be linked, judged by what is known of their lists' leaders.
 
     ``lists`` holds ``token``, ``id``, ``n``, ``position``, ``group`` and the shingles in ``common`` with
-    the leader, which has ``leader_n``. Returns ``a``, ``b`` and ``sure``, whether the bounds alone link them.
+    the leader, which has ``leader_n`` (null if they were not compared). Returns ``a``, ``b`` and ``sure``, whether the bounds alone link them.
     """
     size_step = F.floor(F.log("n") / -math.log(percent / 100) + 1e-9)
     place = F.floor(_POSITION_STEPS * F.col("position") * 100 / (F.col("n") * (100 - percent) + 100))
@@ -191,13 +199,13 @@ def _open_pairs(lists: DataFrame, percent: int) -> DataFrame:
 
     x, y = dealt.join(cells, ["token", "block"]).alias("x"), dealt.alias("y")
     enough = _common_enough(F.col("x.n"), F.col("y.n"), percent)
-    with_leader = F.least("x.common", "y.common")
+    # null, and so of no use, if one of them was not compared with the leader
+    with_leader = F.when(F.col("x.common").isNotNull() & F.col("y.common").isNotNull(), F.least("x.common", "y.common"))
     without = F.least(F.col("x.n") - F.col("x.common"), F.col("y.n") - F.col("y.common"))
     meet = (F.col("x.token") == F.col("y.token")) & (F.col("x.partner") == F.col("y.block"))
     meet &= (F.col("x.group") != F.col("y.group")) & ((F.col("x.block") < F.col("x.partner")) | (F.col("x.id") < F.col("y.id")))
-    meet &= F.least(F.col("x.n") - F.col("x.position"), F.col("y.n") - F.col("y.position")) >= enough
-    meet &= with_leader + without >= enough
-    sure = F.col("x.common") + F.col("y.common") - F.col("x.leader_n") >= enough
+    meet &= _may_link("x", "y", percent) & F.coalesce(with_leader + without >= enough, F.lit(True))
+    sure = F.coalesce(F.col("x.common") + F.col("y.common") - F.col("x.leader_n") >= enough, F.lit(False))
     ends = [F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")]
     return x.join(y, meet).select(*ends, sure.alias("sure")).groupBy("a", "b").agg(F.max("sure").alias("sure"))
 
@@ -209,25 +217,40 @@ def _labels(sets: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(labelled.select("id", F.coalesce("component", "id").alias("group")), "set-groups")
 
 
+def _pairs_with_leaders(lists: DataFrame, leaders: int, percent: int) -> DataFrame:
+    """Pairs ``a`` and ``b`` of the first ``leaders`` members of every list and its others, unless in one group already."""
+    first = Window.partitionBy("token").orderBy("id")
+    x = lists.withColumn("place", F.row_number().over(first)).where(F.col("place") <= leaders).alias("x")
+    y = lists.alias("y")
+    meet = (F.col("x.token") == F.col("y.token")) & (F.col("x.group") != F.col("y.group")) & _may_link("x", "y", percent)
+    return x.join(y, meet).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
+def _still_mixed(lists: DataFrame, labels: DataFrame) -> DataFrame:
+    """``lists`` with the ``group`` of every set, without those whose members are all in one."""
+    labelled = materialize(lists.drop("group").join(labels, "id"), "labelled-lists")
+    mixed = labelled.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return materialize(labelled.join(mixed.select("token"), "token", "left_semi"), "mixed-lists")
+
+
 def _group_sets(shingled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     lists = _index(shingled, sets, percent)
-    led = lists.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    compared = _compare(led, shingled)
+    compared = _compare(_pairs_with_leaders(lists.withColumn("group", F.col("id")), 1, percent), shingled)
     links = _linked(compared, percent)
+    lists = _still_mixed(lists, _labels(sets, links))
+
+    further = _compare(_pairs_with_leaders(lists, LEADERS, percent), shingled)
+    links = links.union(_linked(further, percent))
     labels = _labels(sets, links)
+    # all pairs with these leaders are settled
+    led = F.row_number().over(Window.partitionBy("token").orderBy("id"))
+    lists = _still_mixed(lists.withColumn("place", led).where(F.col("place") > LEADERS).drop("place"), labels)
 
-    # pairs with a leader are settled; lists whose other members are in one group have nothing to add
     known = compared.select(F.col("a").alias("leader"), F.col("b").alias("id"), F.col("n_a").alias("leader_n"), "common")
-    others = materialize(lists.join(known, ["leader", "id"]).join(labels, "id"), "led-lists")
-    mixed = others.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    pairs = materialize(_open_pairs(others.join(mixed.select("token"), "token", "left_semi"), percent), "open-pairs")
-    further = pairs.where("sure").select("a", "b").union(
-        _linked(_compare(pairs.where("not sure").select("a", "b"), shingled), percent)
-    )
-    further = materialize(further, "further-links")
-    if further.isEmpty():
-        return labels
-    return _labels(sets, links.union(further))
+    pairs = materialize(_open_pairs(lists.join(known, ["leader", "id"], "left"), percent), "open-pairs")
+    rest = _linked(_compare(pairs.where("not sure").select("a", "b"), shingled), percent)
+    rest = materialize(pairs.where("sure").select("a", "b").union(rest), "last-links")
+    return labels if rest.isEmpty() else _labels(sets, links.union(rest))
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

@@ -34,9 +34,10 @@ def _shingles(text: str | None, size: int) -> frozenset:
     return frozenset(tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))) if words else frozenset()
 
 
-@pytest.mark.parametrize("seed, block_sets, percent", [(1, 512, 80), (2, 4, 80), (3, 16, 60)])
-def test_groups_equal_all_pairs(spark, monkeypatch, seed, block_sets, percent):
+@pytest.mark.parametrize("seed, block_sets, leaders, percent", [(1, 512, 16, 80), (2, 4, 1, 80), (3, 16, 2, 60)])
+def test_groups_equal_all_pairs(spark, monkeypatch, seed, block_sets, leaders, percent):
     monkeypatch.setattr(set_similarity, "BLOCK_SETS", block_sets)
+    monkeypatch.setattr(set_similarity, "LEADERS", leaders)
     rows = [(3 * i, t, 1, "mine") for i, t in enumerate(_texts(seed))]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n int, component_id string")
     sets = {i: _shingles(t, 5) for i, t, *_ in rows}
