@@ -27,11 +27,14 @@ from pyspark.sql import functions as F
 
 from logwarden.llm.batches import in_small_batches
 from logwarden.llm.components import connected_components
-from logwarden.operators.materialize import materialize
+from logwarden.operators.materialize import materialize, temporary_tables
 
-#: Shingles are counted in this many groups by their upper bits, to order them by rarity.
+#: Bytes of a shingle's hash. Two sets of ``n`` and ``m`` shingles seem to share one more than they do with a chance of
+#: ``n * m / 2**48``, one in a million for texts of 17,000 words.
+_HASH_BYTES = 6
+#: Shingles are counted in groups by the upper bits of their hashes, to order them by rarity.
 _GROUP_BITS = 18
-_LOWER_BITS = np.uint64(64 - _GROUP_BITS)
+_LOWER_BITS = np.uint64(8 * _HASH_BYTES - _GROUP_BITS)
 #: Sets of a block; longer lists have more blocks.
 BLOCK_SETS = 512
 #: Members of a list that are compared with all others before the rest are compared with each other.
@@ -41,7 +44,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def shingle_set(text: str | None, shingle_words: int = 5) -> np.ndarray:
-    """The distinct word shingles of a text as sorted 64-bit hashes.
+    """The distinct word shingles of a text as sorted 48-bit hashes.
 
     Words are runs of characters other than ASCII white space, with A-Z lower-cased. A text with
     fewer words than a shingle has one, all its words; a text without words has none.
@@ -57,7 +60,17 @@ def shingle_set(text: str | None, shingle_words: int = 5) -> np.ndarray:
     for k in range(size):
         total = total * _MULTIPLIER + hashes[k : k + len(total)]
     total ^= total >> np.uint64(32)
-    return np.unique(total * _MULTIPLIER)
+    return np.unique(total * _MULTIPLIER >> np.uint64(64 - 8 * _HASH_BYTES))
+
+
+def _to_bytes(held: np.ndarray) -> bytes:
+    return held.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES].tobytes()
+
+
+def _from_bytes(content: bytes) -> np.ndarray:
+    padded = np.zeros((len(content) // _HASH_BYTES, 8), dtype=np.uint8)
+    padded[:, :_HASH_BYTES] = np.frombuffer(content, dtype=np.uint8).reshape(-1, _HASH_BYTES)
+    return padded.view("<u8").ravel()
 
 
 def _shingled(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -70,7 +83,7 @@ def _shingled(docs: DataFrame, shingle_words: int) -> DataFrame:
         rows = []
         for text in texts:
             held = shingle_set(text, shingle_words)
-            content = held.tobytes()
+            content = _to_bytes(held)
             rows.append((len(held), *np.frombuffer(xxh3_128_digest(content), dtype="<i8").tolist(), content))
         return pd.DataFrame(rows, columns=["n", "h1", "h2", "shingles"])
 
@@ -88,7 +101,7 @@ def _rarity(shingled: DataFrame) -> np.ndarray:
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(1 << _GROUP_BITS, dtype=np.int64)
         for batch in batches:
-            held = np.frombuffer(b"".join(batch["shingles"]), dtype=np.uint64)
+            held = _from_bytes(b"".join(batch["shingles"]))
             counts += np.bincount((held >> _LOWER_BITS).astype(np.int64), minlength=len(counts))
         used = np.flatnonzero(counts)
         yield pd.DataFrame({"shingle_group": used, "n": counts[used]})
@@ -125,7 +138,7 @@ def _index(shingled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def rarest(contents: pd.Series) -> pd.Series:
         chosen = []
         for content in contents:
-            held = np.frombuffer(content, dtype=np.uint64)
+            held = _from_bytes(content)
             # the rank takes the place of the group's number, so that tokens sort by rarity
             tokens = ranks[held >> _LOWER_BITS] << _LOWER_BITS | held & np.uint64((1 << int(_LOWER_BITS)) - 1)
             n = len(tokens) - -(-percent * len(tokens) // 100) + 1
@@ -133,35 +146,30 @@ def _index(shingled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return pd.Series(chosen, dtype="object")
 
     entered = shingled.where("n > 0").select(F.col("row").alias("id"), "n", rarest("shingles").alias("tokens"))
-    entered = materialize(entered.join(sets.select("id"), "id", "left_semi"), "index-entries")
-    shared = (
-        entered.select("id", F.explode("tokens").alias("token"))
-        .groupBy("token")
-        .agg(F.min("id").alias("leader"), F.max("id").alias("last"))
-        .where("leader < last")
-        .drop("last")
-    )
-    shared = materialize(shared, "index-tokens")
-    entries = entered.select("id", "n", F.posexplode("tokens").alias("position", "token"))
-    return materialize(entries.join(shared, "token"), "index-lists")
+    with temporary_tables(shingled.sparkSession) as keep:
+        entered = keep(entered.join(sets.select("id"), "id", "left_semi"), "index-entries")
+        ends = entered.select("id", F.explode("tokens").alias("token")).groupBy("token")
+        shared = ends.agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last").drop("last")
+        entries = entered.select("id", "n", F.posexplode("tokens").alias("position", "token"))
+        return materialize(entries.join(keep(shared, "index-tokens"), "token"), "index-lists")
 
 
 def _compare(pairs: DataFrame, shingled: DataFrame) -> DataFrame:
     """``pairs`` of sets ``a`` and ``b`` with the number of shingles they have in ``common``, as a written table."""
-    pairs = materialize(pairs, "compared-pairs")
-    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared-ids")
-    contents = shingled.select(F.col("row").alias("id"), "n", "shingles").join(wanted, "id", "left_semi")
-    contents = materialize(contents, "compared-sets")
 
     @F.pandas_udf("long")
     def common(one: pd.Series, other: pd.Series) -> pd.Series:
-        held = (tuple(np.frombuffer(c, dtype=np.uint64) for c in both) for both in zip(one, other))
+        held = (map(_from_bytes, both) for both in zip(one, other))
         return pd.Series([len(np.intersect1d(*both, assume_unique=True)) for both in held], dtype="int64")
 
-    one, other = (contents.select(*[F.col(c).alias(f"{c}_{side}") for c in contents.columns]) for side in "ab")
-    both = pairs.join(one, F.col("a") == F.col("id_a")).join(other, F.col("b") == F.col("id_b"))
-    compared = both.select(*pairs.columns, "n_a", "n_b", common("shingles_a", "shingles_b").alias("common"))
-    return materialize(compared, "compared")
+    with temporary_tables(shingled.sparkSession) as keep:
+        pairs = keep(pairs, "compared-pairs")
+        wanted = keep(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared-ids")
+        contents = shingled.select(F.col("row").alias("id"), "n", "shingles").join(wanted, "id", "left_semi")
+        contents = keep(contents, "compared-sets")
+        one, other = (contents.select(*[F.col(c).alias(f"{c}_{side}") for c in contents.columns]) for side in "ab")
+        both = pairs.join(one, F.col("a") == F.col("id_a")).join(other, F.col("b") == F.col("id_b"))
+        return materialize(both.select("a", "b", "n_a", "n_b", common("shingles_a", "shingles_b").alias("common")), "compared")
 
 
 def _linked(compared: DataFrame, percent: int) -> DataFrame:
