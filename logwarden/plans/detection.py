@@ -157,6 +157,53 @@ def flag_sigma(scored: DataFrame, cut: SigmaCut) -> DataFrame:
     return thresholds.flag_above(scored, cut.threshold, cut.varied).select(*SCORED_COLUMNS)
 
 
+HISTOGRAM_BINS = 100
+TAIL_HISTOGRAM_BINS = 50
+
+
+def error_histograms(scores: DataFrame, cut: SigmaCut, threshold: float | None = None) -> DataFrame:
+    """Histograms of a run's own errors: ``all`` of them, and the ``tail`` above their mean over its own range.
+
+    ``threshold`` is the one the run flagged by, that of ``cut`` by default. Equal errors have no tail, even where
+    rounding puts their mean below them.
+    """
+    tail = scores.where(F.lit(cut.varied) & (F.col("anomaly_score") > F.lit(cut.mean)))
+    parts = [("all", scores, HISTOGRAM_BINS), ("tail", tail, TAIL_HISTOGRAM_BINS)]
+    both = [thresholds.histogram(df, bins).select(F.lit(name).alias("histogram"), "*") for name, df, bins in parts]
+    limit = cut.threshold if threshold is None else threshold
+    return both[0].unionAll(both[1]).withColumn("threshold", F.lit(limit).cast("double"))
+
+
+def explain_errors(scored: DataFrame, scaler: ae.Scaler) -> DataFrame:
+    """Seven rows per client of ``scored``: each feature's value, what the network expected and its share in the error.
+
+    ``scored`` comes from :func:`autoencoder_scores` with its vectors. Expected values are in the
+    feature's own unit. Rank 1 has the largest share; equal shares are ranked in feature order.
+    """
+    values = profiles.feature_vector(*scaler.names)
+    parts = [
+        F.struct(
+            (-F.pow(F.col("scaled")[i] - F.col("reconstruction")[i], 2)).alias("order"),
+            F.lit(i).alias("feature_idx"),
+            F.lit(name).alias("feature"),
+            values[i].cast("double").alias("value"),
+            (F.col("reconstruction")[i] * float(scale) + float(mean)).alias("expected"),
+        )
+        for i, (name, mean, scale) in enumerate(zip(scaler.names, scaler.mean, scaler.scale))
+    ]
+    total = F.aggregate("parts", F.lit(0.0), lambda sum_, part: sum_ - part["order"])
+    ranked = scored.select("ip", F.array_sort(F.array(*parts)).alias("parts")).withColumn("total", total)
+    listed = ranked.select("ip", "total", F.posexplode("parts").alias("place", "part"))
+    return listed.select(
+        "ip",
+        (F.col("place") + 1).alias("rank"),
+        "part.feature",
+        "part.value",
+        "part.expected",
+        (-F.col("part.order") / F.col("total")).alias("share"),
+    )
+
+
 def fit_autoencoder(prepared: PreparedLog, seed: int = 42, epochs: int = ae.EPOCHS, n_shards: int = ae.N_SHARDS):
     """Fit the scaler and the network on a log's profiles, trained in ``n_shards`` tasks side by side."""
     features = with_features(prepared.profiles).select("ip", "features")
@@ -183,6 +230,42 @@ def labelled_requests(valid: DataFrame, scored: DataFrame) -> DataFrame:
     return valid.join(labels, "ip").select(*REQUEST_REPORT_COLUMNS)
 
 
+def flag_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Scores and flags of every client in either of two scored logs, and how its flag changed.
+
+    ``change`` is ``new``, ``continuing``, ``ended`` or ``none``; a client that a log lacks is not flagged there.
+    """
+
+    def verdicts(scored: DataFrame, name: str) -> DataFrame:
+        return scored.select(
+            "ip", F.col("anomaly_score").alias(f"{name}_score"), F.col("is_anomaly").alias(f"{name}_flag")
+        )
+
+    both = verdicts(previous, "previous").join(verdicts(current, "current"), "ip", "full")
+    before, now = (F.coalesce(f"{name}_flag", F.lit(False)) for name in ("previous", "current"))
+    change = F.when(before & now, "continuing").when(now, "new").when(before, "ended").otherwise("none")
+    return both.withColumn("change", change)
+
+
+def targeted_pages(valid: DataFrame, scored: DataFrame) -> DataFrame:
+    """Pages that flagged clients request: those clients, their requests and errors, and other clients' requests.
+
+    A page is the path without its query string. Requests are counted per client and page before
+    they meet the flags, so neither a busy client nor a popular page is a large group.
+    """
+    errors = F.count_if(F.col("status") >= 400).alias("errors")
+    page = F.substring_index("path", "?", 1).alias("page")
+    per_client = valid.select("ip", page, "status").groupBy("ip", "page").agg(F.count("*").alias("n"), errors)
+    flagged = F.col("is_anomaly")
+    pages = per_client.join(scored.select("ip", "is_anomaly"), "ip").groupBy("page").agg(
+        F.count_if(flagged).alias("flagged_clients"),
+        F.sum(F.when(flagged, F.col("n")).otherwise(0)).alias("flagged_requests"),
+        F.sum(F.when(flagged, F.col("errors")).otherwise(0)).alias("flagged_errors"),
+        F.sum(F.when(flagged, 0).otherwise(F.col("n"))).alias("other_requests"),
+    )
+    return pages.where("flagged_clients > 0")
+
+
 @dataclass
 class DetectionResult:
     scored: DataFrame

@@ -45,8 +45,16 @@ USES = {
     "forest_save_load": [],
     "scaler_save_load": [],
     "autoencoder_save_load": [],
+    "client_sessions": ["valid_requests", "parse_access_log"],
+    "profile_drift": ["feature_matrix", "baseline_feature_matrix"],
+    "explain_flagged_clients": ["feature_matrix", "autoencoder_reconstruction", "autoencoder_scores"],
+    "flag_changes_since_baseline": ["forest_scores", "baseline_forest_scores"],
+    "targeted_paths": ["labelled_requests"],
 }
 
+# Relations over the baseline log that are defined like those over the access log.
+OVER_BASELINE = {"baseline_feature_matrix": "feature_matrix", "baseline_forest_scores": "forest_scores"}
+
 # Queries whose result is stated by the relation of another name.
 SAME_AS = {
     "detect_with_saved_forest": "forest_scores",
@@ -63,11 +71,13 @@ SAME_AS = {
 
 @cache
 def relation_sql(name: str) -> str:
+    if name in OVER_BASELINE:
+        return statement(OVER_BASELINE[name]).replace("access_lines", "baseline_lines")
     return (_SQL_DIR / f"{name}.sql").read_text().strip()
 
 
 def _dependencies(name: str, seen: list[str]) -> list[str]:
-    for dep in USES[name]:
+    for dep in USES.get(name, []):
         if dep not in seen:
             _dependencies(dep, seen)
             seen.append(dep)

@@ -39,6 +39,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> detection.DetectionRes
         raise ValueError(f"shards must be at least 1, not {args.shards}")
     if args.percentile is not None and not 0 <= args.percentile <= 100:
         raise ValueError(f"percentile must be between 0 and 100, not {args.percentile}")
+    if args.histograms is not None and args.detector != "autoencoder":
+        raise ValueError("only the autoencoder has errors to draw histograms of")
     if args.train is None:
         # fail on a missing model before reading the log
         stored = (
@@ -64,11 +66,14 @@ def run(spark: SparkSession, args: argparse.Namespace) -> detection.DetectionRes
     else:
         network, scaler = stored
         scores = materialize(detection.autoencoder_scores(prepared.profiles, network, scaler), "autoencoder-scores")
+        cut, threshold = detection.sigma_cut(scores, args.sensitivity), None
         if args.percentile is not None:
             threshold = thresholds.quantile(scores, "anomaly_score", args.percentile / 100.0, n=prepared.n_ips)
             scored = scores.withColumn("is_anomaly", F.col("anomaly_score") > F.lit(threshold))
         else:
-            scored = detection.flag_sigma(scores, detection.sigma_cut(scores, args.sensitivity))
+            scored = detection.flag_sigma(scores, cut)
+        if args.histograms is not None:
+            detection.error_histograms(scores, cut, threshold).write.mode("overwrite").parquet(args.histograms)
     return detection.report(scored, prepared.valid, args.ip_report, args.request_report)
 
 
@@ -86,6 +91,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--shards", type=int, default=N_SHARDS, help="tasks that train the autoencoder side by side")
     p.add_argument("--sensitivity", type=float, default=3.0)
     p.add_argument("--percentile", type=float, default=None)
+    p.add_argument("--histograms", help="folder for a table of the autoencoder's error histograms")
     p.add_argument("--seed", type=int, default=42)
     return p
 

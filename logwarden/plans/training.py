@@ -25,6 +25,7 @@ SAMPLE_SIZE = 256
 CONTAMINATION = 0.1
 SEED = 42
 SENSITIVITY = 3.0
+ERROR_HISTOGRAMS = "error_histograms"
 
 
 def _prepared(
@@ -183,3 +184,19 @@ def train_autoencoder_on_baseline(spark: SparkSession, tables_dir: str) -> DataF
         spark, baseline, new_work_dir(spark, "baseline-autoencoder-model")
     )
     return _autoencoder_score_and_report(spark, result.network, scaler, current, "baseline-autoencoder")
+
+
+def detect_with_error_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on the access log, score the same clients and return the histograms of that run's errors.
+
+    The model folder holds the scaler, the network and its losses per epoch; the report folder both reports
+    and the histograms.
+    """
+    prepared = _prepared(spark, tables_dir, ACCESS_LINES)
+    scaler, result = train_and_store_autoencoder(spark, prepared, new_work_dir(spark, "autoencoder-model"))
+    scores = materialize(detection.autoencoder_scores(prepared.profiles, result.network, scaler), "autoencoder-scores")
+    cut = detection.sigma_cut(scores, SENSITIVITY)
+    out = new_work_dir(spark, "autoencoder-reports")
+    detection.report(detection.flag_sigma(scores, cut), prepared.valid, f"{out}/clients", f"{out}/anomalous_requests")
+    detection.error_histograms(scores, cut).write.parquet(f"{out}/{ERROR_HISTOGRAMS}")
+    return spark.read.parquet(f"{out}/{ERROR_HISTOGRAMS}")

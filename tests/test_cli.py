@@ -51,13 +51,15 @@ def test_autoencoder_run_with_percentile(spark, scratch_dir):
     log = _write_log(Path(scratch_dir) / "logs")
     args = run.parser().parse_args(
         ["--log", log, "--train", log, "--model-dir", f"{scratch_dir}/ae", "--detector", "autoencoder",
-         "--percentile", "50", "--ip-report", f"{scratch_dir}/ip", "--request-report", f"{scratch_dir}/req"]
+         "--percentile", "50", "--histograms", f"{scratch_dir}/bins", "--ip-report", f"{scratch_dir}/ip", "--request-report", f"{scratch_dir}/req"]
     )
     result = run.run(spark, args)
     rows = result.scored.collect()
     assert len(rows) == 3 and all(r.anomaly_score >= 0 for r in rows)
     scores = sorted(r.anomaly_score for r in rows)
     assert [r.ip for r in rows if r.is_anomaly] == [r.ip for r in rows if r.anomaly_score > scores[1]]
+    bins = spark.read.parquet(f"{scratch_dir}/bins").where("histogram = 'all'").collect()
+    assert len(bins) == 100 and sum(r.n for r in bins) == 3 and {r.threshold for r in bins} == {scores[1]}
     assert reports.read_report(spark, f"{scratch_dir}/ip", result.scored.select(*SCORED_COLUMNS).schema).count() == 3
 
 
