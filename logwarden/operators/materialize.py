@@ -25,6 +25,12 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return _write(df, new_work_dir(df.sparkSession, name))
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote earlier in this run."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """:func:`materialize` for tables that are needed only within the block.
@@ -42,5 +48,4 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str],
         yield write
     finally:
         for path in paths:
-            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+            remove_folder(spark, path)

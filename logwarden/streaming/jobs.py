@@ -5,16 +5,17 @@ landing folder. The file source picks them up in arrival order; every job keeps
 its progress and state in a checkpoint folder, so a stopped job restarts where
 it left off and every line is counted exactly once.
 
+* Lines are parsed first, so only narrow typed rows are kept apart and moved.
 * Redelivered copies share a ``line_id``: a streaming ``dropDuplicates`` on
   ``line_id`` keeps the keys seen so far in the state store, so a copy arriving
   in any later micro-batch is dropped. The state grows with the number of lines.
 * Request times play no part in streaming state, so lines that arrive late
   (hours after their request) still count.
-* Profiles are maintained by one streaming aggregation keyed by client: the
-  request counts, sums and time bounds come from the de-duplicated lines, and
-  the distinct path and method counts from two more ``dropDuplicates`` on
-  (client, path) and (client, method) whose first occurrences are counted. No
-  client's path set is ever held as one value.
+* Profiles are running totals. Each micro-batch is reduced to one row per client, with
+  partial aggregates before any shuffle, and added to the totals of the clients it
+  touches. Paths and methods that a client has used are rows of a table of their own; the
+  batch's distinct ones are compared with it, so neither a busy client's requests nor
+  its paths come together in one task.
 * Changed profiles are upserted into a table keyed by ``ip``
   (:mod:`logwarden.streaming.upsert`): each micro-batch writes its changed rows
   to its own partition, periodic snapshots compact them, and readers take the
@@ -31,6 +32,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from logwarden.operators import profiles, requests
+from logwarden.operators.materialize import temporary_tables
 from logwarden.streaming import upsert as upsert_table
 
 LINE_SCHEMA = T.StructType(
@@ -61,9 +63,9 @@ def line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: in
     return reader.parquet(landing_dir).select(*[f.name for f in LINE_SCHEMA.fields])
 
 
-def unique_lines(lines: DataFrame) -> DataFrame:
-    """Drop redelivered copies of a ``line_id`` across micro-batches."""
-    return lines.dropDuplicates(["line_id"])
+def new_requests(lines: DataFrame) -> DataFrame:
+    """Typed requests of a line stream without redelivered copies, whichever micro-batch they come in."""
+    return requests.parse_lines(lines).dropDuplicates(["line_id"])
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -108,7 +110,7 @@ def start_request_ingest(
     """
     use_rocksdb_state(spark)
     source = _source(spark, landing_dir, lines, max_files_per_trigger)
-    parsed = requests.parse_lines(unique_lines(source))
+    parsed = new_requests(source)
     writer = (
         parsed.writeStream.format("parquet")
         .outputMode("append")
@@ -127,70 +129,76 @@ def read_request_table(spark: SparkSession, table_dir: str) -> DataFrame:
 # Client profiles
 
 
-def profile_stream(lines: DataFrame) -> DataFrame:
-    """Running per-client profile aggregates over de-duplicated streaming lines."""
-    valid = requests.valid_requests(requests.parse_lines(lines)).select(
-        "ip", "timestamp", "method", "path", "status", "size"
-    )
-    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
-    volume = valid.select(
-        "ip",
-        one.alias("n"),
-        (F.col("status") >= 400).cast("bigint").alias("n_err"),
-        F.col("status").isNotNull().cast("bigint").alias("n_status"),
-        F.col("size").alias("size"),
-        F.col("timestamp").alias("ts"),
-        zero.alias("new_path"),
-        zero.alias("new_method"),
-    )
+TOTALS = "totals"
+USED_VALUES = "used_values"
+_COUNTERS = ["total_requests", "n_err", "n_status", "n_size", "sum_size", "unique_paths", "methods"]
+_TOTAL_COLUMNS = ["ip", *_COUNTERS, "first_seen", "last_seen"]
+_VALUE_COLUMNS = ["ip", "kind", "value"]
 
-    def first_seen(keys: list[str], flag: str) -> DataFrame:
-        firsts = valid.dropDuplicates(["ip", *keys])
-        return firsts.select(
-            "ip",
-            zero.alias("n"),
-            zero.alias("n_err"),
-            zero.alias("n_status"),
-            F.lit(None).cast("bigint").alias("size"),
-            F.lit(None).cast("timestamp").alias("ts"),
-            (one if flag == "new_path" else zero).alias("new_path"),
-            (one if flag == "new_method" else zero).alias("new_method"),
-        )
-
-    combined = volume.unionByName(first_seen(["path"], "new_path")).unionByName(
-        first_seen(["method"], "new_method")
-    )
-    return combined.groupBy("ip").agg(
-        F.sum("n").alias("total_requests"),
-        F.sum("n_err").alias("n_err"),
-        F.sum("n_status").alias("n_status"),
-        F.sum(F.col("size").cast("decimal(38,0)")).alias("sum_size"),
+
+def _first_uses(batch: DataFrame, used: DataFrame | None) -> DataFrame:
+    """Paths and methods in ``batch`` that their client has not ``used`` before: ``ip``, ``kind`` and ``value``."""
+    both = F.explode(F.create_map(F.lit("path"), "path", F.lit("method"), "method")).alias("kind", "value")
+    found = batch.select("ip", both).where("value is not null").distinct()
+    return found if used is None else found.join(used, _VALUE_COLUMNS, "left_anti")
+
+
+def _batch_totals(batch: DataFrame, first_uses: DataFrame) -> DataFrame:
+    """What ``batch`` adds to the totals of its clients."""
+    volume = batch.groupBy("ip").agg(
+        F.count("*").alias("total_requests"),
+        F.count_if(F.col("status") >= 400).alias("n_err"),
+        F.count("status").alias("n_status"),
         F.count("size").alias("n_size"),
-        F.min("ts").alias("first_seen"),
-        F.max("ts").alias("last_seen"),
-        F.sum("new_path").alias("unique_paths"),
-        F.sum("new_method").alias("methods"),
+        F.sum(F.col("size").cast("decimal(20,0)")).cast("decimal(38,0)").alias("sum_size"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    )
+    new = first_uses.groupBy("ip").agg(
+        F.count_if(F.col("kind") == "path").alias("unique_paths"), F.count_if(F.col("kind") == "method").alias("methods")
     )
+    return volume.join(new, "ip", "left").select(_TOTAL_COLUMNS)
 
 
-def finish_profiles(aggregates: DataFrame) -> DataFrame:
-    """Turn running aggregates into profile rows equal to the batch profile definition."""
-    shaped = aggregates.select(
-        "ip",
-        "total_requests",
-        F.when(F.col("n_status") > 0, F.col("n_err").cast("double") / F.col("n_status")).alias("error_rate"),
-        "unique_paths",
-        F.when(F.col("n_size") > 0, F.col("sum_size").cast("double") / F.col("n_size")).alias("avg_size"),
-        "methods",
-        "first_seen",
-        "last_seen",
+def _add_totals(changes: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The totals of the clients in ``changes``, after them."""
+    rows = changes if earlier is None else changes.unionByName(earlier)
+    zero = F.lit(0).cast("decimal(38,0)")
+    return rows.groupBy("ip").agg(
+        *[F.coalesce(F.sum(c), zero).cast("decimal(38,0)" if c == "sum_size" else "long").alias(c) for c in _COUNTERS],
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
     )
+
+
+def finish_profiles(totals: DataFrame) -> DataFrame:
+    """Profile rows equal to the batch definition, from running totals."""
     duration = (F.unix_seconds("last_seen") - F.unix_seconds("first_seen") + 1).cast("bigint")
-    return shaped.withColumn("duration_sec", duration).withColumn(
-        "requests_per_sec", (F.col("total_requests") / (F.col("duration_sec") + 1)).cast("double")
+    return totals.withColumns(
+        {
+            "error_rate": F.when(F.col("n_status") > 0, F.col("n_err").cast("double") / F.col("n_status")),
+            "avg_size": F.when(F.col("n_size") > 0, F.col("sum_size").cast("double") / F.col("n_size")),
+            "duration_sec": duration,
+            "requests_per_sec": (F.col("total_requests") / (duration + 1)).cast("double"),
+        }
     ).select(*profiles.PROFILE_COLUMNS)
 
 
+def _update_totals(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir: str) -> DataFrame:
+    """Add ``batch``, a written table, to the stored totals; returns the totals that changed."""
+    totals_dir, used_dir = f"{table_dir}/{TOTALS}", f"{table_dir}/{USED_VALUES}"
+    used = earlier = None
+    if batch_id > 0:
+        clients = batch.select("ip").distinct()
+        used = upsert_table.read_rows(spark, used_dir, _VALUE_COLUMNS, before=batch_id).drop("batch_id")
+        stored = upsert_table.read_rows(spark, totals_dir, _TOTAL_COLUMNS, before=batch_id)
+        earlier = upsert_table.newest_rows(stored.join(clients, "ip", "left_semi"), "ip", _TOTAL_COLUMNS)
+    upsert_table.write_changes(_first_uses(batch, used), batch_id, used_dir)
+    first_uses = spark.read.parquet(f"{used_dir}/{upsert_table.CHANGES}/batch_id={batch_id}")
+    upsert_table.write_changes(_add_totals(_batch_totals(batch, first_uses), earlier), batch_id, totals_dir)
+    return spark.read.parquet(f"{totals_dir}/{upsert_table.CHANGES}/batch_id={batch_id}")
+
+
 def start_profile_upserts(
     spark: SparkSession,
     landing_dir: str | None,
@@ -215,23 +223,27 @@ def start_profile_upserts(
     """
     use_rocksdb_state(spark)
     source = _source(spark, landing_dir, lines, max_files_per_trigger)
-    aggregates = profile_stream(unique_lines(source))
+    fresh = requests.valid_requests(new_requests(source)).drop("protocol")
+    root, written = table_dir.rstrip("/"), []
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = finish_profiles(batch)
+        session = batch.sparkSession
+        with temporary_tables(session) as keep:
+            # the batch is read several times, but its line ids may be checked only once
+            changed = finish_profiles(_update_totals(session, keep(batch, "stream-batch"), batch_id, root))
         if score is not None:
             changed = score(changed)
-        upsert_table.write_changes(changed, batch_id, table_dir)
+        upsert_table.write_changes(changed, batch_id, root)
+        written.append(batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
-            upsert_table.compact(spark, table_dir, "ip", changed.columns, batch_id)
+            tables = [("ip", changed.columns, root), ("ip", _TOTAL_COLUMNS, f"{root}/{TOTALS}")]
+            for key, columns, folder in [*tables, (None, _VALUE_COLUMNS, f"{root}/{USED_VALUES}")]:
+                upsert_table.compact(session, folder, key, columns, batch_id)
+                upsert_table.remove_superseded(session, folder, written, batch_id)
         if after_batch is not None:
-            after_batch(spark, table_dir, batch_id)
+            after_batch(session, root, batch_id)
 
-    writer = (
-        aggregates.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(upsert)
-    )
+    writer = fresh.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(upsert)
     return _trigger(writer, available_now, processing_time).start()
 
 
