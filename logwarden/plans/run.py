@@ -59,8 +59,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> detection.DetectionRes
         else:
             scaler, result = detection.fit_autoencoder(training, seed=args.seed, n_shards=args.shards)
             stored = (result.network, scaler)
-            models.save_autoencoder(spark, result.network, scaler, args.model_dir)
-            models.save_training(spark, result, args.model_dir)
+            models.save_trained_autoencoder(spark, result, scaler, args.model_dir)
     if args.detector == "forest":
         scored = materialize(detection.forest_scores(prepared.profiles, stored), "forest-scores")
     else:

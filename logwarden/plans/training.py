@@ -138,8 +138,7 @@ def scaler_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_and_store_autoencoder(spark: SparkSession, prepared: detection.PreparedLog, model_dir: str):
     scaler, result = detection.fit_autoencoder(prepared, seed=SEED)
-    models.save_autoencoder(spark, result.network, scaler, model_dir)
-    models.save_training(spark, result, model_dir)
+    models.save_trained_autoencoder(spark, result, scaler, model_dir)
     return scaler, result
 
 
