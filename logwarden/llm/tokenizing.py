@@ -79,29 +79,18 @@ class WordEncoder:
             learned.update({w: letters[m[1].lower()] + self._marks(m[2]) for w, m in plain.items()})
         return learned
 
-    def words(self, text: str | None) -> list[str] | None:
-        """The words of ``text`` that can be encoded apart; None if it must be encoded whole."""
-        if text and (not self.by_word or re.search(NOT_WHITE_SPACE, text)):
-            return None
-        return (text or "").split()
-
     def whole(self, text: str) -> object:
         """The measure of ``text``, encoded as it stands."""
         return self._measure(self._ids([text])[0])
 
-    def measures(self, text: str | None) -> list:
-        """The measure of every word of ``text`` in order; none for a null text."""
-        words = self.words(text)
-        if words is None:
-            return [self.whole(text)]
+    def recall(self, words: list[str]) -> list:
+        """The measure of each of ``words``, which are distinct."""
         found = list(map(self._known.get, words))
-        if None in found:
-            learned = self.learn({w for w, m in zip(words, found) if m is None})
-            if len(self._known) > REMEMBERED_WORDS:
-                self._known, self._older = {}, self._known
-            self._known.update(learned)
-            found = [learned[w] if m is None else m for w, m in zip(words, found)]
-        return found
+        learned = self.learn({w for w, m in zip(words, found) if m is None})
+        if len(self._known) > REMEMBERED_WORDS:
+            self._known, self._older = {}, self._known
+        self._known.update(learned)
+        return [learned[w] if m is None else m for w, m in zip(words, found)]
 
 
 def ids_as_bytes(ids: list[int]) -> bytes:
