@@ -1,13 +1,17 @@
 """Replacing personal data by pseudonyms of the same format.
 
-Card and account numbers, phone and social security numbers, dates, IPv4 and e-mail
-addresses and secret tokens are found by pattern and validated. Each value is then permuted within
+Card and account numbers, phone and social security numbers, dates, IP and e-mail
+addresses, secret tokens and access keys are found by pattern; card numbers, dates and IP addresses
+must also be valid, so card-like numbers whose check digit is wrong stay as they are. Each value is then permuted within
 the set of values of its format by a keyed Feistel network: digits stay digits, a
 valid card number or IBAN stays valid, a date stays a date. The permutation depends on the key
 and the format alone, so equal values get equal pseudonyms in every document and can
 still be linked, while nobody without the key can go back.
 
-Dates are found in digits, year first (1987-03-15) or last (15.03.1987, 3/15/87). Phone
+Dates are found in digits, year first (1987-03-15, 1987/03/15) or last (15.03.1987, 3/15/87), and with English month
+names (March 15, 1987). One date gets the same pseudonym in each of these forms, unless it is written with a year of two
+digits or with a day or month of one between marks. Where the day and the month of a date could be exchanged, the
+month counts as first between slashes, otherwise the day. Phone
 numbers are found with a country code and in the national forms of North America, Britain,
 France, Germany and Spain. Ten digits in a row that start with neither 0 nor a country
 code stay, since they cannot be told from a count.
@@ -16,6 +20,7 @@ code stay, since they cannot be told from a count.
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
 from array import array
 from bisect import bisect_left
@@ -31,6 +36,7 @@ from logwarden.llm.batches import in_small_batches
 
 _ROUNDS = 8
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
+_MONTHS = ("January|February|March|April|May|June|July|August|September|October|November|December").split("|")
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
 #: Countries by the length of their IBANs.
@@ -57,13 +63,17 @@ _HINT = re.compile("[0-9@]")
 PATTERN = re.compile(
     r"""(?<![A-Za-z0-9._%+-])(?P<email>[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})
     |(?<![\d.])(?P<ip>\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})(?![\d]|\.\d)
+    |(?<![\w:.])(?P<ipv6>(?=[0-9A-Fa-f:]*:[0-9A-Fa-f]*:)[0-9A-Fa-f]{1,4}(?::{1,2}[0-9A-Fa-f]{1,4}){2,7})(?![\w:])
+    |(?<!\w)(?P<key>(?:AKIA|ASIA)[A-Z0-9]{16}|[spr]k_(?:live|test)_[A-Za-z0-9]{16,99}|gh[opsur]_[A-Za-z0-9]{36})(?!\w)
     |(?<![\w-])(?P<secret>[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![\w-])
     |(?<!\w)(?=[A-Z]{2}\d\d)(?P<iban>""" + _IBAN + r""")(?!\w)
-    |(?<![\d-])(?P<iso_date>(?:19|20)\d\d-\d\d-\d\d)(?![\d-])
+    |(?<![\d/-])(?P<iso_date>(?:19|20)\d\d(?:-\d\d-|/\d\d/)\d\d)(?![\d/-])
+    |(?<!\w)(?P<named_date>(?:""" + "|".join(_MONTHS) + r""")[ ][1-9]\d?,[ ](?:19|20)\d\d
+        |[1-9]\d?[ ](?:""" + "|".join(_MONTHS) + r""")[ ](?:19|20)\d\d)(?!\w)
     |(?<![\w./-])(?P<date>""" + _DATE + r""")(?![\w/-]|\.\d)
     |(?<![\d-])(?P<social>\d{3}-\d{2}-\d{4})(?![\d-])
     |(?<![\w+])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\)[ ]?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\d)
-    |(?<!\d)(?P<number>\d(?:[ -]?\d){12,18})(?!\d)
+    |(?<![\d.,])(?P<number>[2-6](?:[ -]?\d){12,18})(?![\d]|[.,]\d)
     |(?:(?<![\w.,+/-])|(?<=\b1[ .-]))(?P<national>""" + _NATIONAL + r""")(?!\w|[ .,-]\d{3}(?!\d))""",
     re.VERBOSE,
 )
@@ -155,13 +165,14 @@ class Pseudonymizer:
         digits = "".join(c for c in text if c.isdigit())
         return _into_digits(text, str(self._permute(kind, int(digits), 10 ** len(digits))).zfill(len(digits)))
 
-    def _number(self, text: str) -> str:
-        """Keeps the Luhn remainder: a valid card number stays valid, others stay invalid."""
+    def _number(self, text: str) -> str | None:
+        """Only valid card numbers, which stay valid and keep their first digit, the kind of card."""
         digits = "".join(c for c in text if c.isdigit())
-        size = 10 ** (len(digits) - 1)
-        body = str(self._permute("number", int(digits[:-1]), size)).zfill(len(digits) - 1)
-        check = (_luhn_remainder(digits) - _luhn_remainder(body + "0")) % 10
-        return _into_digits(text, body + str(check))
+        if _luhn_remainder(digits):
+            return None
+        size = 10 ** (len(digits) - 2)
+        body = digits[0] + str(self._permute(f"card {digits[0]}", int(digits[1:-1]), size)).zfill(len(digits) - 2)
+        return _into_digits(text, body + str(-_luhn_remainder(body + "0") % 10))
 
     def _characters(self, kind: str, text: str) -> str:
         """Letters and digits of ``text`` are permuted as one mixed-radix number."""
@@ -221,28 +232,63 @@ class Pseudonymizer:
         made = f"{self._permute('secret', int(text, 16), 16 ** len(text)):0{len(text)}x}"
         return made.upper() if text.isupper() else made
 
+    def _ipv6(self, text: str) -> str | None:
+        try:
+            value = int(ipaddress.IPv6Address(text))
+        except ValueError:
+            return None
+        return str(ipaddress.IPv6Address(self._permute("ipv6", value, 1 << 128)))
+
+    def _key_token(self, text: str) -> str:
+        """Keeps the part that tells the kind of key."""
+        start = text.rfind("_") + 1 or 4
+        return text[:start] + self._characters("key", text[start:])
+
+    def _day(self, day: date) -> date:
+        """The pseudonym of a date, whatever form it is written in.
+
+        Days after the 12th of a month stay so, which keeps it plain whether the day or the month is written first.
+        """
+        days = _days(False, day.day > 12, (2, 2, 4))
+        place = self._permute(f"date {day.day > 12}", bisect_left(days, day.toordinal()), len(days))
+        return date.fromordinal(days[place])
+
     def _iso_date(self, text: str) -> str | None:
         try:
-            day = date.fromisoformat(text).toordinal()
+            day = date.fromisoformat(text.replace("/", "-"))
+        except ValueError:
+            return None
+        return _into_digits(text, self._day(day).strftime("%Y%m%d"))
+
+    def _named_date(self, text: str) -> str | None:
+        first, second, year = text.replace(",", "").split(" ")
+        month_first = first in _MONTHS
+        name, number = (first, second) if month_first else (second, first)
+        try:
+            made = self._day(date(int(year), _MONTHS.index(name) + 1, int(number)))
         except ValueError:
             return None
-        size = _LAST_DAY - _FIRST_DAY + 1
-        return date.fromordinal(_FIRST_DAY + self._permute("date", day - _FIRST_DAY, size)).isoformat()
+        name = _MONTHS[made.month - 1]
+        return f"{name} {made.day}, {made.year}" if month_first else f"{made.day} {name} {made.year}"
 
     def _date(self, text: str) -> str | None:
-        """Day, month and year in either order of the first two; a date that allows both still does."""
+        """Day, month and year in either order of the first two."""
         fields = re.split("[./-]", text)
         first, second, year = map(int, fields)
-        month_first = second > 12
+        month_first = second > 12 or (first <= 12 and "/" in text)
         day, month = (second, first) if month_first else (first, second)
         widths = tuple(map(len, fields))
         try:
-            ordinal = date(year if widths[2] == 4 else 2000 + year, month, day).toordinal()
+            read = date(year if widths[2] == 4 else 2000 + year, month, day)
         except ValueError:
             return None
-        days = _days(month_first, day > 12, widths)
-        place = self._permute(f"date {month_first} {day > 12} {widths}", bisect_left(days, ordinal), len(days))
-        made = date.fromordinal(days[place])
+        if widths == (2, 2, 4):
+            made = self._day(read)
+        else:
+            # only dates that can be written in as many digits
+            days = _days(month_first, day > 12, widths)
+            kind = f"date {month_first} {day > 12} {widths}"
+            made = date.fromordinal(days[self._permute(kind, bisect_left(days, read.toordinal()), len(days))])
         values = (made.month, made.day) if month_first else (made.day, made.month)
         texts = [str(v).zfill(w) for v, w in zip((*values, made.year % 10 ** widths[2]), widths)]
         return _into_digits(text, "".join(texts))
@@ -254,6 +300,9 @@ class Pseudonymizer:
         make: dict[str, Callable[[str], str | None]] = {
             "email": self._email,
             "ip": self._ip,
+            "ipv6": self._ipv6,
+            "key": self._key_token,
+            "named_date": self._named_date,
             "secret": self._secret,
             "iso_date": self._iso_date,
             "number": self._number,
@@ -286,10 +335,15 @@ class Pseudonymizer:
 def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", count_col: str | None = "n_replaced") -> DataFrame:
     """``docs`` with personal data in ``text_col`` replaced by pseudonyms; other columns stay.
 
-    Adds ``count_col``, the number of values replaced (0 for null texts), unless it is None.
-    Null and empty texts stay as they are.
+    Adds ``count_col``, the number of values replaced (0 for null texts), unless it is None; if ``docs`` has a column
+    of that name, that one stays and the new name gets underscores. Null and empty texts stay as they are.
     """
 
+    def free(name: str) -> str:
+        while name in docs.columns:
+            name += "_"
+        return name
+
     @F.pandas_udf("text string, n int")
     def replace(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pseudonyms = Pseudonymizer(key)
@@ -297,7 +351,8 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", count_col: s
             made = [(None, 0) if t is None else pseudonyms.text(t) for t in texts]
             yield pd.DataFrame(made, columns=["text", "n"])
 
-    replaced = in_small_batches(docs).withColumn("_replaced", replace(F.col(text_col)))
+    made = free("replaced")
+    replaced = in_small_batches(docs).withColumn(made, replace(F.col(text_col)))
     if count_col:
-        replaced = replaced.withColumn(count_col, F.col("_replaced.n"))
-    return replaced.withColumn(text_col, F.col("_replaced.text")).drop("_replaced")
+        replaced = replaced.withColumn(free(count_col), F.col(f"{made}.n"))
+    return replaced.withColumn(text_col, F.col(f"{made}.text")).drop(made)
