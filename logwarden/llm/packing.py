@@ -14,9 +14,11 @@ first. Spark then numbers the pieces of each length and hands every piece its pl
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -29,6 +31,8 @@ from logwarden.llm.batches import in_small_batches
 from logwarden.llm.tokenizing import NOT_WHITE_SPACE, WordEncoder, ids_as_bytes
 from logwarden.operators.materialize import materialize
 
+#: Letters whose case folds the same way everywhere and that are not composed further.
+LATIN_LETTERS = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f]+")
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: Pieces of one length are numbered in this many groups, so a common length spreads over tasks.
 NUMBERING_GROUPS = 256
@@ -38,22 +42,55 @@ LENGTH_CLASSES = 128
 GAP_SHARE = 0.03
 
 
-def _token_ids(encoder: WordEncoder, texts: pa.Array) -> Iterator[bytes]:
+class IdEncoder(WordEncoder):
+    """Ids of words as bytes. Plain words are lower-cased already, so they skip the tokenizer's normalization."""
+
+    def __init__(self, tokenizer_file: str):
+        super().__init__(tokenizer_file, ids_as_bytes)
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+
+        self._plain = Tokenizer.from_file(tokenizer_file)
+        words = [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        self._plain.normalizer, self._plain.pre_tokenizer = normalizers.Sequence([]), pre_tokenizers.Sequence(words)
+        sample = "ab \u00e0b"
+        self._by_letters &= self._plain.encode(sample, add_special_tokens=False).ids == self._ids([sample])[0]
+
+    def _encode_letters(self, words: list[str]) -> dict[str, bytes]:
+        ids = np.array(self._plain.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends, joined = (4 * np.flatnonzero(self._ends_word[ids]) + 4).tolist(), ids.tobytes()
+        return {w: joined[a:b] for w, a, b in zip(words, [0, *ends], ends, strict=False)}
+
+    def learn(self, words: set[str]) -> dict[str, bytes]:
+        new = words.difference(self._older)
+        learned = {w: self._older[w] for w in words.difference(new)}
+        # parallel lists of strings, as hundreds of thousands of small objects would keep the garbage collector busy
+        plain, stems, marks, others = [], [], [], []
+        for word in new:
+            stem = word.rstrip(",.")
+            if self._by_letters and stem.isalpha() and (stem.isascii() or LATIN_LETTERS.fullmatch(stem)):
+                plain.append(word)
+                stems.append(stem.lower())
+                marks.append(word[len(stem) :])
+            else:
+                others.append(word)
+        learned.update(zip(others, map(self._measure, self._ids(others))))
+        if plain:
+            ids = self._encode_letters(list(set(stems)))
+            learned.update(zip(plain, map(add, map(ids.__getitem__, stems), map(self._marks, marks))))
+        return learned
+
+
+def _token_ids(encoder: IdEncoder, texts: pa.Array) -> Iterator[bytes]:
     """The ids of every text. Each distinct word of the batch is encoded once and its ids copied to where it stands."""
     texts = pc.fill_null(texts, "")
     apart = pc.invert(pc.match_substring_regex(texts, NOT_WHITE_SPACE)) if encoder.by_word else pc.equal(texts, "")
     lists = pc.utf8_split_whitespace(pc.if_else(apart, texts, ""))
     words = lists.flatten().dictionary_encode()
-    ids = encoder.recall(words.dictionary.to_pylist())
-    sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
-    starts, places = np.cumsum(sizes) - sizes, words.indices.to_numpy(zero_copy_only=False)
-    ends = np.cumsum(sizes[places])
-    source = np.repeat(starts[places] - ends + sizes[places], sizes[places]) + np.arange(ends[-1] if len(ends) else 0)
-    joined = np.frombuffer(b"".join(ids), dtype="<u4")[source].tobytes()
-    after = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))
-    borders = 4 * np.append(0, ends)[np.append(0, after).astype(np.int64)]
-    for i, (split, start, end) in enumerate(zip(apart.to_pylist(), borders, borders[1:])):
-        yield joined[start:end] if split else encoder.whole(texts[i].as_py())
+    ids = encoder.recall(words.dictionary.to_pylist()).__getitem__
+    places = words.indices.to_numpy(zero_copy_only=False).tolist()
+    ends = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False)).tolist()
+    for i, (split, start, end) in enumerate(zip(apart.to_pylist(), [0, *ends], ends)):
+        yield b"".join(map(ids, places[start:end])) if split else encoder.whole(texts[i].as_py())
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -67,7 +104,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
     end = ids_as_bytes([end_id])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file, ids_as_bytes)
+        encoder = IdEncoder(tokenizer_file)
         for batch in batches:
             rows = []
             for document, ids in enumerate(_token_ids(encoder, batch["text"])):
