@@ -146,11 +146,15 @@ def _index(shingled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return pd.Series(chosen, dtype="object")
 
     entered = shingled.where("n > 0").select(F.col("row").alias("id"), "n", rarest("shingles").alias("tokens"))
-    entered = entered.join(sets.select("id"), "id", "left_semi")
-    entries = entered.select("id", "n", F.posexplode("tokens").alias("position", "token"))
-    members = Window.partitionBy("token")
-    ends = {"leader": F.min("id").over(members), "last": F.max("id").over(members)}
-    return materialize(entries.withColumns(ends).where("leader < last").drop("last"), "index-lists")
+    # of several documents with one set, the first stands for all
+    copies = shingled.select("row", "h1", "h2").join(sets.select("id", "h1", "h2"), ["h1", "h2"]).where("row > id")
+    with temporary_tables(shingled.sparkSession) as keep:
+        copies = keep(copies.select(F.col("row").alias("id")), "copied-sets")
+        entered = keep(entered.join(copies, "id", "left_anti"), "index-entries")
+        ends = entered.select("id", F.explode("tokens").alias("token")).groupBy("token")
+        shared = ends.agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last").drop("last")
+        entries = entered.select("id", "n", F.posexplode("tokens").alias("position", "token"))
+        return materialize(entries.join(keep(shared, "index-tokens"), "token"), "index-lists")
 
 
 def _compare(pairs: DataFrame, shingled: DataFrame) -> DataFrame:
