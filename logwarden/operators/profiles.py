@@ -13,7 +13,7 @@ count by a mergeable HLL sketch, so no (client, path) shuffle happens at all.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PROFILE_COLUMNS = [
@@ -115,6 +115,59 @@ def hourly_ip_features(valid: DataFrame) -> DataFrame:
     )
 
 
+def _totals() -> list[Column]:
+    """Sums that stay right when parts of a log are added up, unlike averages."""
+    return [
+        F.count(F.lit(1)).alias("total_requests"),
+        F.count_if(F.col("status") >= 400).alias("errors"),
+        F.count("status").alias("statuses"),
+        F.sum(F.col("size").cast("decimal(20,0)")).alias("bytes"),
+        F.count("size").alias("sizes"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    ]
+
+
+def profile_totals(valid: DataFrame) -> DataFrame:
+    """Per client the sums and counts that :func:`from_totals` makes a profile of."""
+    return valid.groupBy("ip").agg(
+        *_totals(), F.count_distinct("path").alias("unique_paths"), F.count_distinct("method").alias("methods")
+    )
+
+
+def from_totals(totals: DataFrame, *keys: str) -> DataFrame:
+    """Profiles from sums of requests, errors and bytes, one per row of ``totals``."""
+    averages = {
+        "error_rate": F.try_divide("errors", "statuses"),
+        "avg_size": F.try_divide(F.col("bytes").cast("double"), F.col("sizes")),
+    }
+    return _finish(totals.withColumns(averages), *keys)
+
+
+def growing_profiles(valid: DataFrame) -> DataFrame:
+    """Per client and UTC clock hour with a request: its profile over all requests up to that hour's end.
+
+    Each path and method counts in the hour of its first use, so distinct counts add up over
+    hours as sums do. A client then has one row per hour, however many requests it sent.
+    ``valid`` is read three times.
+    """
+    timed = valid.withColumn("hour", hour_start(F.col("timestamp")))
+    hourly = timed.groupBy("ip", "hour").agg(*_totals())
+    for column, name in (("path", "unique_paths"), ("method", "methods")):
+        first_use = timed.where(F.col(column).isNotNull()).groupBy("ip", column).agg(F.min("hour").alias("hour"))
+        hourly = hourly.join(first_use.groupBy("ip", "hour").agg(F.count("*").alias(name)), ["ip", "hour"], "left")
+    so_far = Window.partitionBy("ip").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    added = ["total_requests", "errors", "statuses", "bytes", "sizes", "unique_paths", "methods"]
+    grown = hourly.select(
+        "ip",
+        "hour",
+        *[F.sum(name).over(so_far).alias(name) for name in added],
+        F.min("first_seen").over(so_far).alias("first_seen"),
+        F.max("last_seen").over(so_far).alias("last_seen"),
+    )
+    return from_totals(grown.fillna(0, ["unique_paths", "methods"]), "ip", "hour")
+
+
 def feature_vector(*columns: str) -> Column:
     """The named numeric columns as an ``ARRAY<FLOAT>``: null becomes 0, then each
     value is rounded to the nearest 32-bit float."""

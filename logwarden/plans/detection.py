@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.operators import autoencoder as ae
 from logwarden.operators import forest as iforest
-from logwarden.operators import profiles, requests, thresholds
+from logwarden.operators import attacks, profiles, requests, thresholds
 from logwarden.operators.materialize import materialize
 from logwarden.sources import reports
 
@@ -266,6 +266,54 @@ def targeted_pages(valid: DataFrame, scored: DataFrame) -> DataFrame:
     return pages.where("flagged_clients > 0")
 
 
+def detection_delays(valid: DataFrame, model: iforest.ForestModel) -> DataFrame:
+    """When a forest run after every clock hour would first have flagged each client, and what it missed until then.
+
+    Only clients flagged after at least one of their hours have a row. ``still_flagged`` is the verdict on
+    the whole log: a growing profile can turn ordinary again.
+    """
+    grown = profiles.growing_profiles(valid)
+    scored = iforest.score(with_features(grown, model.feature_names), model)
+    state = F.struct("hour", "total_requests", "is_anomaly")
+    delays = scored.groupBy("ip").agg(
+        F.min(F.when(F.col("is_anomaly"), state)).alias("first"), F.max(state).alias("last")
+    )
+    return delays.where("first is not null").select(
+        "ip",
+        (F.col("first.hour") + F.expr("INTERVAL 1 HOUR")).alias("detected_at"),
+        F.col("first.total_requests").alias("requests_before"),
+        (F.col("last.total_requests") - F.col("first.total_requests")).alias("requests_after"),
+        F.col("last.is_anomaly").alias("still_flagged"),
+    )
+
+
+def attack_recall(totals: DataFrame, model: iforest.ForestModel) -> DataFrame:
+    """How many of the clients that a forest finds ordinary it would flag if they attacked.
+
+    ``totals`` comes from :func:`profiles.profile_totals`. One row per attack and strength, even without clients;
+    ``recall`` is then null.
+    """
+
+    def verdicts(client_profiles: DataFrame) -> DataFrame:
+        return iforest.score(with_features(client_profiles, model.feature_names), model)
+
+    ordinary = verdicts(profiles.from_totals(totals, "ip")).where(~F.col("is_anomaly")).select("ip")
+    attacked = verdicts(attacks.attacked_profiles(totals.join(ordinary, "ip", "left_semi")))
+
+    def case(attack: str, strength: int) -> Column:
+        own = (F.col("attack") == attack) & (F.col("strength") == strength)
+        return F.struct(
+            F.lit(attack).alias("attack"),
+            F.lit(strength).alias("strength"),
+            F.count_if(own).alias("clients"),
+            F.count_if(own & F.col("is_anomaly")).alias("caught"),
+        )
+
+    cases = F.array(*[case(attack, k) for attack in attacks.ATTACKS for k in attacks.STRENGTHS])
+    counted = attacked.agg(cases.alias("cases")).select(F.inline("cases"))
+    return counted.withColumn("recall", F.try_divide("caught", "clients"))
+
+
 @dataclass
 class DetectionResult:
     scored: DataFrame

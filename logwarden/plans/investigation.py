@@ -1,4 +1,4 @@
-"""Jobs for looking into what detection finds: visits, explanations, targets and changes between logs.
+"""Jobs for looking into what detection finds, how well it works, and what to block.
 
 Every job takes the Spark session and the folder of tables and returns a DataFrame.
 """
@@ -8,10 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden.operators import drift, profiles, requests, sessions
+from logwarden.operators import drift, profiles, requests, sessions, surges
 from logwarden.operators.materialize import materialize
 from logwarden.plans import detection, saved_models
 from logwarden.plans.ingest import valid_requests
+from logwarden.session import new_work_dir
+from logwarden.sources import reports
 from logwarden.sources.tables import ACCESS_LINES, BASELINE_LINES, read_table
 
 
@@ -58,3 +60,30 @@ def targeted_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pages that clients flagged by the stored forest request, beside other clients' traffic there."""
     _, prepared, scored = saved_models.stored_forest_run(spark, tables_dir)
     return detection.targeted_pages(prepared.valid, scored)
+
+
+def block_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write and return address ranges that hold clients flagged by the stored forest and no other client."""
+    _, _, scored = saved_models.stored_forest_run(spark, tables_dir, keep_requests=False)
+    return reports.write_block_list(scored, f"{new_work_dir(spark, 'block-list')}/list")
+
+
+def detection_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How early the stored forest, run every hour, would have caught each client, and the requests until then."""
+    model = saved_models.saved_forest(spark, tables_dir)
+    valid = valid_requests(spark, tables_dir).select("ip", "timestamp", "method", "path", "status", "size")
+    return detection.detection_delays(materialize(valid, "profiled-requests"), model)
+
+
+def attack_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of ordinary clients that the stored forest would flag if they flooded, scanned or downloaded in bulk."""
+    model = saved_models.saved_forest(spark, tables_dir)
+    totals = materialize(profiles.profile_totals(valid_requests(spark, tables_dir)), "profile-totals")
+    return detection.attack_recall(totals, model)
+
+
+def distributed_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which a page had far more clients than it usually has."""
+    page_hours = materialize(surges.hourly_page_clients(valid_requests(spark, tables_dir)), "page-hours")
+    span = page_hours.agg(F.unix_seconds(F.max("hour_start")) - F.unix_seconds(F.min("hour_start"))).first()[0]
+    return surges.page_surges(page_hours, (span or 0) // 3600 + 1)

@@ -50,6 +50,8 @@ USES = {
     "explain_flagged_clients": ["feature_matrix", "autoencoder_reconstruction", "autoencoder_scores"],
     "flag_changes_since_baseline": ["forest_scores", "baseline_forest_scores"],
     "targeted_paths": ["labelled_requests"],
+    "block_list": ["forest_scores"],
+    "distributed_surges": ["valid_requests", "parse_access_log"],
 }
 
 # Relations over the baseline log that are defined like those over the access log.

@@ -23,7 +23,7 @@ from logwarden.operators.forest import validate_contamination
 from logwarden.operators.materialize import materialize
 from logwarden.plans import detection
 from logwarden.session import configure
-from logwarden.sources import logs, models
+from logwarden.sources import logs, models, reports
 
 
 def read_log(spark: SparkSession, path: str, fmt: str) -> DataFrame:
@@ -73,6 +73,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> detection.DetectionRes
             scored = detection.flag_sigma(scores, cut)
         if args.histograms is not None:
             detection.error_histograms(scores, cut, threshold).write.mode("overwrite").parquet(args.histograms)
+    if args.block_list is not None:
+        reports.write_block_list(scored, args.block_list)
     return detection.report(scored, prepared.valid, args.ip_report, args.request_report)
 
 
@@ -91,6 +93,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--sensitivity", type=float, default=3.0)
     p.add_argument("--percentile", type=float, default=None)
     p.add_argument("--histograms", help="folder for a table of the autoencoder's error histograms")
+    p.add_argument("--block-list", help="folder for address ranges that block the flagged clients only")
     p.add_argument("--seed", type=int, default=42)
     return p
 

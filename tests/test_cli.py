@@ -35,12 +35,15 @@ def test_train_then_reuse(spark, scratch_dir):
     first = run.run(spark, args)
     assert first.scored.count() == 3
     args = run.parser().parse_args(
-        common + ["--ip-report", f"{scratch_dir}/r2/ip", "--request-report", f"{scratch_dir}/r2/req"]
+        common + ["--ip-report", f"{scratch_dir}/r2/ip", "--request-report", f"{scratch_dir}/r2/req",
+                  "--block-list", f"{scratch_dir}/r2/deny"]
     )
     second = run.run(spark, args)
     a = first.scored.select("ip", "anomaly_score")
     b = second.scored.select("ip", "anomaly_score")
     assert a.exceptAll(b).count() == 0
+    ranges = spark.read.text(f"{scratch_dir}/r2/deny/ranges").count()
+    assert (ranges > 0) == (second.scored.where("is_anomaly").count() > 0)
     back = reports.read_report(spark, f"{scratch_dir}/r2/ip", second.scored.select(*SCORED_COLUMNS).schema)
     assert back.count() == 3
     total = {r.ip: r.total_requests for r in back.collect()}

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import ipaddress
 import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from logwarden.operators import networks, profiles, surges
 from logwarden.operators.drift import feature_drift
 from logwarden.operators.sessions import client_sessions
-from logwarden.plans import detection, investigation, saved_models, training
+from logwarden.plans import detection, ingest, investigation, saved_models, training
+from logwarden.sources import reports
 
 REQUESTS = "line_id bigint, ip string, timestamp timestamp, path string, status int, size bigint"
 T0 = dt.datetime(2026, 3, 1, 23, 40)
@@ -106,3 +110,105 @@ def test_error_histograms_describe_their_own_run(spark, medium_dir, monkeypatch)
     assert parts["all"][0]["lower"] == min(scores) and parts["tail"][-1]["upper"] == pytest.approx(max(scores))
     (threshold,) = {r["threshold"] for r in rows}
     assert {r["anomaly_score"] > threshold for r in kept["scored"].where("is_anomaly").collect()} <= {True}
+
+
+SCORED = "ip string, total_requests bigint, is_anomaly boolean"
+
+
+def _ranges(rows: list[tuple]) -> list[tuple]:
+    """Per flagged address the widest network without another client, by trying every prefix."""
+    addresses = {ipaddress.ip_address(ip): (n, flag) for ip, n, flag in rows}
+    found = {}
+    for address, (n, flag) in addresses.items():
+        if flag:
+            network = next(
+                net
+                for prefix in range(24, 33)
+                if (net := ipaddress.ip_network((address, prefix), strict=False))
+                and not any(other in net for other, (_, is_flagged) in addresses.items() if not is_flagged)
+            )
+            clients, requests = found.get(str(network), (0, 0))
+            found[str(network)] = (clients + 1, requests + n)
+    return sorted((network, *sums) for network, sums in found.items())
+
+
+def test_block_ranges_equal_trying_every_prefix(spark):
+    rng = random.Random(8)
+    ips = {f"10.0.{rng.randrange(12)}.{rng.randrange(256)}" for _ in range(300)} | {"0.0.0.0", "255.255.255.255"}
+    rows = [(ip, rng.randrange(1, 99), ip.startswith("10.0.3.") or rng.random() < 0.4) for ip in sorted(ips)]
+    odd = [("10.0.0.256", 1, False), ("10.0.00.7", 1, False), ("::ffff:10.0.3.9", 1, False), ("10.0.3.1\n", 1, False)]
+    found = networks.block_ranges(spark.createDataFrame(rows + odd, SCORED).repartition(5))
+    assert sorted(map(tuple, found.collect())) == _ranges(rows)
+
+
+def test_written_block_list_is_replaced(spark, scratch_dir):
+    first = [("10.0.0.1", 3, True), ("10.0.0.2", 4, True), ("10.0.0.4", 5, False), ("10.0.0.1, 10.9.9.9", 6, True)]
+    reports.write_block_list(spark.createDataFrame([("10.1.1.1", 1, True)], SCORED), scratch_dir)
+    reports.write_block_list(spark.createDataFrame(first, SCORED), scratch_dir)
+    assert [r[0] for r in spark.read.text(f"{scratch_dir}/ranges").collect()] == ["10.0.0.0/30"]
+    others = reports.read_report(spark, f"{scratch_dir}/other_clients", spark.createDataFrame([], SCORED).schema)
+    assert [r["ip"] for r in others.collect()] == ["10.0.0.1, 10.9.9.9"]
+
+
+def test_delays_equal_scoring_the_log_up_to_each_hour(spark, small_dir):
+    model = saved_models.saved_forest(spark, small_dir)
+    valid = ingest.valid_requests(spark, small_dir).cache()
+    hour = profiles.hour_start(F.col("timestamp"))
+    # every hour's log as an own set of clients, profiled like any other log
+    ends = valid.select("ip", hour.alias("end")).distinct()
+    parts = ends.join(valid, "ip").where(hour <= F.col("end"))
+    parts = parts.withColumn("ip", F.concat_ws("|", "ip", F.unix_seconds("end").cast("string")))
+    scored = detection.forest_scores(profiles.ip_features(parts), model).collect()
+    want = {}
+    for row in sorted(scored, key=lambda r: int(r["ip"].split("|")[1])):
+        ip, end = row["ip"].split("|")
+        state = want.setdefault(ip, {})
+        if row["is_anomaly"] and "at" not in state:
+            state |= {"at": int(end) + 3600, "before": row["total_requests"]}
+        state |= {"all": row["total_requests"], "still": row["is_anomaly"]}
+    want = {ip: (s["at"], s["before"], s["all"] - s["before"], s["still"]) for ip, s in want.items() if "at" in s}
+    delays = investigation.detection_delay(spark, small_dir).withColumn("detected_at", F.unix_seconds("detected_at"))
+    assert {r[0]: tuple(r)[1:] for r in delays.collect()} == want and want
+    assert detection.detection_delays(valid.limit(0), model).count() == 0
+
+
+def _attacked(valid, attack: str, k: int):
+    """The requests of every client after an attack."""
+    if attack == "flood":
+        return valid.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(k))))
+    if attack == "download":
+        return valid.withColumn("size", F.col("size") * k)
+    last = valid.groupBy("ip").agg(F.max("timestamp").alias("timestamp"), F.min("method").alias("method"))
+    probes = last.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(k))))
+    new_path = F.concat(F.lit("never requested "), "copy")
+    return valid.unionByName(
+        probes.select("ip", "timestamp", "method", new_path.alias("path"), F.lit(404).alias("status"), F.lit(0).alias("size"))
+    )
+
+
+def test_recall_equals_scoring_changed_requests(spark, small_dir):
+    model = saved_models.saved_forest(spark, small_dir)
+    valid = ingest.valid_requests(spark, small_dir).select("ip", "timestamp", "method", "path", "status", "size").cache()
+    scored = detection.forest_scores(profiles.ip_features(valid), model)
+    ordinary = valid.join(scored.where("not is_anomaly"), "ip", "left_semi").cache()
+    rows = investigation.attack_recall(spark, small_dir).collect()
+    assert len(rows) == 9 and {r["clients"] for r in rows} == {scored.where("not is_anomaly").count()}
+    for row in rows:
+        attacked = profiles.ip_features(_attacked(ordinary, row["attack"], row["strength"]))
+        assert row["caught"] == detection.forest_scores(attacked, model).where("is_anomaly").count()
+        assert row["recall"] == row["caught"] / row["clients"]
+
+
+def test_recall_without_clients_is_null(spark, small_dir):
+    none = profiles.profile_totals(ingest.valid_requests(spark, small_dir).limit(0))
+    rows = detection.attack_recall(none, saved_models.saved_forest(spark, small_dir)).collect()
+    assert [(r["clients"], r["caught"], r["recall"]) for r in rows] == [(0, 0, None)] * 9
+
+
+def test_a_count_equal_to_the_threshold_is_no_surge(spark):
+    # one hour of c clients among n hours lies sqrt(n - 1) deviations above the mean: exactly 3 for 10 hours
+    hours = [("/a", T0, 7, 9)]
+    page_hours = spark.createDataFrame(hours, "page string, hour_start timestamp, clients bigint, requests bigint")
+    assert surges.page_surges(page_hours, 10).count() == 0
+    (row,) = surges.page_surges(page_hours, 11).collect()
+    assert row["mean_clients"] == pytest.approx(7 / 11) and row["threshold"] < 7
