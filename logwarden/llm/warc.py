@@ -5,6 +5,10 @@ Headers can thus be read without their payloads: a reader parses the headers of
 record, applies the pushed-down filters to them, and seeks past payloads that nobody
 asked for. Files hold a bounded number of bytes and are read as one partition each.
 
+Archives of other tools are read too: a folder without the list below may hold ``.warc`` and
+``.warc.gz`` files, header names in any case, and records that are no HTTP message. Their
+digests keep their algorithm unless it is SHA-256, and ``payload_bytes`` is null.
+
 A folder's ``committed.json`` lists the files of finished writes. Files left by failed or
 repeated tasks are not on it, so they are never read.
 
@@ -92,31 +96,61 @@ def format_record(row: dict) -> bytes:
 
 
 def _read_headers(stream) -> dict[str, str] | None:
-    """Header names and values up to the empty line; None at the end of the file."""
+    """Lower-case header names and their values up to the empty line; None at the end of the file."""
     line = stream.readline()
     while line in (b"\r\n", b"\n"):
         line = stream.readline()
     if not line:
         return None
-    headers = {}
-    while (line := stream.readline().strip()):
-        name, _, value = line.decode("utf-8", "replace").partition(":")
-        headers[name.strip()] = value.strip()
+    headers, name = {}, ""
+    while (line := stream.readline()).strip():
+        text = line.decode("utf-8", "replace")
+        if text[0] in " \t" and name:  # continues the value before
+            headers[name] += f" {text.strip()}"
+            continue
+        name, _, value = text.partition(":")
+        name = name.strip().lower()
+        headers[name] = value.strip()
     return headers
 
 
-def _payload(block: bytes) -> bytes:
-    stream = io.BytesIO(block)
-    headers = {k.lower(): v for k, v in (_read_headers(stream) or {}).items()}
+def _joined_chunks(body: bytes) -> bytes:
+    """A body sent in chunks, each after a line with its size in hexadecimal; unchanged if it holds none."""
+    stream, chunks = io.BytesIO(body), []
+    while line := stream.readline():
+        try:
+            size = int(line.partition(b";")[0], 16)
+        except ValueError:  # some tools store the joined body but keep the header
+            return b"".join(chunks) if chunks else body
+        if size <= 0:
+            break
+        chunks.append(stream.read(size))
+        stream.readline()
+    return b"".join(chunks)
+
+
+def _http_body(message: bytes) -> bytes:
+    """The decoded body of an HTTP message; one in an unknown or broken encoding stays as stored."""
+    stream = io.BytesIO(message)
+    headers = _read_headers(stream) or {}
     body = stream.read()
-    return zlib.decompress(body, wbits=31) if headers.get("content-encoding") == "gzip" else body
+    if headers.get("transfer-encoding", "").lower() == "chunked":
+        body = _joined_chunks(body)
+    if headers.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
+        try:
+            return zlib.decompress(body, wbits=47)  # either format, by its first bytes
+        except zlib.error:
+            return body
+    return body
 
 
 def read_records(stream, wanted, with_payload: bool) -> Iterator[dict]:
     """Records of one open file whose header columns satisfy ``wanted``."""
     while (headers := _read_headers(stream)) is not None:
-        size = int(headers.get("Content-Length", 0))
-        row = {column: headers.get(header) for header, column in _HEADERS.items()}
+        size = int(headers.get("content-length", 0))
+        row = {column: headers.get(header.lower()) for header, column in _HEADERS.items()}
+        for column in ("record_id", "refers_to"):
+            row[column] = row[column] and row[column].removeprefix("<").removesuffix(">")
         row["payload_digest"] = (row["payload_digest"] or "").removeprefix("sha256:") or None
         row["payload_bytes"] = None if row["payload_bytes"] is None else int(row["payload_bytes"])
         row["payload"] = None
@@ -124,7 +158,9 @@ def read_records(stream, wanted, with_payload: bool) -> Iterator[dict]:
             stream.seek(size, io.SEEK_CUR)
             continue
         if with_payload and row["record_type"] != "revisit":
-            row["payload"] = _payload(stream.read(size))
+            block = stream.read(size)
+            is_http = headers.get("content-type", "").lower().startswith("application/http")
+            row["payload"] = _http_body(block) if is_http else block
         else:
             stream.seek(size, io.SEEK_CUR)
         yield row
@@ -180,7 +216,7 @@ class _Reader(DataSourceReader):
         names = _committed(store, root)
         if names is None:
             found = store.get_file_info(fs.FileSelector(root))
-            names = sorted(i.base_name for i in found if i.base_name.endswith(".warc"))
+            names = sorted(i.base_name for i in found if i.base_name.endswith((".warc", ".warc.gz")))
         return [_ArchiveFile(name) for name in names] or [_ArchiveFile("")]
 
     def read(self, partition: _ArchiveFile) -> Iterator[pa.RecordBatch]:
@@ -188,7 +224,8 @@ class _Reader(DataSourceReader):
             return
         store, root = _open_store(self._path)
         with store.open_input_file(f"{root}/{partition.path}") as file:
-            stream = io.BufferedReader(file, buffer_size=1 << 16)
+            unpacked = gzip.GzipFile(fileobj=file) if partition.path.endswith(".gz") else file
+            stream = io.BufferedReader(unpacked, buffer_size=1 << 16)
             yield from _batches(read_records(stream, self._wanted, self._with_payload))
 
 

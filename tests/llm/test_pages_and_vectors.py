@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+from pathlib import Path
 
 import numpy as np
 
@@ -55,3 +57,34 @@ def test_neighbours_against_brute_force(spark, medium_dir):
     assert all(abs(r["score"] - unit[row[r["query_id"]]] @ unit[row[r["vec_id"]]]) < 1e-12 for r in got)
     assert neighbours.nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
     assert neighbours.nearest_neighbours(vectors.limit(2), vectors.limit(2)).count() == 2
+
+
+def _record(kind: str, content_type: str, block: bytes, **headers: str) -> bytes:
+    lines = [f"{name.replace('_', '-')}: {value}" for name, value in headers.items()]
+    head = ["WARC/1.0", f"warc-type: {kind}", f"Content-Type: {content_type}", f"content-length: {len(block)}", *lines]
+    return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+def test_archives_of_other_tools(spark, scratch_dir):
+    # records made up for the test
+    page = b"first\n\nsecond paragraph"
+    packed = gzip.compress(page)
+    http, chunked = "application/http; msgtype=response", b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n"
+    records = {
+        "resource": _record("resource", "text/plain", page, WARC_Record_ID="<urn:uuid:1>"),
+        "chunks": _record("response", http, chunked + b"\r\n5\r\nfirst\r\n12;x=y\r\n" + page[5:] + b"\r\n0\r\n\r\n"),
+        "packed chunks": _record(
+            "response", http, chunked + b"content-encoding: GZIP\r\n\r\n%x\r\n" % len(packed) + packed + b"\r\n0\r\n\r\n"
+        ),
+        "joined already": _record("response", http, chunked + b"\r\n" + page),
+        "broken": _record("response", http, b"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\n\r\n" + page),
+        "folded": _record("response", http, b"HTTP/1.1 200 OK\r\nA: b\r\n c\r\n\r\n" + page, WARC_Target_URI="http://a\r\n b"),
+    }
+    Path(scratch_dir, "one.warc").write_bytes(b"".join(records.values()))
+    # each record an own gzip member, as crawlers write them
+    Path(scratch_dir, "two.warc.gz").write_bytes(b"".join(map(gzip.compress, records.values())))
+    rows = warc.read_archive(spark, scratch_dir).collect()
+    assert [bytes(r["payload"]) for r in rows] == [page] * 2 * len(records)
+    assert sorted({r["record_id"] or "" for r in rows}) == ["", "urn:uuid:1"]
+    assert {r["target_uri"] for r in rows} == {None, "http://a b"}
+    assert warc.read_archive(spark, scratch_dir).where("record_type = 'resource'").count() == 2
