@@ -15,6 +15,8 @@ narrow typed row crosses the network, not the raw text with its user agents.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,9 @@ from logwarden.functions.grammar import (
 
 REQUEST_COLUMNS = ["line_id", "ip", "timestamp", "method", "path", "protocol", "status", "size"]
 
+#: Lines that one task de-duplicates and aggregates. It holds them in hash tables, at about a kilobyte a line.
+LINES_PER_TASK = 250_000
+
 
 def _parallelism(lines: DataFrame) -> int:
     """Tasks the cluster runs at once: the number of scan partitions worth having."""
@@ -38,21 +43,23 @@ def by_line(lines: DataFrame, parse) -> DataFrame:
     """Apply ``parse`` to batch ``lines`` so that its output is hash-partitioned by ``line_id``.
 
     A log stored in few large row groups is hash-partitioned before parsing into
-    a fixed number of partitions (which adaptive execution keeps, rather than
+    a set number of partitions (which adaptive execution keeps, rather than
     coalescing them back into few tasks), so the regex runs in many tasks and
     the raw text is shuffled once. A well-split log is parsed where it lies and
     only the narrow parsed rows are shuffled (filters on the parsed rows are
     applied before that shuffle).
     Either way the de-duplication that follows finds its input partitioned by
     ``line_id`` and needs no further exchange, and it runs only after the
-    shuffle, with no map-side hash table over nearly unique keys.
+    shuffle, with no map-side hash table over nearly unique keys. The number of
+    partitions grows with the number of lines, so a task's memory does not.
     """
     if lines.isStreaming:
         return parse(lines)
     wanted = _parallelism(lines)
+    tasks = max(wanted, math.ceil(lines.count() / LINES_PER_TASK))
     if lines.rdd.getNumPartitions() < wanted:
-        return parse(lines.repartition(wanted, "line_id"))
-    return parse(lines).repartition("line_id")
+        return parse(lines.repartition(tasks, "line_id"))
+    return parse(lines).repartition(tasks, "line_id")
 
 
 def _with_fields(lines: DataFrame, *keep: str) -> DataFrame:

@@ -216,3 +216,12 @@ def test_log_without_valid_requests_fails_before_writing(spark, scratch_dir):
         detection.prepare_log(junk)
     after = set(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("*"))
     assert after == before
+
+
+def test_tasks_of_a_long_log_stay_small(spark):
+    # made-up log: three million lines of one short text
+    lines = spark.range(3_000_000).select(F.col("id").alias("line_id"), F.lit("x").alias("raw"))
+    in_tasks = requests.parse_access_log(lines).groupBy(F.spark_partition_id().alias("task")).count()
+    sizes = [row["count"] for row in in_tasks.collect()]
+    assert sum(sizes) == 3_000_000
+    assert max(sizes) < 275_000
