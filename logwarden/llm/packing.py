@@ -34,6 +34,8 @@ from logwarden.operators.materialize import materialize
 #: Letters whose case folds the same way everywhere and that are not composed further.
 LATIN_LETTERS = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f]+")
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
+#: Words that the tokenizer encodes in one call; it holds far more about each token than its id.
+WORDS_AT_ONCE = 5000
 #: Pieces of one length are numbered in this many groups, so a common length spreads over tasks.
 NUMBERING_GROUPS = 256
 #: Classes of neighbouring lengths in the linear program, with about as many pieces each.
@@ -73,9 +75,13 @@ class IdEncoder(WordEncoder):
                 marks.append(word[len(stem) :])
             else:
                 others.append(word)
-        learned.update(zip(others, map(self._measure, self._ids(others))))
+        for at in range(0, len(others), WORDS_AT_ONCE):
+            some = others[at : at + WORDS_AT_ONCE]
+            learned.update(zip(some, map(self._measure, self._ids(some))))
         if plain:
-            ids = self._encode_letters(list(set(stems)))
+            distinct, ids = list(set(stems)), {}
+            for at in range(0, len(distinct), WORDS_AT_ONCE):
+                ids.update(self._encode_letters(distinct[at : at + WORDS_AT_ONCE]))
             learned.update(zip(plain, map(add, map(ids.__getitem__, stems), map(self._marks, marks))))
         return learned
 

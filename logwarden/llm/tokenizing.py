@@ -87,7 +87,7 @@ class WordEncoder:
         """The measure of each of ``words``, which are distinct."""
         found = list(map(self._known.get, words))
         learned = self.learn({w for w, m in zip(words, found) if m is None})
-        if len(self._known) > REMEMBERED_WORDS:
+        if len(self._known) + len(learned) > REMEMBERED_WORDS:
             self._known, self._older = {}, self._known
         self._known.update(learned)
         return [learned[w] if m is None else m for w, m in zip(words, found)]
