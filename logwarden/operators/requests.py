@@ -27,6 +27,7 @@ from logwarden.functions.grammar import (
     rewrite_line,
     typed_request_columns,
 )
+from logwarden.session import allow_shuffle_partitions
 
 REQUEST_COLUMNS = ["line_id", "ip", "timestamp", "method", "path", "protocol", "status", "size"]
 
@@ -51,12 +52,14 @@ def by_line(lines: DataFrame, parse) -> DataFrame:
     Either way the de-duplication that follows finds its input partitioned by
     ``line_id`` and needs no further exchange, and it runs only after the
     shuffle, with no map-side hash table over nearly unique keys. The number of
-    partitions grows with the number of lines, so a task's memory does not.
+    partitions grows with the number of lines, so a task's memory does not. The
+    same holds for later shuffles of the session, such as those of profiles.
     """
     if lines.isStreaming:
         return parse(lines)
     wanted = _parallelism(lines)
     tasks = max(wanted, math.ceil(lines.count() / LINES_PER_TASK))
+    allow_shuffle_partitions(lines.sparkSession, tasks)
     if lines.rdd.getNumPartitions() < wanted:
         return parse(lines.repartition(tasks, "line_id"))
     return parse(lines).repartition(tasks, "line_id")

@@ -27,6 +27,17 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def allow_shuffle_partitions(spark: SparkSession, n: int) -> None:
+    """Let shuffles have ``n`` partitions if the session allows fewer.
+
+    Adaptive execution merges those that turn out small, but splits none before an
+    aggregation, so too few of them would make a task's hash tables grow with the log.
+    """
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    if n > int(spark.conf.get(key, None) or spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(key, str(n))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 

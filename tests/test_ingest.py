@@ -225,3 +225,24 @@ def test_tasks_of_a_long_log_stay_small(spark):
     sizes = [row["count"] for row in in_tasks.collect()]
     assert sum(sizes) == 3_000_000
     assert max(sizes) < 275_000
+
+
+def test_profiles_of_a_long_log_are_spread_over_more_tasks_than_the_session_asks_for(spark, monkeypatch):
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    settings = {initial: None, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1b"}  # so small tasks are not merged
+    settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "1b"
+    before = {key: spark.conf.get(key, None) for key in settings}
+    monkeypatch.setattr(requests, "LINES_PER_TASK", 100)
+    # made-up log: one request of each of 4,000 clients
+    raw = F.format_string('10.0.%d.%d - - [01/Mar/2026:10:00:00 +0000] "GET / HTTP/1.1" 200 5', F.expr("id div 200"), F.expr("id % 200"))
+    lines = spark.range(4000).select(F.col("id").alias("line_id"), raw.alias("raw"))
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value) if value else spark.conf.unset(key)
+        profiled = profiles.ip_features(requests.valid_requests(requests.parse_access_log(lines)))
+        in_tasks = profiled.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value) if value else spark.conf.unset(key)
+    assert sum(row["count"] for row in in_tasks) == 4000
+    assert len(in_tasks) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
