@@ -92,11 +92,14 @@ def _token_ids(encoder: IdEncoder, texts: pa.Array) -> Iterator[bytes]:
     apart = pc.invert(pc.match_substring_regex(texts, NOT_WHITE_SPACE)) if encoder.by_word else pc.equal(texts, "")
     lists = pc.utf8_split_whitespace(pc.if_else(apart, texts, ""))
     words = lists.flatten().dictionary_encode()
-    ids = encoder.recall(words.dictionary.to_pylist()).__getitem__
-    places = words.indices.to_numpy(zero_copy_only=False).tolist()
-    ends = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False)).tolist()
-    for i, (split, start, end) in enumerate(zip(apart.to_pylist(), [0, *ends], ends)):
-        yield b"".join(map(ids, places[start:end])) if split else encoder.whole(texts[i].as_py())
+    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()  # many times faster than to_pylist
+    # wide offsets, as the ids of a text may take four times its bytes
+    known = pa.array(encoder.recall(distinct), pa.large_binary())
+    in_order = known.take(words.indices)
+    ends = np.concatenate([[0], np.cumsum(pc.binary_length(in_order).to_numpy())])[lists.offsets.to_numpy()].tolist()
+    ids = in_order.buffers()[2] or pa.py_buffer(b"")
+    for i, (split, start, end) in enumerate(zip(apart.to_pylist(), ends, ends[1:])):
+        yield ids[start:end].to_pybytes() if split else encoder.whole(texts[i].as_py())
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
