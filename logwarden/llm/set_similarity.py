@@ -18,6 +18,7 @@ Copies of a set are entered once.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,6 +40,8 @@ _LOWER_BITS = np.uint64(8 * _HASH_BYTES - _GROUP_BITS)
 BLOCK_SETS = 512
 #: Members of a list that are compared with all others before the rest are compared with each other.
 LEADERS = 16
+#: Entries of the index that are looked through at once, about 30 bytes each.
+GROUP_ENTRIES = 1 << 19
 _POSITION_STEPS = 4
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -126,6 +129,49 @@ def _may_link(one: str, other: str, percent: int) -> Column:
     return F.least(one_left, other_left) >= _common_enough(F.col(f"{one}.n"), F.col(f"{other}.n"), percent)
 
 
+def _lists(entered: DataFrame) -> DataFrame:
+    """``token``, ``leader`` (the smallest set), ``id``, ``n`` and ``position`` of all entries whose token several sets have.
+
+    ``entered`` holds ``id``, ``n`` and the sorted ``tokens`` of every set. Most tokens turn out to have
+    one set only, so the entries are packed by the thousand and shuffled once.
+    """
+    n_groups = 1 + (entered.agg(F.sum(F.size("tokens"))).first()[0] or 0) // GROUP_ENTRIES
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if batch.empty:
+                continue
+            sizes = batch["tokens"].map(len).to_numpy("int64")
+            tokens = np.concatenate(batch["tokens"].to_list())
+            position = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            held = np.stack([np.repeat(batch["id"].to_numpy(), sizes), np.repeat(batch["n"].to_numpy(), sizes), position])
+            part = tokens % n_groups
+            order = np.argsort(part, kind="stable")
+            parts, starts = np.unique(part[order], return_index=True)
+            rows = []
+            for number, chosen in zip(parts.tolist(), np.split(order, starts[1:])):
+                # steps between ids are small and compress well
+                steps = np.concatenate([np.diff(held[:1, chosen], prepend=0), held[1:, chosen]])
+                rows.append((number, _to_bytes(tokens[chosen]), zlib.compress(steps.tobytes(), 1)))
+            yield pd.DataFrame(rows, columns=["part", "tokens", "held"])
+
+    def meet(packed: pd.DataFrame) -> pd.DataFrame:
+        tokens = _from_bytes(b"".join(packed["tokens"])).view(np.int64)
+        held = [np.frombuffer(zlib.decompress(one), dtype=np.int64).reshape(3, -1) for one in packed["held"]]
+        ids = np.concatenate([np.cumsum(one[0]) for one in held])
+        n, position = np.concatenate([one[1:] for one in held], axis=1)
+        order = np.lexsort((ids, tokens))
+        _, starts, sizes = np.unique(tokens[order], return_index=True, return_counts=True)
+        leader = np.repeat(ids[order][starts], sizes)
+        several = np.repeat(sizes > 1, sizes)
+        chosen = order[several]
+        columns = {"token": tokens, "id": ids, "n": n, "position": position}
+        return pd.DataFrame({name: values[chosen] for name, values in columns.items()} | {"leader": leader[several]})
+
+    dealt = entered.select("id", "n", "tokens").mapInPandas(deal, "part long, tokens binary, held binary")
+    return dealt.groupBy("part").applyInPandas(meet, "token long, id long, n long, position int, leader long")
+
+
 def _index(shingled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The lists of the index that hold several sets: ``token``, ``leader``, ``id``, ``n`` and ``position``.
 
@@ -151,10 +197,7 @@ def _index(shingled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     with temporary_tables(shingled.sparkSession) as keep:
         copies = keep(copies.select(F.col("row").alias("id")), "copied-sets")
         entered = keep(entered.join(copies, "id", "left_anti"), "index-entries")
-        ends = entered.select("id", F.explode("tokens").alias("token")).groupBy("token")
-        shared = ends.agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last").drop("last")
-        entries = entered.select("id", "n", F.posexplode("tokens").alias("position", "token"))
-        return materialize(entries.join(keep(shared, "index-tokens"), "token"), "index-lists")
+        return materialize(_lists(entered), "index-lists")
 
 
 def _compare(pairs: DataFrame, shingled: DataFrame) -> DataFrame:

@@ -67,3 +67,20 @@ def test_repeated_rows_missing_ids_and_no_documents(spark):
     got = [(r["doc_id"], r["component_id"]) for r in set_similarity.similar_documents(docs).collect()]
     assert sorted(got, key=str) == sorted([(4, 4), (4, 4), (None, 4), (9, 4), (None, None), (5, 5)], key=str)
     assert set_similarity.similar_documents(docs.limit(0)).count() == 0
+
+
+def test_index_lists_are_found_in_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(set_similarity, "GROUP_ENTRIES", 50)
+    rng = random.Random(5)
+    sets = {(i % 3 << 33) + i: sorted(rng.sample(range(1 << 47, (1 << 47) + 900), rng.randrange(1, 12))) for i in range(200)}
+    rows = [(i, 5 * len(tokens), tokens) for i, tokens in sets.items()]
+    lists = set_similarity._lists(spark.createDataFrame(rows, "id long, n long, tokens array<long>").repartition(3))
+    holders = {}
+    for i, tokens in sets.items():
+        for position, token in enumerate(tokens):
+            holders.setdefault(token, []).append((i, 5 * len(tokens), position))
+    expected = {(t, min(held)[0], *one) for t, held in holders.items() if len(held) > 1 for one in held}
+    got = [(r["token"], r["leader"], r["id"], r["n"], r["position"]) for r in lists.collect()]
+    assert len(got) == len(expected) and set(got) == expected
+    plan = lists._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("FlatMapGroupsInPandas") == 1
