@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from logwarden.llm import set_similarity
@@ -84,3 +85,39 @@ def test_index_lists_are_found_in_one_shuffle(spark, monkeypatch):
     assert len(got) == len(expected) and set(got) == expected
     plan = lists._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan and plan.count("FlatMapGroupsInPandas") == 1
+
+
+def test_sketches_never_rule_out_a_linked_pair():
+    rng = np.random.default_rng(3)
+    for size in (1, 2, 30, 500, 4000):
+        for replaced in {0, 1, size // 9, size // 3, size}:
+            held = np.unique(rng.integers(0, 1 << 48, size + replaced, dtype=np.uint64))
+            one, two = held[:size], held[replaced:]
+            common = len(np.intersect1d(one, two))
+            most = set_similarity.most_in_common(len(one), set_similarity.sketch(one), len(two), set_similarity.sketch(two))
+            assert common <= most <= size
+            # sketches of dissimilar sets must be of use, or all of them would be compared whole
+            assert size < 500 or replaced < size // 3 or 100 * most < 80 * (2 * size - most)
+
+
+def test_only_pairs_left_open_by_their_sketches_are_compared_whole(spark, monkeypatch):
+    whole = []
+    side_by_side = set_similarity._side_by_side
+
+    def watched(pairs, shingled, column, keep):
+        if column == "shingles":
+            whole.extend((r["a"], r["b"]) for r in pairs.collect())
+        return side_by_side(pairs, shingled, column, keep)
+
+    monkeypatch.setattr(set_similarity, "_side_by_side", watched)
+    words = [f"w{i}" for i in range(900)]
+    # made-up texts: the second is a near copy of the first, the third shares a third of it
+    texts = [words[:300], words[:290] + words[600:610], words[200:500]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    shingled = set_similarity._shingled(docs.coalesce(1), 5)
+    rows = {r["doc_id"]: r["row"] for r in shingled.collect()}
+    pairs = spark.createDataFrame([(rows[0], rows[1]), (rows[0], rows[2])], "a long, b long")
+    compared = {r["b"]: (r["least"], r["most"]) for r in set_similarity._compare(pairs, shingled, 80).collect()}
+    assert whole == [(rows[0], rows[1])]
+    assert compared[rows[1]] == (286, 286)
+    assert compared[rows[2]][0] == 0 and 96 <= compared[rows[2]][1] < 264
